@@ -125,3 +125,85 @@ def quarantine_unparsable_lines(lines: DataFrame) -> DataFrame:
         wide.select(*keep, "value", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference SQL (DuckDB) for the parse, used to check the Spark operators. It
+# states the same line grammar with explicit white-space classes, because
+# DuckDB's regex engine does not count vertical tab as white space.
+_WS = r"[ \t\n\x0B\f\r]"
+_NWS = r"[^ \t\n\x0B\f\r]"
+_TOKEN = r'[^ \t\n\x0B\f\r"]'
+LINE_PATTERN_SQL = (
+    rf'(?s)^({_NWS}+){_WS}.*?\[([^\]]*)\]{_WS}+"(.*)"{_WS}+({_TOKEN}+)'
+    rf"(?:{_WS}+({_TOKEN}+))?(?:{_WS}.*)?$"
+)
+PATH_PATTERN_SQL = rf"^{_WS}*{_NWS}+{_WS}+({_NWS}+){_WS}+HTTP{_NWS}*{_WS}*$"
+
+# CTEs ``parsed`` (one row per line: keys, value, received_at, the parsed
+# fields, request and offset) and ``log`` (the request log). Queries append a
+# final SELECT.
+PARSED_LINES_SQL = f"""
+WITH matched AS (
+  SELECT log_file, line_no, received_at, value,
+         regexp_matches(value, '{LINE_PATTERN_SQL}') AS ok,
+         regexp_extract(value, '{LINE_PATTERN_SQL}', ['host', 'tt', 'req', 'st', 'sz']) AS g
+  FROM access_lines
+), fields AS (
+  SELECT log_file, line_no, received_at, value,
+         CASE WHEN ok THEN g.host END AS host,
+         CASE WHEN ok AND regexp_full_match(g.tt,
+              '[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}')
+              THEN g.tt END AS "timestamp",
+         CASE WHEN ok THEN g.req END AS request,
+         CASE WHEN ok THEN regexp_extract(g.req, '{PATH_PATTERN_SQL}', 1) END AS path,
+         CASE WHEN ok AND regexp_full_match(g.st, '[+-]?[0-9]+')
+              THEN TRY_CAST(g.st AS INTEGER) END AS status,
+         CASE WHEN ok AND regexp_full_match(g.sz, '[+-]?[0-9]+')
+              THEN TRY_CAST(g.sz AS BIGINT) END AS content_size
+  FROM matched
+), parsed AS (
+  SELECT *,
+         CASE WHEN list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                                 substr("timestamp", 4, 3)) IS NOT NULL
+               AND CAST(substr("timestamp", 13, 2) AS INTEGER) < 24
+               AND CAST(substr("timestamp", 16, 2) AS INTEGER) < 60
+               AND CAST(substr("timestamp", 19, 2) AS INTEGER) < 60
+              THEN TRY_CAST(printf('%s-%02d-%s %s', substr("timestamp", 8, 4),
+                   list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                                 substr("timestamp", 4, 3)),
+                   substr("timestamp", 1, 2), substr("timestamp", 13, 8)) AS TIMESTAMP)
+         END AS time,
+         CASE WHEN substr("timestamp", 22, 1) = '-' THEN -1 ELSE 1 END
+           * (CAST(substr("timestamp", 23, 2) AS INTEGER) * 3600
+              + CAST(substr("timestamp", 25, 2) AS INTEGER) * 60) AS offset_seconds
+  FROM fields
+), log AS (
+  SELECT host, path, status, coalesce(content_size, 0) AS content_size, time
+  FROM parsed WHERE time IS NOT NULL
+)
+"""
+
+PARSE_ACCESS_LINES_SQL = PARSED_LINES_SQL + """
+SELECT log_file, line_no, host, "timestamp", path, status, content_size FROM parsed
+"""
+
+FILL_MISSING_SIZE_SQL = PARSED_LINES_SQL + """
+SELECT host, "timestamp", path, status, coalesce(content_size, 0) AS content_size FROM parsed
+"""
+
+PARSE_LOG_TIME_SQL = PARSED_LINES_SQL + """
+SELECT host, path, status, content_size, time FROM parsed
+"""
+
+BUILD_ACCESS_LOG_SQL = PARSED_LINES_SQL + """
+SELECT host, path, status, content_size, time FROM log
+"""
+
+QUARANTINE_UNPARSABLE_LINES_SQL = PARSED_LINES_SQL + r"""
+SELECT log_file, line_no, received_at, value,
+       CASE WHEN value IS NULL THEN 'null_line'
+            WHEN regexp_full_match(value, '[ \t\n\x0B\f\r]*') THEN 'blank'
+            WHEN host IS NULL THEN 'no_match'
+            ELSE 'bad_time' END AS reason
+FROM parsed WHERE time IS NULL
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.operators import traffic
+from logscope.operators.ingest import PARSED_LINES_SQL
 
 
 def not_found_requests(log: DataFrame, status: int = 404) -> DataFrame:
@@ -89,3 +90,52 @@ def not_found_spike_hours(log: DataFrame, threshold: float = 3.0) -> DataFrame:
         .select("date", "hour", "not_found", z.alias("z"))
         .orderBy("date", "hour")
     )
+
+
+# Reference SQL (DuckDB) over the table ``access_lines``.
+NOT_FOUND_REQUESTS_SQL = PARSED_LINES_SQL + "SELECT * FROM log WHERE status = 404"
+
+DISTINCT_NOT_FOUND_PATHS_SQL = PARSED_LINES_SQL + "SELECT DISTINCT path FROM log WHERE status = 404"
+
+NOT_FOUND_BY_DAY_SQL = PARSED_LINES_SQL + """
+SELECT CAST(dayofmonth(time) AS INTEGER) AS day, count(*) AS requests
+FROM log WHERE status = 404 GROUP BY 1 ORDER BY 1
+"""
+
+NOT_FOUND_BY_HOUR_SQL = PARSED_LINES_SQL + """
+SELECT CAST(hour(time) AS INTEGER) AS hour, count(*) AS requests
+FROM log WHERE status = 404 GROUP BY 1 ORDER BY 1
+"""
+
+TOP_NOT_FOUND_PATHS_SQL = PARSED_LINES_SQL + """
+SELECT path, count(*) AS requests FROM log WHERE status = 404
+GROUP BY path ORDER BY requests DESC, path LIMIT 20
+"""
+
+TOP_NOT_FOUND_HOSTS_SQL = PARSED_LINES_SQL + """
+SELECT host, count(*) AS requests FROM log WHERE status = 404
+GROUP BY host ORDER BY requests DESC, host LIMIT 25
+"""
+
+TOP_NOT_FOUND_DAYS_SQL = PARSED_LINES_SQL + """
+SELECT CAST(dayofmonth(time) AS INTEGER) AS day, count(*) AS requests FROM log WHERE status = 404
+GROUP BY 1 ORDER BY requests DESC, day LIMIT 5
+"""
+
+SAMPLE_NOT_FOUND_PATHS_SQL = PARSED_LINES_SQL + """
+SELECT DISTINCT path FROM log WHERE status = 404 ORDER BY path LIMIT 40
+"""
+
+NOT_FOUND_SPIKE_HOURS_SQL = PARSED_LINES_SQL + """
+, dates AS (SELECT DISTINCT CAST(time AS DATE) AS date FROM log)
+, grid AS (SELECT date, CAST(h AS INTEGER) AS hour FROM dates, range(24) t(h))
+, counts AS (SELECT CAST(time AS DATE) AS date, CAST(hour(time) AS INTEGER) AS hour, count(*) AS c
+             FROM log WHERE status = 404 GROUP BY 1, 2)
+, cells AS (SELECT g.date, g.hour, coalesce(c.c, 0) AS not_found
+            FROM grid g LEFT JOIN counts c USING (date, hour))
+, stats AS (SELECT hour, avg(not_found) AS m, stddev_pop(not_found) AS s FROM cells GROUP BY hour)
+SELECT date, hour, not_found, (not_found - m) / s AS z
+FROM cells JOIN stats USING (hour)
+WHERE s > 0 AND (not_found - m) / s > 3
+ORDER BY date, hour
+"""

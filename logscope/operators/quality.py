@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions import clf
 from logscope.operators import ingest
+from logscope.operators.ingest import PARSED_LINES_SQL
 
 PARSED_FIELDS = ingest.PARSED_FIELDS
 
@@ -177,3 +178,85 @@ def assert_log_files_complete(completeness: DataFrame, sample: int = 20) -> None
     if names:
         total = bad.count()
         raise IncompleteLogFiles(f"{total} log files incomplete or unlisted, e.g. {names}")
+
+
+# Reference SQL (DuckDB) over the tables ``access_lines`` and ``log_files``.
+
+NULL_LINE_COUNT_SQL = "SELECT count(*) FILTER (WHERE value IS NULL) AS null_lines FROM access_lines"
+
+INCOMPLETE_ROWS_SQL = PARSED_LINES_SQL + """
+SELECT host, "timestamp", path, status, content_size FROM parsed
+WHERE host IS NULL OR "timestamp" IS NULL OR path IS NULL OR status IS NULL OR content_size IS NULL
+"""
+
+LINES_WITHOUT_SIZE_SQL = """
+SELECT value FROM access_lines WHERE value IS NOT NULL AND NOT regexp_matches(value, '[0-9]$')
+"""
+
+NULL_PROFILE_SQL = PARSED_LINES_SQL + """
+SELECT count(*) FILTER (WHERE host IS NULL) AS host,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS "timestamp",
+       count(*) FILTER (WHERE path IS NULL) AS path,
+       count(*) FILTER (WHERE status IS NULL) AS status,
+       count(*) FILTER (WHERE content_size IS NULL) AS content_size
+FROM parsed
+"""
+
+LOG_QUALITY_AUDIT_SQL = PARSED_LINES_SQL + """
+SELECT count(*) AS lines,
+       count(*) FILTER (WHERE value IS NULL) AS null_lines,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT regexp_matches(value, '[0-9]$'))
+         AS lines_without_size,
+       count(*) FILTER (WHERE host IS NULL OR "timestamp" IS NULL OR path IS NULL
+                        OR status IS NULL OR content_size IS NULL) AS incomplete_rows,
+       count(*) FILTER (WHERE host IS NULL) AS null_host,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS null_timestamp,
+       count(*) FILTER (WHERE path IS NULL) AS null_path,
+       count(*) FILTER (WHERE status IS NULL) AS null_status,
+       count(*) FILTER (WHERE content_size IS NULL) AS null_size,
+       count(*) FILTER (WHERE coalesce(content_size, 0) IS NULL) AS null_size_after_fill
+FROM parsed
+"""
+
+SERVER_DAILY_VOLUME_SQL = PARSED_LINES_SQL + """
+SELECT split_part(log_file, '/', 1) AS server, CAST(time AS DATE) AS date, count(*) AS lines,
+       count(time) AS usable, count(*) - count(time) AS unusable
+FROM parsed GROUP BY 1, 2
+"""
+
+DUPLICATE_LINE_REPORT_SQL = """
+SELECT log_file, line_no, count(*) AS copies, count(DISTINCT value) AS distinct_values,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM access_lines GROUP BY log_file, line_no HAVING count(*) > 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = PARSED_LINES_SQL + """
+SELECT split_part(log_file, '/', 1) AS server,
+       CASE WHEN d >= 86400000000 THEN 'over_24h' WHEN d >= 3600000000 THEN '1h_to_24h'
+            WHEN d >= 60000000 THEN '1m_to_1h' ELSE 'under_1m' END AS band,
+       count(*) AS lines
+FROM (SELECT log_file,
+             epoch_us(received_at) - (CAST(epoch(time) AS BIGINT) - offset_seconds) * 1000000 AS d
+      FROM parsed WHERE time IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+LOG_FILE_COMPLETENESS_SQL = """
+WITH received AS (
+  SELECT log_file, count(DISTINCT line_no) AS received_lines, max(line_no) AS max_line_no
+  FROM access_lines GROUP BY log_file
+), listed AS (
+  SELECT log_file, arg_max_null(line_count, delivered_at) AS declared_lines, count(*) AS deliveries
+  FROM log_files GROUP BY log_file
+)
+SELECT coalesce(l.log_file, r.log_file) AS log_file, l.declared_lines,
+       coalesce(r.received_lines, 0) AS received_lines, r.max_line_no,
+       coalesce(l.deliveries, 0) AS deliveries,
+       CASE WHEN l.log_file IS NULL THEN 'unlisted'
+            WHEN coalesce(r.received_lines, 0) = 0 THEN 'no_lines'
+            WHEN l.declared_lines IS NULL THEN 'unknown'
+            WHEN r.received_lines = l.declared_lines AND r.max_line_no = l.declared_lines
+              THEN 'complete'
+            ELSE 'incomplete' END AS state
+FROM listed l FULL OUTER JOIN received r ON l.log_file = r.log_file
+"""

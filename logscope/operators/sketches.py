@@ -98,12 +98,11 @@ def heavy_hitter_paths(log: DataFrame, share: float = 0.01, epsilon: float = 0.0
     summaries = log.select("path").mapInPandas(
         _summarize_partition(capacity), "path string, requests bigint, is_total boolean"
     )
-    n = summaries.where("is_total").agg(F.sum("requests")).scalar()
-    merged = (
-        summaries.where(~F.col("is_total"))
-        .groupBy("path")
-        .agg(F.sum("requests").alias("requests"))
-    )
+    # The row total travels as one extra group, so the count, the cut and the
+    # report below all read the same exchange, which Spark computes once.
+    merged = summaries.groupBy("path", "is_total").agg(F.sum("requests").alias("requests"))
+    n = merged.where("is_total").agg(F.sum("requests")).scalar()
+    merged = merged.where(~F.col("is_total")).select("path", "requests")
     # Final Misra-Gries step over the merged summary: subtract the count of
     # the (capacity + 1)-th largest key. Finding it is a bounded top-k.
     cut = (

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions import clf
+from logscope.operators.ingest import PARSED_LINES_SQL
 
 GRAINS = ("day_of_month", "date")
 
@@ -263,3 +264,135 @@ def largest_responses(log: DataFrame, k: int = 20) -> DataFrame:
     return log.orderBy(
         F.desc("content_size"), F.asc("time"), F.asc("host"), F.asc("path")
     ).limit(k).select("host", "path", "status", "content_size", "time")
+
+
+# Reference SQL (DuckDB) over the table ``access_lines``, used to check the
+# reports above; each appends one SELECT to the shared parse.
+REQUEST_COUNT_SQL = PARSED_LINES_SQL + "SELECT count(*) AS requests FROM log"
+
+CONTENT_SIZE_SUMMARY_SQL = PARSED_LINES_SQL + """
+SELECT count(*) AS n, avg(content_size) AS mean, stddev_samp(content_size) AS stddev,
+       min(content_size) AS min_size, max(content_size) AS max_size FROM log
+"""
+
+CONTENT_SIZE_STATS_SQL = PARSED_LINES_SQL + """
+SELECT min(content_size) AS min_size, avg(content_size) AS avg_size, max(content_size) AS max_size
+FROM log
+"""
+
+STATUS_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT status, count(*) AS requests FROM log GROUP BY status ORDER BY status NULLS FIRST
+"""
+
+STATUS_CODE_COUNT_SQL = PARSED_LINES_SQL + """
+SELECT count(*) AS statuses FROM (SELECT DISTINCT status FROM log)
+"""
+
+STATUS_LOG_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT status, count(*) AS requests, ln(count(*)) AS log_requests
+FROM log GROUP BY status ORDER BY status NULLS FIRST
+"""
+
+HOST_COUNTS_SQL = PARSED_LINES_SQL + "SELECT host, count(*) AS requests FROM log GROUP BY host"
+
+FREQUENT_HOSTS_SQL = PARSED_LINES_SQL + "SELECT host FROM log GROUP BY host HAVING count(*) > 10"
+
+PATH_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT path, count(*) AS requests FROM log GROUP BY path ORDER BY requests DESC, path
+"""
+
+NON_OK_PATH_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT path, count(*) AS requests FROM log WHERE status <> 200
+GROUP BY path ORDER BY requests DESC, path
+"""
+
+UNIQUE_HOST_COUNT_SQL = PARSED_LINES_SQL + "SELECT count(DISTINCT host) AS hosts FROM log"
+
+HOST_DAY_PAIRS_SQL = PARSED_LINES_SQL + """
+SELECT host, CAST(dayofmonth(time) AS INTEGER) AS day FROM log
+"""
+
+DAILY_UNIQUE_HOSTS_SQL = PARSED_LINES_SQL + """
+SELECT CAST(dayofmonth(time) AS INTEGER) AS day, count(DISTINCT host) AS hosts
+FROM log GROUP BY 1 ORDER BY 1
+"""
+
+DAILY_REQUESTS_SQL = PARSED_LINES_SQL + """
+SELECT CAST(dayofmonth(time) AS INTEGER) AS day, count(*) AS requests FROM log GROUP BY 1 ORDER BY 1
+"""
+
+AVG_DAILY_REQUESTS_PER_HOST_SQL = PARSED_LINES_SQL + """
+SELECT day, r AS avg_reqs_per_host_per_day, CAST(floor(r) AS INTEGER) AS avg_requests
+FROM (SELECT CAST(dayofmonth(time) AS INTEGER) AS day, count(*) / count(DISTINCT host) AS r
+      FROM log GROUP BY 1)
+ORDER BY day
+"""
+
+TOP_PATHS_SQL = PARSED_LINES_SQL + """
+SELECT path, count(*) AS requests FROM log GROUP BY path ORDER BY requests DESC, path LIMIT 10
+"""
+
+PATH_RANK_CURVE_SQL = PARSED_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INTEGER) AS rank, path, requests
+FROM (SELECT path, count(*) AS requests FROM log GROUP BY path
+      ORDER BY requests DESC, path LIMIT 1000)
+"""
+
+TOP_NON_OK_PATHS_SQL = PARSED_LINES_SQL + """
+SELECT path, count(*) AS requests FROM log WHERE status <> 200
+GROUP BY path ORDER BY requests DESC, path LIMIT 10
+"""
+
+DAILY_TRAFFIC_SUMMARY_SQL = PARSED_LINES_SQL + """
+SELECT CAST(time AS DATE) AS date, count(*) AS requests, count(DISTINCT host) AS hosts,
+       CAST(sum(content_size) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE status = 404) AS not_found,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       count(*) / count(DISTINCT host) AS reqs_per_host
+FROM log GROUP BY 1 ORDER BY 1
+"""
+
+HOURLY_STATUS_CLASSES_SQL = PARSED_LINES_SQL + """
+SELECT CAST(time AS DATE) AS date, CAST(hour(time) AS INTEGER) AS hour,
+       CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx'
+            ELSE 'other' END AS status_class,
+       count(*) AS requests
+FROM log GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+PATH_ERROR_RATES_SQL = PARSED_LINES_SQL + """
+SELECT path, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*) AS error_share
+FROM log GROUP BY path
+"""
+
+HOST_ACTIVITY_PROFILE_SQL = PARSED_LINES_SQL + """
+SELECT host, count(*) AS requests, count(DISTINCT path) AS distinct_paths,
+       CAST(sum(content_size) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE status = 404) AS not_found,
+       min(time) AS first_seen, max(time) AS last_seen,
+       count(DISTINCT CAST(time AS DATE)) AS active_dates
+FROM log GROUP BY host
+"""
+
+TOP_PATHS_PER_DAY_SQL = PARSED_LINES_SQL + """
+SELECT date, CAST(rank AS INTEGER) AS rank, path, requests FROM (
+  SELECT date, path, requests,
+         row_number() OVER (PARTITION BY date ORDER BY requests DESC, path) AS rank
+  FROM (SELECT CAST(time AS DATE) AS date, path, count(*) AS requests FROM log GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+BYTES_BY_FILE_TYPE_SQL = PARSED_LINES_SQL + """
+SELECT CASE WHEN contains(seg, '.') THEN lower(split_part(seg, '.', -1)) ELSE '' END AS extension,
+       count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes
+FROM (SELECT split_part(split_part(path, '?', 1), '/', -1) AS seg, content_size FROM log)
+GROUP BY 1
+"""
+
+LARGEST_RESPONSES_SQL = PARSED_LINES_SQL + """
+SELECT host, path, status, content_size, time FROM log
+ORDER BY content_size DESC, time, host, path LIMIT 20
+"""
