@@ -55,28 +55,40 @@ def integer_token(token: Column, type_name: str) -> Column:
     return F.when(token.rlike(INTEGER_TOKEN), token.try_cast(type_name))
 
 
-def split_line(value: Column | str) -> dict[str, Column]:
-    """Split a raw line into its CLF fields with a single regex evaluation.
+def pack_line(value: Column | str) -> Column:
+    """Rewrite a matching line as ``status size host time]request``.
+
+    This is the only evaluation of the line regex. Status, size and host never
+    hold white space and the time text never holds ``]``, so
+    :func:`unpack_line` can cut the fields apart again without ambiguity. A
+    rewrite is always shorter than its line, which tells a match from a miss
+    (a miss returns the line unchanged).
+    """
+    return F.regexp_replace(_as_col(value), LINE_PATTERN, "$4 $5 $1 $2]$3")
+
+
+def packed_parts(packed: Column | str, value: Column | str) -> Column:
+    """``[status, size, host, time]request]`` of a packed line; NULL on a miss."""
+    packed, value = _as_col(packed), _as_col(value)
+    return F.when(F.octet_length(packed) < F.octet_length(value), F.split(packed, " ", 4))
+
 
-    The match is rewritten as ``status size host time]request``: status, size
-    and host never hold white space and the time text never holds ``]``, so the
-    fields can be cut apart again without ambiguity. A rewrite is always shorter
-    than its line, which tells a match from a miss (a miss returns the line).
+def unpack_line(parts: Column | str) -> dict[str, Column]:
+    """Fields ``_host, _time_text, _request, _status_token, _size_token``.
+
+    ``parts`` comes from :func:`packed_parts`; all fields are NULL when the
+    line did not match.
     """
-    value = _as_col(value)
-    packed = F.regexp_replace(value, LINE_PATTERN, "$4 $5 $1 $2]$3")
-    matched = F.octet_length(packed) < F.octet_length(value)
-    parts = F.split(packed, " ", 4)
+    parts = _as_col(parts)
     rest = parts.getItem(3)
     time_text = F.substring_index(rest, "]", 1)
     request = F.substring(rest, F.length(time_text) + 2, F.lit(2147483647))
     return {
-        "matched": matched,
-        "host": F.when(matched, parts.getItem(2)),
-        "time_text": F.when(matched, time_text),
-        "request": F.when(matched, request),
-        "status_token": F.when(matched, parts.getItem(0)),
-        "size_token": F.when(matched, parts.getItem(1)),
+        "_host": parts.getItem(2),
+        "_time_text": time_text,
+        "_request": request,
+        "_status_token": parts.getItem(0),
+        "_size_token": parts.getItem(1),
     }
 
 
@@ -100,14 +112,15 @@ def request_protocol(request: Column) -> Column:
     return F.regexp_extract(request, PROTOCOL_PATTERN, 1)
 
 
-def clf_wall_time(time_text: Column | str) -> Column:
+def clf_wall_time(time_text: Column | str, validated: bool = False) -> Column:
     """Wall-clock ``timestamp_ntz`` of CLF time text, ignoring the UTC offset.
 
     NULL when the text is NULL, malformed, names an unknown month or an
     impossible date. Built from substrings, so the session time zone plays no
-    part and no daylight-saving gap can shift an hour.
+    part and no daylight-saving gap can shift an hour. ``validated`` says the
+    text already passed :func:`valid_time_text` (or is NULL).
     """
-    t = valid_time_text(_as_col(time_text))
+    t = _as_col(time_text) if validated else valid_time_text(_as_col(time_text))
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(t, 4, 3))
     sec = F.substring(t, 19, 2).cast("int")
     ts = F.try_make_timestamp_ntz(
@@ -121,9 +134,9 @@ def clf_wall_time(time_text: Column | str) -> Column:
     return F.when((month > 0) & (sec < 60), ts)
 
 
-def clf_offset_seconds(time_text: Column | str) -> Column:
+def clf_offset_seconds(time_text: Column | str, validated: bool = False) -> Column:
     """UTC offset of CLF time text in seconds (``+0200`` gives 7200)."""
-    t = valid_time_text(_as_col(time_text))
+    t = _as_col(time_text) if validated else valid_time_text(_as_col(time_text))
     sign = F.when(F.substring(t, 22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     return sign * (
         F.substring(t, 23, 2).cast("int") * 3600 + F.substring(t, 25, 2).cast("int") * 60

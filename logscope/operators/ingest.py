@@ -32,28 +32,31 @@ def parse_wide(lines: DataFrame) -> DataFrame:
     emitted through a generator so that filters on them stay above the parse
     instead of being pushed down as copies of the regex.
     """
-    f = clf.split_line("value")
-    packed = lines.select(
-        "*",
-        f["host"].alias("_host"),
-        f["time_text"].alias("_time_text"),
-        f["request"].alias("_request"),
-        f["status_token"].alias("_status_token"),
-        f["size_token"].alias("_size_token"),
+    carried = list(lines.columns)
+    # Each step below references the previous step's outputs several times;
+    # Catalyst keeps such projections apart instead of inlining (and so
+    # repeating) an expensive expression into every reference.
+    packed = lines.select(*carried, clf.pack_line("value").alias("_packed"))
+    split = packed.select(*carried, clf.packed_parts("_packed", "value").alias("_parts"))
+    cut = split.select(*carried, *[c.alias(n) for n, c in clf.unpack_line("_parts").items()])
+    timed = cut.select(
+        *carried,
+        "_host", "_request", "_status_token", "_size_token",
+        clf.valid_time_text(F.col("_time_text")).alias("_timestamp"),
     )
-    timestamp = clf.valid_time_text(F.col("_time_text"))
     fields = F.struct(
         F.col("_host").alias("host"),
-        timestamp.alias("timestamp"),
+        F.col("_timestamp").alias("timestamp"),
         F.col("_request").alias("request"),
         clf.request_path(F.col("_request")).alias("path"),
         clf.integer_token(F.col("_status_token"), "int").alias("status"),
         clf.integer_token(F.col("_size_token"), "bigint").alias("content_size"),
-        clf.clf_wall_time(F.col("_time_text")).alias("time"),
-        clf.clf_offset_seconds(F.col("_time_text")).alias("offset_seconds"),
+        clf.clf_wall_time(F.col("_timestamp"), validated=True).alias("time"),
+        clf.clf_offset_seconds(F.col("_timestamp"), validated=True).alias("offset_seconds"),
     )
-    carried = [c for c in lines.columns]
-    return packed.select(*carried, F.inline(F.array(fields)))
+    # The generator is a barrier: filters on the fields stay above it rather
+    # than being pushed down as copies of the whole parse.
+    return timed.select(*carried, F.inline(F.array(fields)))
 
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
