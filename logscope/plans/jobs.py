@@ -21,7 +21,9 @@ from logscope.operators import (
     sketches,
     traffic,
 )
-from logscope.sources import readers
+from logscope.plans import ingest as ingest_plan
+from logscope.plans import merge, reports
+from logscope.sources import readers, storage
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,11 +52,49 @@ def parse_log_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    return _log(spark, folder)
+    """Ingest the line table: write the date-partitioned log and the quarantine."""
+    run = storage.run_folder(spark, "access_log")
+    return ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/log", f"{run}/quarantine")
 
 
 def quarantine_unparsable_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.quarantine_unparsable_lines(_lines(spark, folder))
+    """Write the lines that cannot reach the log to their own table."""
+    path = storage.run_folder(spark, "quarantine")
+    ingest.quarantine_unparsable_lines(_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def backfill_access_log_dates(
+    spark: SparkSession, folder: str, first_date: str = "2024-06-20", last_date: str = "2024-06-30"
+) -> DataFrame:
+    """Build the stored log, then rebuild the given dates in place."""
+    run = storage.run_folder(spark, "backfill")
+    ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/log", f"{run}/quarantine").unpersist()
+    return ingest_plan.backfill_access_log_dates(_lines(spark, folder), f"{run}/log", first_date, last_date)
+
+
+def merge_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the received lines into a keyed line table and read it back."""
+    path = storage.run_folder(spark, "line_table")
+    merge.merge_line_batch(_lines(spark, folder), path, batch_id=0)
+    return merge.read_line_table(spark, path)
+
+
+def web_log_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest once, then write every report; lists the written reports."""
+    run = storage.run_folder(spark, "web_log_report")
+    log = ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/log", f"{run}/quarantine")
+    return reports.web_log_report(log, f"{run}/reports")
+
+
+def not_found_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest once, then write every 404 report; lists the written reports."""
+    run = storage.run_folder(spark, "not_found_report")
+    log = ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/log", f"{run}/quarantine")
+    try:
+        return reports.not_found_report(log, f"{run}/reports")
+    finally:
+        log.unpersist()
 
 
 # Input quality
