@@ -24,6 +24,10 @@ from logscope.operators import (
 from logscope.plans import ingest as ingest_plan
 from logscope.plans import merge, reports
 from logscope.sources import readers, storage
+from logscope.streaming import common as stream_common
+from logscope.streaming import ingest as stream_ingest
+from logscope.streaming import sessions as stream_sessions
+from logscope.streaming import windows as stream_windows
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,3 +358,68 @@ def sampled_status_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.request_volume_forecast(_log(spark, folder))
+
+
+# Streaming. Each job streams the folder's line table through the query until
+# the available input is consumed, then returns the query's current result.
+
+
+def _run_stream(spark: SparkSession, folder: str, name: str, updates, writer=None) -> str:
+    run = storage.run_folder(spark, name)
+    rows = updates(stream_common.read_line_stream(spark, folder))
+    if writer is None:
+        query = stream_common.start_update_query(rows, f"{run}/changes", f"{run}/checkpoint")
+    else:
+        query = (
+            rows.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{run}/checkpoint")
+            .foreachBatch(writer(run))
+            .trigger(availableNow=True)
+            .start()
+        )
+    query.awaitTermination()
+    return run
+
+
+def stream_not_found_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_not_found_per_hour", stream_windows.not_found_per_hour_updates)
+    return stream_windows.not_found_per_hour_result(spark, f"{run}/changes")
+
+
+def stream_status_per_5min(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_status_per_5min", stream_windows.status_per_5min_updates)
+    return stream_windows.status_per_5min_result(spark, f"{run}/changes")
+
+
+def stream_error_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    def writer(run):
+        return stream_windows.alert_writer(f"{run}/changes", f"{run}/alerts", close_after_seconds=86400)
+
+    run = _run_stream(spark, folder, "stream_error_spike_alerts", stream_windows.error_windows_updates, writer)
+    stream_windows.flush_alerts(spark, f"{run}/changes", f"{run}/alerts")
+    return stream_windows.read_alerts(spark, f"{run}/alerts")
+
+
+def stream_daily_unique_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_daily_unique_hosts", stream_windows.daily_host_updates)
+    return stream_windows.daily_unique_hosts_result(spark, f"{run}/changes")
+
+
+def stream_top_paths_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_top_paths_hourly", stream_windows.hourly_path_updates)
+    return stream_windows.top_paths_hourly_result(spark, f"{run}/changes")
+
+
+def stream_host_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_host_sessions", stream_sessions.host_bucket_updates)
+    return stream_sessions.host_sessions_result(spark, f"{run}/changes")
+
+
+def ingest_access_log_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    run = storage.run_folder(spark, "ingest_access_log_incremental")
+    query = stream_ingest.start_incremental_ingest(
+        stream_common.read_line_stream(spark, folder),
+        f"{run}/requests", f"{run}/quarantine", f"{run}/keys", f"{run}/checkpoint",
+    )
+    query.awaitTermination()
+    return stream_ingest.read_request_table(spark, f"{run}/requests")
