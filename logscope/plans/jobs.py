@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logscope.operators import (
     forecast,
+    navigation,
     ingest,
     not_found,
     quality,
@@ -423,3 +424,7 @@ def ingest_access_log_incremental(spark: SparkSession, folder: str) -> DataFrame
     )
     query.awaitTermination()
     return stream_ingest.read_request_table(spark, f"{run}/requests")
+
+
+def path_navigation_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return navigation.path_navigation_rank(sessions.path_transitions(_log(spark, folder)))
