@@ -222,15 +222,26 @@ def path_error_rates(log: DataFrame) -> DataFrame:
 
 
 def host_activity_profile(log: DataFrame) -> DataFrame:
-    """Per host: volume, distinct paths, bytes, 404s, first/last time, dates."""
-    return log.groupBy("host").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("path").alias("distinct_paths"),
+    """Per host: volume, distinct paths, bytes, 404s, first/last time, dates.
+
+    Rows are first reduced to one per (host, path, date); the two distinct
+    counts then expand only those rows, not every request.
+    """
+    per_key = log.groupBy("host", "path", F.to_date("time").alias("date")).agg(
+        F.count(F.lit(1)).alias("n"),
         F.sum("content_size").alias("bytes"),
-        F.count_if(F.col("status") == 404).alias("not_found"),
+        F.count_if(F.col("status") == 404).alias("nf"),
         F.min("time").alias("first_seen"),
         F.max("time").alias("last_seen"),
-        F.count_distinct(F.to_date("time")).alias("active_dates"),
+    )
+    return per_key.groupBy("host").agg(
+        F.sum("n").alias("requests"),
+        F.count_distinct("path").alias("distinct_paths"),
+        F.sum("bytes").alias("bytes"),
+        F.sum("nf").alias("not_found"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count_distinct("date").alias("active_dates"),
     )
 
 
