@@ -8,9 +8,11 @@ evenly over all nodes; every node also gets ``(1 - damping) / n``.
 
 Edges are hash-partitioned by source once and cached, and scores are kept
 partitioned the same way, so a step shuffles only the summed contributions.
-Each step is materialized with ``checkpoint()`` in the session's checkpoint
-folder, which cuts its lineage; one small action then returns the dangling
-mass for the next step and the L1 change, which decides convergence.
+The dangling mass is a scalar subquery inside the plan, so a step needs no
+round trip to the driver. A few steps are planned together and written as a
+table in a run folder under the session's checkpoint folder, then read back,
+which cuts the lineage; one small action then returns the L1 change of the
+last step, which decides convergence.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.sources import storage
+
 DAMPING = 0.85
 
 
@@ -27,8 +31,14 @@ def path_navigation_rank(
     damping: float = DAMPING,
     tolerance: float = 1e-10,
     max_steps: int = 300,
+    work_path: str | None = None,
+    steps_per_write: int = 1,
 ) -> DataFrame:
-    """``path, score`` for every path of the navigation graph; scores sum to 1."""
+    """``path, score`` for every path of the navigation graph; scores sum to 1.
+
+    Steps are written under ``work_path`` (default: a new run folder under
+    the session's checkpoint folder).
+    """
     spark = transitions.sparkSession
     parts = spark.sparkContext.defaultParallelism
     transitions = transitions.persist(StorageLevel.MEMORY_AND_DISK)
@@ -60,49 +70,48 @@ def path_navigation_rank(
         nodes.unpersist()
         return spark.createDataFrame([], "path string, score double")
 
-    held = nodes.select("path", "dangling", F.lit(1.0 / n).alias("score")).persist()
-    ranks = held
-    dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for step in range(1, max_steps + 1):
-        # The previous scores are read once per step: each node row with its
-        # out-edges yields its contributions and a row carrying itself (kept
-        # by max, so a node with many edges counts once), keeping the plan
-        # linear in the number of steps.
-        joined = ranks.join(edges, ranks["path"] == edges["src"], "left")
-        carried = F.array(
-            F.struct(
-                F.col("dst").alias("node"), (F.col("p") * F.col("score")).alias("c"),
-                F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"),
-            ),
-            F.struct(
-                F.col("path").alias("node"), F.lit(0.0).alias("c"),
-                F.col("score").alias("old"), F.col("dangling").alias("dangling"),
-            ),
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (
-            joined.select(F.inline(carried))
-            .where(F.col("node").isNotNull())
-            .groupBy(F.col("node").alias("path"))
-            .agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
-            .select(
-                "path", "dangling", "old",
-                (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"),
-            )
-        )
-        # Materialize the step in the checkpoint folder: the next step then
-        # starts from a leaf, so plans (and their descriptions) stay small.
-        new = new.checkpoint()
-        stats = new.agg(
-            F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling"),
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
-        ).first()
-        held.unpersist()
-        held = new
-        ranks = new.select("path", "dangling", "score")
-        dangling_mass = stats["dangling"] or 0.0
-        if stats["delta"] < tolerance:
+    work = work_path or storage.run_folder(spark, "navigation_rank")
+    ranks = nodes.select("path", "dangling", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("old"))
+    written = 0
+    while written < max_steps:
+        # Several steps are planned together and written as one table; the
+        # next round starts from that table, a leaf, so plans stay small.
+        for _ in range(steps_per_write):
+            ranks = _step(ranks, edges, n, damping)
+        written += steps_per_write
+        path = f"{work}/step={written}"
+        ranks.write.parquet(path)
+        ranks = spark.read.parquet(path)
+        delta = ranks.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        if delta < tolerance:
             break
     edges.unpersist()
     nodes.unpersist()
     return ranks.select("path", "score")
+
+
+def _step(ranks: DataFrame, edges: DataFrame, n: int, damping: float) -> DataFrame:
+    """One power-iteration step: ``path, dangling, score, old``."""
+    # Mass of nodes without out-edges, spread evenly over all nodes.
+    dangling_mass = F.coalesce(ranks.where("dangling").agg(F.sum("score")).scalar(), F.lit(0.0))
+    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling_mass
+    # Each node row with its out-edges yields its contributions and a row
+    # carrying itself (kept by max, so a node with many edges counts once).
+    joined = ranks.join(edges, ranks["path"] == edges["src"], "left")
+    carried = F.array(
+        F.struct(
+            F.col("dst").alias("node"), (F.col("p") * F.col("score")).alias("c"),
+            F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"),
+        ),
+        F.struct(
+            F.col("path").alias("node"), F.lit(0.0).alias("c"),
+            F.col("score").alias("old"), F.col("dangling").alias("dangling"),
+        ),
+    )
+    return (
+        joined.select(F.inline(carried))
+        .where(F.col("node").isNotNull())
+        .groupBy(F.col("node").alias("path"))
+        .agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
+        .select("path", "dangling", (base + F.lit(damping) * F.col("c")).alias("score"), "old")
+    )

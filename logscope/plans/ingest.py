@@ -2,8 +2,8 @@
 
 One parse serves both outputs: lines with a valid time go to the log table
 (partitioned by calendar date of ``time``), the rest to a quarantine table
-with the reason. The parsed rows are persisted for the two writes, and the
-log is handed back persisted so reports can reuse it.
+with the reason. The parsed rows are persisted only for the two writes; the
+stored log is handed back as a Parquet read for the reports to reuse.
 """
 
 from __future__ import annotations
@@ -47,8 +47,9 @@ def ingest_access_log(lines: DataFrame, log_path: str, quarantine_path: str) ->
     bad = wide.where(F.col("time").isNull()).select(*keys, "value", _quarantine_reason().alias("reason"))
     bad.write.mode("overwrite").parquet(quarantine_path)
     wide.unpersist()
-    stored = lines.sparkSession.read.parquet(log_path)
-    return stored.select(*LOG_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    # The stored log is typed, columnar and partitioned by date: reports read
+    # only the columns and dates they need, which scales better than caching.
+    return lines.sparkSession.read.parquet(log_path).select(*LOG_COLUMNS)
 
 
 def backfill_access_log_dates(

@@ -9,6 +9,7 @@ counts and locations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -56,19 +57,26 @@ TRAFFIC_REPORTS: dict[str, Report] = {
 }
 
 
-def run_reports(log: DataFrame, reports: dict[str, Report], output_path: str) -> DataFrame:
+def run_reports(
+    log: DataFrame, reports: dict[str, Report], output_path: str, parallel_jobs: int = 4
+) -> DataFrame:
     """Write every report over ``log`` under ``output_path``; list them.
 
     ``log`` should be persisted by the caller when it is expensive to build.
     Each report is one Spark job; only its row count comes back.
     """
     spark = log.sparkSession
-    written = []
-    for name, report in reports.items():
+
+    def write(item):
+        name, report = item
         path = f"{output_path.rstrip('/')}/{name}"
         report(log).write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path).count()
-        written.append((name, rows, path))
+        return name, spark.read.parquet(path).count(), path
+
+    # Reports are independent jobs; submitting a few at once keeps the
+    # executors busy while small jobs start and finish.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written = list(pool.map(write, reports.items()))
     return spark.createDataFrame(written, "report string, rows bigint, path string")
 
 
