@@ -7,6 +7,8 @@ what the log leaves out.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,15 +170,29 @@ class IncompleteLogFiles(RuntimeError):
     """Raised when delivered log files are incomplete or missing from the manifest."""
 
 
-def assert_log_files_complete(completeness: DataFrame, sample: int = 20) -> None:
-    """Fail when any file is ``incomplete`` or ``unlisted``.
+def _problem_files(completeness: DataFrame, sample: int) -> tuple[int, list[str]]:
+    bad = completeness.where(F.col("state").isin("incomplete", "unlisted"))
+    names = [r["log_file"] for r in bad.orderBy("log_file").select("log_file").take(sample)]
+    return (bad.count() if names else 0), names
+
+
+def alert_incomplete_log_files(completeness: DataFrame, sample: int = 20) -> int:
+    """Log a warning naming incomplete or unlisted files; return their number.
 
     Only a count and at most ``sample`` file names reach the driver.
     """
-    bad = completeness.where(F.col("state").isin("incomplete", "unlisted"))
-    names = [r["log_file"] for r in bad.orderBy("log_file").select("log_file").take(sample)]
-    if names:
-        total = bad.count()
+    total, names = _problem_files(completeness, sample)
+    if total:
+        logging.getLogger("logscope").warning(
+            "%d log files incomplete or unlisted, e.g. %s", total, ", ".join(names)
+        )
+    return total
+
+
+def assert_log_files_complete(completeness: DataFrame, sample: int = 20) -> None:
+    """Fail when any file is ``incomplete`` or ``unlisted``."""
+    total, names = _problem_files(completeness, sample)
+    if total:
         raise IncompleteLogFiles(f"{total} log files incomplete or unlisted, e.g. {names}")
 
 

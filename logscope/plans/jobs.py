@@ -139,7 +139,13 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_file_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.log_file_completeness(_lines(spark, folder), readers.read_log_files(spark, folder))
+    """Store the completeness report and warn about incomplete or unlisted files."""
+    path = storage.run_folder(spark, "log_file_completeness")
+    report = quality.log_file_completeness(_lines(spark, folder), readers.read_log_files(spark, folder))
+    report.write.parquet(path)
+    stored = spark.read.parquet(path)
+    quality.alert_incomplete_log_files(stored)
+    return stored
 
 
 # Traffic
@@ -383,7 +389,15 @@ def _run_stream(spark: SparkSession, folder: str, name: str, updates, writer=Non
 
 
 def stream_not_found_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_not_found_per_hour", stream_windows.not_found_per_hour_updates)
+    """Hourly 404s; closed hours are also appended to ``closed`` as they close."""
+
+    def writer(run):
+        return stream_windows.closed_hours_writer(f"{run}/changes", f"{run}/closed", close_after_seconds=86400)
+
+    run = _run_stream(
+        spark, folder, "stream_not_found_per_hour", stream_windows.not_found_per_hour_updates, writer
+    )
+    stream_windows.flush_closed_hours(spark, f"{run}/changes", f"{run}/closed")
     return stream_windows.not_found_per_hour_result(spark, f"{run}/changes")
 
 

@@ -32,8 +32,43 @@ def not_found_per_hour_updates(lines: DataFrame) -> DataFrame:
     ).select(common.window_start_ntz().alias("window_start"), "requests")
 
 
+NOT_FOUND_HOUR_SCHEMA = "window_start timestamp_ntz, requests bigint"
+
+
 def not_found_per_hour_result(spark: SparkSession, changelog: str) -> DataFrame:
-    return _latest(spark, changelog, ["window_start"], "window_start timestamp_ntz, requests bigint")
+    return _latest(spark, changelog, ["window_start"], NOT_FOUND_HOUR_SCHEMA)
+
+
+def closed_hours_writer(changelog: str, closed: str, close_after_seconds: int):
+    """``foreachBatch`` function: update hourly counts, append closed hours.
+
+    An hour is closed once the newest hour seen is ``close_after_seconds``
+    past its end; each closed hour is appended to ``closed`` exactly once.
+    """
+    write_changes = common.changelog_writer(changelog)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, batch_id)
+        spark = batch.sparkSession
+        hours = _latest(spark, changelog, ["window_start"], NOT_FOUND_HOUR_SCHEMA)
+        newest = hours.agg(F.max("window_start")).scalar()
+        horizon = newest - F.make_dt_interval(secs=F.lit(close_after_seconds + 3600))
+        done = hours.where(F.col("window_start") <= horizon)
+        _emit(spark, done, closed, batch_id, NOT_FOUND_HOUR_SCHEMA)
+
+    return write
+
+
+def flush_closed_hours(spark: SparkSession, changelog: str, closed: str) -> None:
+    """At the end of a bounded stream, append the hours still open."""
+    hours = _latest(spark, changelog, ["window_start"], NOT_FOUND_HOUR_SCHEMA)
+    _emit(spark, hours, closed, "final", NOT_FOUND_HOUR_SCHEMA)
+
+
+def read_closed_hours(spark: SparkSession, closed: str) -> DataFrame:
+    return _read(spark, closed, NOT_FOUND_HOUR_SCHEMA + ", _batch string").select(
+        "window_start", "requests"
+    )
 
 
 def status_per_5min_updates(lines: DataFrame) -> DataFrame:
@@ -135,9 +170,10 @@ def alert_writer(changelog: str, alerts: str, close_after_seconds: int,
     return write
 
 
-def _emit(spark: SparkSession, spikes: DataFrame, alerts: str, batch_id) -> None:
+def _emit(spark: SparkSession, spikes: DataFrame, alerts: str, batch_id,
+          schema: str = ALERT_SCHEMA) -> None:
     # Batch partitions are numbers and "final"; compare them as text.
-    earlier = _read(spark, alerts, ALERT_SCHEMA + ", _batch string").where(
+    earlier = _read(spark, alerts, schema + ", _batch string").where(
         F.col("_batch").cast("string") != str(batch_id)
     )
     new = spikes.join(earlier.select("window_start"), "window_start", "left_anti")

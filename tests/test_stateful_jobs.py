@@ -166,3 +166,36 @@ def test_backfill_replaces_only_its_dates(spark):
     assert_same_rows(again, expected)
     after = spark.read.parquet(log_path).where(~F.col("date").between("2024-06-20", "2024-06-30"))
     assert sorted(rows_of(after), key=repr) == before_rows
+
+
+def test_closed_hours_are_appended_once_and_final(spark, chunked_stream):
+    def start(stream, run):
+        rows = windows.not_found_per_hour_updates(stream)
+        return (
+            rows.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{run}/checkpoint")
+            .foreachBatch(windows.closed_hours_writer(f"{run}/changes", f"{run}/closed", 86400))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    source, run = _run_in_two_parts(spark, chunked_stream, start)
+    windows.flush_closed_hours(spark, f"{run}/changes", f"{run}/closed")
+    closed = rows_of(windows.read_closed_hours(spark, f"{run}/closed"))
+    hours = [c[0] for c in closed]
+    assert len(hours) == len(set(hours))
+    expected = duck_rows(duck_connection(source), windows.STREAM_NOT_FOUND_PER_HOUR_SQL)
+    assert_same_rows(closed, expected)
+
+
+def test_incomplete_files_are_reported(spark):
+    from logscope.operators import quality
+
+    folder = data_dir("sf0.01")
+    report = jobs.log_file_completeness(spark, folder)
+    states = dict(rows_of(report.groupBy("state").count()))
+    problems = states.get("incomplete", 0) + states.get("unlisted", 0)
+    assert quality.alert_incomplete_log_files(report) == problems
+    if problems:
+        with pytest.raises(quality.IncompleteLogFiles):
+            quality.assert_log_files_complete(report)
