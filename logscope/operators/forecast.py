@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.operators.ingest import PARSED_LINES_SQL
+
 HOURS_PER_WEEK = 168
 
 
@@ -68,3 +70,15 @@ def request_volume_forecast(log: DataFrame, horizon_hours: int = HOURS_PER_WEEK,
         .orderBy("hour_start")
     )
 
+
+
+# Reference SQL (DuckDB) for the hourly series, over ``access_lines``.
+HOURLY_REQUEST_SERIES_SQL = PARSED_LINES_SQL + """
+, hours AS (
+  SELECT unnest(generate_series(min(date_trunc('hour', time)), max(date_trunc('hour', time)),
+                                INTERVAL 1 HOUR)) AS hour_start
+  FROM log
+), counts AS (SELECT date_trunc('hour', time) AS hour_start, count(*) AS requests FROM log GROUP BY 1)
+SELECT h.hour_start, coalesce(c.requests, 0) AS requests
+FROM hours h LEFT JOIN counts c USING (hour_start)
+"""

@@ -276,3 +276,23 @@ SELECT coalesce(l.log_file, r.log_file) AS log_file, l.declared_lines,
             ELSE 'incomplete' END AS state
 FROM listed l FULL OUTER JOIN received r ON l.log_file = r.log_file
 """
+
+
+def quarantine_reason_counts(lines: DataFrame) -> DataFrame:
+    """Quarantined lines per server and reason, to see which server breaks how."""
+    return (
+        ingest.quarantine_unparsable_lines(lines)
+        .groupBy(clf.server_of("log_file").alias("server"), "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
+QUARANTINE_REASON_COUNTS_SQL = PARSED_LINES_SQL + r"""
+SELECT split_part(log_file, '/', 1) AS server,
+       CASE WHEN value IS NULL THEN 'null_line'
+            WHEN regexp_full_match(value, '[ \t\n\x0B\f\r]*') THEN 'blank'
+            WHEN host IS NULL THEN 'no_match'
+            ELSE 'bad_time' END AS reason,
+       count(*) AS lines
+FROM parsed WHERE time IS NULL GROUP BY 1, 2
+"""

@@ -442,3 +442,11 @@ def ingest_access_log_incremental(spark: SparkSession, folder: str) -> DataFrame
 
 def path_navigation_rank(spark: SparkSession, folder: str) -> DataFrame:
     return navigation.path_navigation_rank(sessions.path_transitions(_log(spark, folder)))
+
+
+def hourly_request_series(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.hourly_requests(_log(spark, folder))
+
+
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_reason_counts(_lines(spark, folder))

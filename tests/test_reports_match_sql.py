@@ -11,10 +11,19 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_connection, duck_rows, rows_of
-from logscope.operators import ingest, not_found, quality, requests, robots, sessions, traffic
+from logscope.operators import (
+    forecast,
+    ingest,
+    not_found,
+    quality,
+    requests,
+    robots,
+    sessions,
+    traffic,
+)
 from logscope.plans import jobs
 
-SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions]
+SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast]
 
 REPORTS = [
     "parse_access_lines",
@@ -74,6 +83,8 @@ REPORTS = [
     "session_daily_stats",
     "path_transitions",
     "session_entry_exit_pages",
+    "hourly_request_series",
+    "quarantine_reason_counts",
 ]
 
 
