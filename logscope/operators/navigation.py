@@ -8,17 +8,16 @@ evenly over all nodes; every node also gets ``(1 - damping) / n``.
 
 Edges are hash-partitioned by source once and cached, and scores are kept
 partitioned the same way, so a step shuffles only the summed contributions.
-The dangling mass is a scalar subquery inside the plan, so a step needs no
-round trip to the driver. A few steps are planned together and written as a
-table in a run folder under the session's checkpoint folder, then read back,
-which cuts the lineage; one small action then returns the L1 change of the
-last step, which decides convergence.
+Each step is written as a table in a run folder under the session's
+checkpoint folder and read back, which cuts the lineage. The dangling mass for
+the next step and the L1 change that decides convergence are observed as
+metrics of that write, so a step is a single Spark job.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logscope.sources import storage
@@ -32,7 +31,6 @@ def path_navigation_rank(
     tolerance: float = 1e-10,
     max_steps: int = 300,
     work_path: str | None = None,
-    steps_per_write: int = 1,
 ) -> DataFrame:
     """``path, score`` for every path of the navigation graph; scores sum to 1.
 
@@ -71,30 +69,32 @@ def path_navigation_rank(
         return spark.createDataFrame([], "path string, score double")
 
     work = work_path or storage.run_folder(spark, "navigation_rank")
-    ranks = nodes.select("path", "dangling", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("old"))
-    written = 0
-    while written < max_steps:
-        # Several steps are planned together and written as one table; the
-        # next round starts from that table, a leaf, so plans stay small.
-        for _ in range(steps_per_write):
-            ranks = _step(ranks, edges, n, damping)
-        written += steps_per_write
-        path = f"{work}/step={written}"
-        ranks.write.parquet(path)
-        ranks = spark.read.parquet(path)
-        delta = ranks.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        if delta < tolerance:
+    ranks = nodes.select("path", "dangling", F.lit(1.0 / n).alias("score"))
+    dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
+    for step in range(1, max_steps + 1):
+        # The step is written to the run folder and read back, so the next
+        # step starts from a leaf; the dangling mass and the L1 change are
+        # observed while it is written, so a step costs one Spark job.
+        stats = Observation(f"navigation_step_{step}")
+        new = _step(ranks, edges, n, damping, dangling_mass).observe(
+            stats,
+            F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling"),
+            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+        )
+        path = f"{work}/step={step}"
+        new.write.parquet(path)
+        ranks = spark.read.parquet(path).select("path", "dangling", "score")
+        dangling_mass = stats.get["dangling"] or 0.0
+        if stats.get["delta"] < tolerance:
             break
     edges.unpersist()
     nodes.unpersist()
     return ranks.select("path", "score")
 
 
-def _step(ranks: DataFrame, edges: DataFrame, n: int, damping: float) -> DataFrame:
+def _step(ranks: DataFrame, edges: DataFrame, n: int, damping: float, dangling_mass: float) -> DataFrame:
     """One power-iteration step: ``path, dangling, score, old``."""
-    # Mass of nodes without out-edges, spread evenly over all nodes.
-    dangling_mass = F.coalesce(ranks.where("dangling").agg(F.sum("score")).scalar(), F.lit(0.0))
-    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling_mass
+    base = (1.0 - damping) / n + damping * dangling_mass / n
     # Each node row with its out-edges yields its contributions and a row
     # carrying itself (kept by max, so a node with many edges counts once).
     joined = ranks.join(edges, ranks["path"] == edges["src"], "left")
@@ -113,5 +113,5 @@ def _step(ranks: DataFrame, edges: DataFrame, n: int, damping: float) -> DataFra
         .where(F.col("node").isNotNull())
         .groupBy(F.col("node").alias("path"))
         .agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
-        .select("path", "dangling", (base + F.lit(damping) * F.col("c")).alias("score"), "old")
+        .select("path", "dangling", (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"), "old")
     )
