@@ -1,16 +1,15 @@
 """The ingest job: raw lines to a stored, date-partitioned request log.
 
-One parse serves both outputs: lines with a valid time go to the log table
-(partitioned by calendar date of ``time``), the rest to a quarantine table
-with the reason. The parsed rows are persisted only for the two writes; the
-stored log is handed back as a Parquet read for the reports to reuse.
+One parse and one write serve both outputs: lines with a valid time go to the
+log table (partitioned by calendar date of ``time``), the rest to a quarantine
+table with the reason. The stored log is handed back as a Parquet read for
+the reports to reuse.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,41 +28,68 @@ def _quarantine_reason():
     )
 
 
-def ingest_access_log(lines: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
-    """Parse ``lines`` once, write the log and the quarantine, return the log.
+def log_table_path(output_path: str) -> str:
+    """Folder of the request log written by :func:`ingest_access_log`."""
+    return f"{output_path.rstrip('/')}/table=log"
+
+
+def quarantine_table_path(output_path: str) -> str:
+    """Folder of the quarantine written by :func:`ingest_access_log`."""
+    return f"{output_path.rstrip('/')}/table=quarantine"
+
+
+def ingest_access_log(lines: DataFrame, output_path: str) -> DataFrame:
+    """Parse ``lines`` once and write the log and the quarantine in one job.
 
     ``lines`` may come from the line table (``log_file, line_no, received_at,
     value``) or from :func:`logscope.sources.readers.read_log_lines` (just
-    ``value``). The log table is Parquet partitioned by ``date``.
+    ``value``). Every row is routed to ``table=log`` (partitioned by
+    ``date``) or ``table=quarantine`` under ``output_path``: one scan, one
+    parse and one write, with no cached copy of the raw lines. Returns the
+    stored log, typed and columnar, for the reports to reuse.
     """
-    wide = ingest.parse_wide(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    good = wide.where(F.col("time").isNotNull())
-    log = ingest.fill_missing_size(good.select(*LOG_COLUMNS)).withColumn("date", F.to_date("time"))
+    wide = ingest.fill_missing_size(ingest.parse_wide(lines))
+    keys = [c for c in ("log_file", "line_no", "received_at") if c in lines.columns]
+    usable = F.col("time").isNotNull()
+    routed = wide.select(
+        F.when(usable, F.lit("log")).otherwise(F.lit("quarantine")).alias("table"),
+        F.to_date("time").alias("date"),
+        *[F.when(usable, F.col(c)).alias(c) for c in LOG_COLUMNS],
+        *[F.when(~usable, F.col(c)).alias(c) for c in keys],
+        F.when(~usable, F.col("value")).alias("value"),
+        F.when(~usable, _quarantine_reason()).alias("reason"),
+    )
     # REBALANCE lets adaptive execution give each date a few well-sized files
     # (splitting a busy date, merging quiet ones) instead of one small file
     # per task and date.
-    log.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(log_path)
-    keys = [c for c in ("log_file", "line_no", "received_at") if c in lines.columns]
-    bad = wide.where(F.col("time").isNull()).select(*keys, "value", _quarantine_reason().alias("reason"))
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    wide.unpersist()
-    # The stored log is typed, columnar and partitioned by date: reports read
-    # only the columns and dates they need, which scales better than caching.
-    return lines.sparkSession.read.parquet(log_path).select(*LOG_COLUMNS)
+    (
+        routed.hint("rebalance", "table", "date")
+        .write.mode("overwrite")
+        .partitionBy("table", "date")
+        .parquet(output_path)
+    )
+    return read_stored_log(lines.sparkSession, output_path).select(*LOG_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
+    """The quarantined lines of an ingest run, with their reason."""
+    stored = spark.read.parquet(quarantine_table_path(output_path))
+    keys = [c for c in ("log_file", "line_no", "received_at") if c in stored.columns]
+    return stored.select(*keys, "value", "reason")
 
 
 def backfill_access_log_dates(
     lines: DataFrame,
-    log_path: str,
+    output_path: str,
     first_date: dt.date | str,
     last_date: dt.date | str,
     lookback_days: int = 7,
 ) -> DataFrame:
-    """Rebuild the stored log for ``first_date``..``last_date`` (inclusive).
+    """Rebuild the stored log of an ingest run for ``first_date``..``last_date``.
 
-    Only the date partitions in range are overwritten (dynamic partition
-    overwrite); other dates stay as they were, and running it twice gives the
-    same table. When the lines carry ``received_at``, lines received more than
+    The range is inclusive. Only the date partitions in range are overwritten
+    (dynamic partition overwrite); other dates stay as they were, and running
+    it twice gives the same table. When the lines carry ``received_at``, lines received more than
     ``lookback_days`` before the range cannot hold its requests and are
     skipped at the scan. Returns the rebuilt rows of the range, read back.
     """
@@ -79,15 +105,15 @@ def backfill_access_log_dates(
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
-        .parquet(log_path)
+        .parquet(log_table_path(output_path))
     )
-    stored = lines.sparkSession.read.parquet(log_path)
-    return stored.where(F.col("date").between(F.lit(first), F.lit(last))).select("date", *LOG_COLUMNS)
+    stored = read_stored_log(lines.sparkSession, output_path)
+    return stored.where(F.col("date").between(F.lit(first), F.lit(last)))
 
 
-def read_stored_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The stored request log with its ``date`` partition column."""
-    return spark.read.parquet(log_path)
+def read_stored_log(spark: SparkSession, output_path: str) -> DataFrame:
+    """The stored request log of an ingest run, with its ``date`` column."""
+    return spark.read.parquet(log_table_path(output_path)).select("date", *LOG_COLUMNS)
 
 
 # Reference SQL (DuckDB) for a backfill of 2024-06-20 to 2024-06-30.

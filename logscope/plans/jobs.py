@@ -59,7 +59,7 @@ def parse_log_time(spark: SparkSession, folder: str) -> DataFrame:
 def build_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the line table: write the date-partitioned log and the quarantine."""
     run = storage.run_folder(spark, "access_log")
-    return ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/log", f"{run}/quarantine")
+    return ingest_plan.ingest_access_log(_lines(spark, folder), run)
 
 
 def quarantine_unparsable_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +74,8 @@ def backfill_access_log_dates(
 ) -> DataFrame:
     """Build the stored log, then rebuild the given dates in place."""
     run = storage.run_folder(spark, "backfill")
-    ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/log", f"{run}/quarantine").unpersist()
-    return ingest_plan.backfill_access_log_dates(_lines(spark, folder), f"{run}/log", first_date, last_date)
+    ingest_plan.ingest_access_log(_lines(spark, folder), run)
+    return ingest_plan.backfill_access_log_dates(_lines(spark, folder), run, first_date, last_date)
 
 
 def merge_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,18 +88,15 @@ def merge_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def web_log_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest once, then write every report; lists the written reports."""
     run = storage.run_folder(spark, "web_log_report")
-    log = ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/log", f"{run}/quarantine")
+    log = ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/tables")
     return reports.web_log_report(log, f"{run}/reports")
 
 
 def not_found_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest once, then write every 404 report; lists the written reports."""
     run = storage.run_folder(spark, "not_found_report")
-    log = ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/log", f"{run}/quarantine")
-    try:
-        return reports.not_found_report(log, f"{run}/reports")
-    finally:
-        log.unpersist()
+    log = ingest_plan.ingest_access_log(_lines(spark, folder), f"{run}/tables")
+    return reports.not_found_report(log, f"{run}/reports")
 
 
 # Input quality

@@ -81,13 +81,15 @@ def run_reports(
 
 
 def web_log_report(log: DataFrame, output_path: str) -> DataFrame:
-    """Every traffic, status, host, path and 404 report from one log."""
+    """Every traffic, status, host, path and 404 report from one log.
+
+    The log is persisted (memory, spilling to disk) for the thirty-odd
+    reports that reuse it, and released afterwards.
+    """
     log = log.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        nf = not_found.not_found_requests(log)
         traffic_part = run_reports(log, TRAFFIC_REPORTS, output_path)
-        nf_part = run_reports(nf, NOT_FOUND_REPORTS, output_path)
-        return traffic_part.unionByName(nf_part)
+        return traffic_part.unionByName(not_found_report(log, output_path))
     finally:
         log.unpersist()
 

@@ -155,16 +155,15 @@ def test_backfill_replaces_only_its_dates(spark):
     folder = data_dir("sf0.01")
     lines = readers.read_access_lines(spark, folder)
     root = tempfile.mkdtemp(prefix="logscope-backfill-")
-    log_path = f"{root}/log"
-    ingest_plan.ingest_access_log(lines, log_path, f"{root}/quarantine").unpersist()
-    before = spark.read.parquet(log_path).where(~F.col("date").between("2024-06-20", "2024-06-30"))
+    ingest_plan.ingest_access_log(lines, root)
+    before = ingest_plan.read_stored_log(spark, root).where(~F.col("date").between("2024-06-20", "2024-06-30"))
     before_rows = sorted(rows_of(before), key=repr)
-    first = rows_of(ingest_plan.backfill_access_log_dates(lines, log_path, "2024-06-20", "2024-06-30"))
-    again = rows_of(ingest_plan.backfill_access_log_dates(lines, log_path, "2024-06-20", "2024-06-30"))
+    first = rows_of(ingest_plan.backfill_access_log_dates(lines, root, "2024-06-20", "2024-06-30"))
+    again = rows_of(ingest_plan.backfill_access_log_dates(lines, root, "2024-06-20", "2024-06-30"))
     expected = duck_rows(duck_connection(folder), ingest_plan.BACKFILL_ACCESS_LOG_DATES_SQL)
     assert_same_rows(first, expected)
     assert_same_rows(again, expected)
-    after = spark.read.parquet(log_path).where(~F.col("date").between("2024-06-20", "2024-06-30"))
+    after = ingest_plan.read_stored_log(spark, root).where(~F.col("date").between("2024-06-20", "2024-06-30"))
     assert sorted(rows_of(after), key=repr) == before_rows
 
 
@@ -199,3 +198,17 @@ def test_incomplete_files_are_reported(spark):
     if problems:
         with pytest.raises(quality.IncompleteLogFiles):
             quality.assert_log_files_complete(report)
+
+
+def test_ingest_routes_every_line_to_log_or_quarantine(spark):
+    folder = data_dir("odd")
+    lines = readers.read_access_lines(spark, folder)
+    root = tempfile.mkdtemp(prefix="logscope-ingest-")
+    log = rows_of(ingest_plan.ingest_access_log(lines, root))
+    con = duck_connection(folder)
+    from logscope.operators import ingest as ingest_ops
+
+    assert_same_rows(log, duck_rows(con, ingest_ops.BUILD_ACCESS_LOG_SQL))
+    quarantine = rows_of(ingest_plan.read_quarantine(spark, root))
+    assert_same_rows(quarantine, duck_rows(con, ingest_ops.QUARANTINE_UNPARSABLE_LINES_SQL))
+    assert len(log) + len(quarantine) == lines.count()
