@@ -8,12 +8,19 @@ hitters use Misra-Gries summaries computed per partition and merged.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The per-partition summary code below runs in Python workers; shipping this
+# module's functions with the task means executors need pandas, not an
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation asked of HyperLogLog++; 1% keeps estimates well
 # inside a 5% error bound.
 HLL_RSD = 0.01
