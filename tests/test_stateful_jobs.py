@@ -212,3 +212,17 @@ def test_ingest_routes_every_line_to_log_or_quarantine(spark):
     quarantine = rows_of(ingest_plan.read_quarantine(spark, root))
     assert_same_rows(quarantine, duck_rows(con, ingest_ops.QUARANTINE_UNPARSABLE_LINES_SQL))
     assert len(log) + len(quarantine) == lines.count()
+
+
+def test_compacted_line_table_keeps_merging(spark):
+    folder = data_dir("sf0.001")
+    lines = readers.read_access_lines(spark, folder, spread=False)
+    cut = lines.agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()[0]
+    table = tempfile.mkdtemp(prefix="logscope-merge-")
+    merge.merge_line_batch(lines.where(F.unix_seconds("received_at") <= cut), table, 1)
+    compacted = os.path.join(tempfile.mkdtemp(prefix="logscope-compact-"), "lines")
+    merge.compact_line_table(spark, table, compacted)
+    merge.merge_line_batch(lines.where(F.unix_seconds("received_at") > cut), compacted, 2)
+    actual = rows_of(merge.read_line_table(spark, compacted))
+    expected = duck_rows(duck_connection(folder), merge.MERGE_REDELIVERED_LINES_SQL)
+    assert_same_rows(actual, expected)
