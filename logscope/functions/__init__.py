@@ -1,0 +1 @@
+"""Column expressions for Common Log Format lines."""

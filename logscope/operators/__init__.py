@@ -1,0 +1 @@
+"""Lazy DataFrame -> DataFrame operators: ingest, reports, audits, sessions, estimates, models."""

@@ -1,0 +1 @@
+"""Readers for raw log input and the run folders jobs write to."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: windowed reports, alerts, sessions and incremental ingest."""
