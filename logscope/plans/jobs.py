@@ -322,7 +322,8 @@ def host_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def host_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.host_sessions(_log(spark, folder))
+    work = storage.run_folder(spark, "host_sessions")
+    return sessions.host_sessions(_log(spark, folder), work_path=f"{work}/bucket_paths")
 
 
 def session_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
