@@ -331,7 +331,8 @@ def session_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def path_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.path_transitions(_log(spark, folder))
+    work = storage.run_folder(spark, "path_transitions")
+    return sessions.path_transitions(_log(spark, folder), work_path=f"{work}/log")
 
 
 def session_entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
