@@ -24,7 +24,8 @@ def null_line_count(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_if(F.col("value").isNull()).alias("null_lines"))
 
 
-def any_field_null(df: DataFrame, fields=PARSED_FIELDS):
+def any_field_null(fields=PARSED_FIELDS):
+    """True when any of ``fields`` is NULL."""
     cond = F.lit(False)
     for c in fields:
         cond = cond | F.col(c).isNull()
@@ -33,7 +34,7 @@ def any_field_null(df: DataFrame, fields=PARSED_FIELDS):
 
 def incomplete_rows(parsed: DataFrame) -> DataFrame:
     """Parsed rows missing any field; ``''`` is not missing."""
-    return parsed.where(any_field_null(parsed)).select(*PARSED_FIELDS)
+    return parsed.where(any_field_null()).select(*PARSED_FIELDS)
 
 
 def lines_without_size(lines: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def log_quality_audit(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("value").isNotNull() & ~F.col("value").rlike("[0-9]\\z")).alias(
             "lines_without_size"
         ),
-        F.count_if(any_field_null(wide)).alias("incomplete_rows"),
+        F.count_if(any_field_null()).alias("incomplete_rows"),
         F.count_if(F.col("host").isNull()).alias("null_host"),
         F.count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
         F.count_if(F.col("path").isNull()).alias("null_path"),
