@@ -11,6 +11,8 @@ with candidates, sorted out by a Bloom filter, travel with their text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -119,10 +121,24 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return stored(connected_components(links.select(F.col("line").alias("a"), F.col("first").alias("b"))), "line-candidates")
 
 
-def _similar(lines: pd.DataFrame) -> pd.DataFrame:
-    """Links between the lines of one block that connect all similar ones."""
+def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between lines that connect all similar ones of each block.
+
+    The rows come sorted by block, so only one block is held at a time.
+    """
+    rows = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
+    links: list[tuple[int, int]] = []
+    for _, block in groupby(rows, key=itemgetter(0, 1, 2)):
+        links += _block_links(dict(row[3:] for row in block))
+        if len(links) > 10_000:
+            yield pd.DataFrame(links, columns=["a", "b"])
+            links = []
+    yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _block_links(texts: dict[int, str]) -> list[tuple[int, int]]:
     groups: list[list[tuple[int, frozenset]]] = []
-    for node, text in lines[["node", "text"]].drop_duplicates("node").itertuples(index=False):
+    for node, text in texts.items():
         own = (node, frozenset(text[i : i + SHINGLE] for i in range(len(text) - SHINGLE + 1)))
         apart, joined = [], [own]
         for group in groups:
@@ -131,8 +147,7 @@ def _similar(lines: pd.DataFrame) -> pd.DataFrame:
             else:
                 apart.append(group)
         groups = [*apart, joined]
-    links = [(node, group[0][0]) for group in groups for node, _ in group[1:]]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return [(node, group[0][0]) for group in groups for node, _ in group[1:]]
 
 
 def _same(one: frozenset, other: frozenset) -> bool:
@@ -159,8 +174,10 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("component", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    pairs = dealt.join(texts, F.col("node") == F.col("line")).groupBy("component", "low", "high")
-    return connected_components(pairs.applyInPandas(_similar, "a long, b long"))
+    block = ["component", "low", "high"]
+    compared = dealt.join(texts, F.col("node") == F.col("line")).select(*block, "node", "text")
+    sorted_blocks = compared.repartition(*block).sortWithinPartitions(*block)
+    return connected_components(sorted_blocks.mapInPandas(_similar, "a long, b long"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
