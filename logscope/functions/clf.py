@@ -64,12 +64,12 @@ def pack_line(value: Column | str) -> Column:
     rewrite is always shorter than its line, which tells a match from a miss
     (a miss returns the line unchanged).
     """
-    return F.regexp_replace(_as_col(value), LINE_PATTERN, "$4 $5 $1 $2]$3")
+    return F.regexp_replace(F.make_valid_utf8(_as_col(value)), LINE_PATTERN, "$4 $5 $1 $2]$3")
 
 
 def packed_parts(packed: Column | str, value: Column | str) -> Column:
     """``[status, size, host, time]request]`` of a packed line; NULL on a miss."""
-    packed, value = _as_col(packed), _as_col(value)
+    packed, value = _as_col(packed), F.make_valid_utf8(_as_col(value))
     return F.when(F.octet_length(packed) < F.octet_length(value), F.split(packed, " ", 4))
 
 

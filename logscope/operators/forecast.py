@@ -30,20 +30,17 @@ def hourly_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def request_volume_forecast(log: DataFrame, horizon_hours: int = HOURS_PER_WEEK, weeks: int = 4) -> DataFrame:
+def request_volume_forecast(log: DataFrame, horizon_hours: int = HOURS_PER_WEEK) -> DataFrame:
     """Forecast hourly requests for the ``horizon_hours`` after the log ends.
 
     Seasonal-median model: the forecast for an hour is the median of the
-    counts at the same hour of the week over the last ``weeks`` weeks, which
-    keeps the weekly and daily cycle and ignores one-off outages or spikes.
+    counts at the same hour of the week over the whole log, which keeps the weekly and daily cycle and ignores one-off outages or spikes.
     ``low`` and ``high`` are the smallest and largest of those counts.
     """
     series = hourly_requests(log)
     last = series.agg(F.max("hour_start").alias("last"))
-    last_hour = series.agg(F.max("hour_start")).scalar()
-    recent = series.where(F.col("hour_start") > last_hour - F.make_dt_interval(F.lit(7 * weeks)))
     slot = (F.dayofweek("hour_start") - 1) * 24 + F.hour("hour_start")
-    profile = recent.groupBy(slot.alias("slot")).agg(
+    profile = series.groupBy(slot.alias("slot")).agg(
         F.median("requests").alias("forecast"),
         F.min("requests").alias("low"),
         F.max("requests").alias("high"),

@@ -89,6 +89,8 @@ def path_navigation_rank(
             break
     edges.unpersist()
     nodes.unpersist()
+    if stats.get["delta"] >= tolerance:
+        raise RuntimeError(f"scores still change by {stats.get['delta']:.2g} after {max_steps} steps")
     return ranks.select("path", "score")
 
 

@@ -59,6 +59,10 @@ def ingest_access_log(lines: DataFrame, output_path: str) -> DataFrame:
         F.when(~usable, F.col("value")).alias("value"),
         F.when(~usable, _quarantine_reason()).alias("reason"),
     )
+    # A row without a time or reason in each table makes both exist when no
+    # line belongs there; the readers leave it out.
+    both = lines.sparkSession.sql("SELECT explode(array('log', 'quarantine')) AS table")
+    routed = routed.unionByName(both, allowMissingColumns=True)
     # REBALANCE lets adaptive execution give each date a few well-sized files
     # (splitting a busy date, merging quiet ones) instead of one small file
     # per task and date.
@@ -75,7 +79,7 @@ def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
     """The quarantined lines of an ingest run, with their reason."""
     stored = spark.read.parquet(quarantine_table_path(output_path))
     keys = [c for c in ("log_file", "line_no", "received_at") if c in stored.columns]
-    return stored.select(*keys, "value", "reason")
+    return stored.where("reason IS NOT NULL").select(*keys, "value", "reason")
 
 
 def backfill_access_log_dates(
@@ -83,25 +87,23 @@ def backfill_access_log_dates(
     output_path: str,
     first_date: dt.date | str,
     last_date: dt.date | str,
-    lookback_days: int = 7,
 ) -> DataFrame:
     """Rebuild the stored log of an ingest run for ``first_date``..``last_date``.
 
-    The range is inclusive. Only the date partitions in range are overwritten
-    (dynamic partition overwrite); other dates stay as they were, and running
-    it twice gives the same table. When the lines carry ``received_at``, lines received more than
-    ``lookback_days`` before the range cannot hold its requests and are
-    skipped at the scan. Returns the rebuilt rows of the range, read back.
+    The range is inclusive. All date partitions in range are overwritten
+    (dynamic partition overwrite), also those that have no rows any more; other
+    dates stay as they were, and running it twice gives the same table.
+    Returns the rebuilt rows of the range, read back.
     """
     first = dt.date.fromisoformat(str(first_date))
     last = dt.date.fromisoformat(str(last_date))
-    if "received_at" in lines.columns:
-        earliest = dt.datetime.combine(first - dt.timedelta(days=lookback_days), dt.time())
-        lines = lines.where(F.col("received_at") >= F.lit(earliest))
     log = ingest.build_access_log(lines).withColumn("date", F.to_date("time"))
     in_range = log.where(F.col("date").between(F.lit(first), F.lit(last)))
+    # A row without a time overwrites the partition of a date that has no rows.
+    dates = lines.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
     (
-        in_range.hint("rebalance", "date")
+        in_range.unionByName(dates, allowMissingColumns=True)
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -113,7 +115,8 @@ def backfill_access_log_dates(
 
 def read_stored_log(spark: SparkSession, output_path: str) -> DataFrame:
     """The stored request log of an ingest run, with its ``date`` column."""
-    return spark.read.parquet(log_table_path(output_path)).select("date", *LOG_COLUMNS)
+    stored = spark.read.parquet(log_table_path(output_path)).where("time IS NOT NULL")
+    return stored.select(F.col("date").cast("date").alias("date"), *LOG_COLUMNS)
 
 
 # Reference SQL (DuckDB) for a backfill of 2024-06-20 to 2024-06-30.

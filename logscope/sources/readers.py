@@ -37,28 +37,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread raw lines over all cores when the scan has fewer splits than cores.
-
-    Parsing is CPU-bound, so a few unsplittable inputs (a gzip file, a Parquet
-    file with one row group) would otherwise parse on a handful of cores while
-    the rest idle. A large input already has many splits and is left as it is,
-    so no shuffle is added at scale.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
-def read_access_lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+def read_access_lines(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """The collector's line table: ``log_file, line_no, received_at, value``.
 
-    With ``spread`` a scan with fewer splits than cores is spread out first
-    (see :func:`spread_lines`).
+    ``partitions`` shuffles the lines into so many tasks before they are
+    parsed, for input that Spark can't split, such as one large row group.
     """
     lines = read_table(spark, folder, "access_lines")
-    return spread_lines(lines) if spread else lines
+    return lines.repartition(partitions) if partitions else lines
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,10 @@ result does not depend on how the stream is cut into micro-batches.
 
 Watermark: windows and sessions are on the logged wall clock. Structured
 Streaming needs a ``timestamp`` event column, so the wall clock is carried as
-``event_time`` (a timestamp whose UTC reading is the wall clock). The
-watermark only bounds state: it trails the largest wall time seen by
-``watermark_delay``, which must cover the lateness allowed plus the spread of
-UTC offsets, so it never drops a kept row.
+``event_time`` (a timestamp whose UTC reading is the wall clock). No watermark
+is set unless the caller asks for one: it follows the largest time seen, so a
+single server whose clock runs ahead would make every other row late. State
+therefore grows with the number of windows and keys.
 
 Output: stateful queries run in update mode and write each micro-batch's
 changed rows to a *changelog* table, one partition per batch id. Re-running a
@@ -29,19 +29,16 @@ from logscope.operators import ingest, quality
 from logscope.sources import readers
 
 MAX_DELAY_SECONDS = 6 * 3600
-WATERMARK_DELAY = "24 hours"
 
 
 def read_line_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the ``access_lines`` Parquet files of ``folder`` as they appear."""
-    reader = spark.readStream.schema(readers.ACCESS_LINES_SCHEMA).option(
-        "pathGlobFilter", "access_lines*.parquet"
-    )
+    """Stream the ``access_lines*.parquet`` files, or folders of part files, of ``folder``."""
+    reader = spark.readStream.schema(readers.ACCESS_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/access_lines*.parquet")
 
 
 def kept_rows(lines: DataFrame, max_delay_seconds: int = MAX_DELAY_SECONDS) -> DataFrame:
@@ -58,8 +55,9 @@ def kept_rows(lines: DataFrame, max_delay_seconds: int = MAX_DELAY_SECONDS) -> D
     )
 
 
-def with_watermark(rows: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    return rows.withWatermark("event_time", delay)
+def with_watermark(rows: DataFrame, delay: str | None = None) -> DataFrame:
+    """Bound the state to ``delay`` behind the largest time; drops later rows."""
+    return rows.withWatermark("event_time", delay) if delay else rows
 
 
 def changelog_writer(path: str):

@@ -44,7 +44,7 @@ def test_stream_job_matches_reference_sql(spark, name):
 def chunked_stream(spark):
     """The sf0.001 line table as four files in order of receipt."""
     source = data_dir("sf0.001")
-    lines = readers.read_access_lines(spark, source, spread=False)
+    lines = readers.read_access_lines(spark, source)
     ordered = lines.withColumn(
         "_chunk", F.ntile(4).over(Window.orderBy("received_at", "log_file", "line_no"))
     )
@@ -138,7 +138,7 @@ def test_alerts_are_emitted_once_across_restarts(spark, chunked_stream):
 
 def test_merge_is_order_independent_and_idempotent(spark):
     folder = data_dir("odd")
-    lines = readers.read_access_lines(spark, folder, spread=False)
+    lines = readers.read_access_lines(spark, folder)
     cut = lines.agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()[0]
     early = lines.where(F.unix_seconds("received_at") <= cut)
     late = lines.where(F.unix_seconds("received_at") > cut)
@@ -216,7 +216,7 @@ def test_ingest_routes_every_line_to_log_or_quarantine(spark):
 
 def test_compacted_line_table_keeps_merging(spark):
     folder = data_dir("sf0.001")
-    lines = readers.read_access_lines(spark, folder, spread=False)
+    lines = readers.read_access_lines(spark, folder)
     cut = lines.agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()[0]
     table = tempfile.mkdtemp(prefix="logscope-merge-")
     merge.merge_line_batch(lines.where(F.unix_seconds("received_at") <= cut), table, 1)
