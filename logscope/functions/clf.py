@@ -25,10 +25,10 @@ LINE_PATTERN = (
     r'(?s)^(\S+)\s.*?\[([^\]]*)\]\s+"(.*)"\s+([^\s"]+)(?:\s+([^\s"]+))?(?:\s.*)?$'
 )
 
-# Same line, additionally requiring the combined-format tail after the size:
-# groups 1 referer, 2 user agent.
+# Same line, additionally requiring a size and the combined-format tail after
+# it: groups 1 referer, 2 user agent.
 COMBINED_TAIL_PATTERN = (
-    r'(?s)^\S+\s.*?\[[^\]]*\]\s+".*"\s+[^\s"]+(?:\s+[^\s"]+)?'
+    r'(?s)^\S+\s.*?\[[^\]]*\]\s+".*"\s+[^\s"]+\s+[^\s"]+'
     r'\s+"([^"]*)"\s+"([^"]*)"(?:\s.*)?$'
 )
 
@@ -208,17 +208,24 @@ def file_extension(path: Column | str) -> Column:
     ).otherwise(F.lit(""))
 
 
-def combined_tail(value: Column | str) -> dict[str, Column]:
-    """Referer and user agent of a combined-format line; NULL when absent.
+def pack_combined_tail(value: Column | str) -> Column:
+    """Rewrite a combined-format line as ``referer"agent``; others stay as they are."""
+    return F.regexp_replace(F.make_valid_utf8(_as_col(value)), COMBINED_TAIL_PATTERN, '$1"$2')
 
-    One regex evaluation: the match is rewritten as ``referer"agent``, and
-    neither field can hold a quote.
+
+def combined_tail_parts(packed: Column | str, value: Column | str) -> Column:
+    """``[referer, agent]`` of a packed tail; NULL when the line has none.
+
+    Neither field can hold a quote, and a rewrite is shorter than its line.
     """
-    value = _as_col(value)
-    packed = F.regexp_replace(value, COMBINED_TAIL_PATTERN, '$1"$2')
-    matched = F.octet_length(packed) < F.octet_length(value)
-    parts = F.split(packed, '"', 2)
-    return {
-        "referer": F.when(matched, parts.getItem(0)),
-        "agent": F.when(matched, parts.getItem(1)),
-    }
+    packed, value = _as_col(packed), F.make_valid_utf8(_as_col(value))
+    return F.when(F.octet_length(packed) < F.octet_length(value), F.split(packed, '"', 2))
+
+
+def referer_domain(referer: Column | str) -> Column:
+    """Lower-cased host name of an ``http(s)://`` referer, else ``''``.
+
+    A user name before the last ``@`` and a port are left out.
+    """
+    authority = F.regexp_extract(_as_col(referer), r"(?i)^https?://([^/?#]*)", 1)
+    return F.lower(F.regexp_replace(authority, r"(?s)^.*@|:[0-9]+\z", ""))

@@ -9,7 +9,7 @@ DataFrame -> DataFrame function, so they compose with ``df.transform``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions import clf
@@ -105,7 +105,14 @@ def build_access_log(lines: DataFrame, cache: bool = False) -> DataFrame:
     return log
 
 
-QUARANTINE_REASONS = ("null_line", "blank", "no_match", "bad_time")
+def quarantine_reason() -> Column:
+    """Why a parsed row can't reach the log; NULL when it can."""
+    return (
+        F.when(F.col("value").isNull(), F.lit("null_line"))
+        .when(F.col("value").rlike(r"^\s*$"), F.lit("blank"))
+        .when(F.col("host").isNull(), F.lit("no_match"))
+        .when(F.col("time").isNull(), F.lit("bad_time"))
+    )
 
 
 def quarantine_unparsable_lines(lines: DataFrame) -> DataFrame:
@@ -117,15 +124,9 @@ def quarantine_unparsable_lines(lines: DataFrame) -> DataFrame:
     input rows.
     """
     wide = parse_wide(lines)
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_line"))
-        .when(F.col("value").rlike(r"^\s*$"), F.lit("blank"))
-        .when(F.col("host").isNull(), F.lit("no_match"))
-        .when(F.col("time").isNull(), F.lit("bad_time"))
-    )
     keep = _present(lines, ["log_file", "line_no", "received_at"])
     return (
-        wide.select(*keep, "value", reason.alias("reason"))
+        wide.select(*keep, "value", quarantine_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -186,6 +187,11 @@ WITH matched AS (
 )
 """
 
+# The same CTEs over the lines of the web servers and the edge servers together.
+ALL_PARSED_LINES_SQL = PARSED_LINES_SQL.replace(
+    "FROM access_lines", "FROM (FROM access_lines UNION ALL BY NAME FROM edge_lines)"
+)
+
 PARSE_ACCESS_LINES_SQL = PARSED_LINES_SQL + """
 SELECT log_file, line_no, host, "timestamp", path, status, content_size FROM parsed
 """

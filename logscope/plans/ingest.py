@@ -19,15 +19,6 @@ from logscope.operators.ingest import PARSED_LINES_SQL
 LOG_COLUMNS = ["host", "path", "status", "content_size", "time"]
 
 
-def _quarantine_reason():
-    return (
-        F.when(F.col("value").isNull(), F.lit("null_line"))
-        .when(F.col("value").rlike(r"^\s*$"), F.lit("blank"))
-        .when(F.col("host").isNull(), F.lit("no_match"))
-        .otherwise(F.lit("bad_time"))
-    )
-
-
 def log_table_path(output_path: str) -> str:
     """Folder of the request log written by :func:`ingest_access_log`."""
     return f"{output_path.rstrip('/')}/table=log"
@@ -57,7 +48,7 @@ def ingest_access_log(lines: DataFrame, output_path: str) -> DataFrame:
         *[F.when(usable, F.col(c)).alias(c) for c in LOG_COLUMNS],
         *[F.when(~usable, F.col(c)).alias(c) for c in keys],
         F.when(~usable, F.col("value")).alias("value"),
-        F.when(~usable, _quarantine_reason()).alias("reason"),
+        ingest.quarantine_reason().alias("reason"),
     )
     # A row without a time or reason in each table makes both exist when no
     # line belongs there; the readers leave it out.

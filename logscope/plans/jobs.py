@@ -1,21 +1,27 @@
 """Runnable jobs: each reads the tables of a data folder and returns a report.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds the Parquet
-tables ``access_lines``, ``log_files`` and ``host_labels``. The jobs are thin
+tables ``access_lines``, ``edge_lines``, ``log_files`` and ``host_labels``. The jobs are thin
 compositions of the operators; they exist so that each report can be run by
 name (see ``logscope.cli``) against any folder with those tables.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope.operators import (
+    clients,
     forecast,
-    navigation,
     ingest,
+    navigation,
     not_found,
+    pages,
+    publishing,
     quality,
+    referrals,
     requests,
     robots,
     sessions,
@@ -23,7 +29,7 @@ from logscope.operators import (
     traffic,
 )
 from logscope.plans import ingest as ingest_plan
-from logscope.plans import merge, reports
+from logscope.plans import merge, nightly, reports
 from logscope.sources import readers, storage
 from logscope.streaming import common as stream_common
 from logscope.streaming import ingest as stream_ingest
@@ -39,6 +45,15 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.build_access_log(_lines(spark, folder))
 
 
+def _all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the web servers and the edge servers together."""
+    return readers.read_all_lines(spark, folder)
+
+
+def _full_log(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.build_access_log(_all_lines(spark, folder))
+
+
 # Ingest and parsing
 
 
@@ -99,6 +114,21 @@ def not_found_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.not_found_report(log, f"{run}/reports")
 
 
+def nightly_log_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch up with all received lines in three runs on the same tables."""
+    return nightly.catch_up(_lines(spark, folder), storage.run_folder(spark, "nightly_log"))
+
+
+def publish_anonymous_log(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write the log under pseudonyms as text files.
+
+    Without a ``secret`` a new random one is used and forgotten, so the
+    pseudonyms of two runs can't be linked.
+    """
+    path = storage.run_folder(spark, "anonymous_log")
+    return publishing.publish_anonymous_log(_log(spark, folder), secret or secrets.token_hex(32), path)
+
+
 # Input quality
 
 
@@ -339,6 +369,44 @@ def session_entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_entry_exit_pages(_log(spark, folder))
 
 
+# Clients and pages, over web and edge servers
+
+
+def slow_download_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.slow_download_hosts(_full_log(spark, folder))
+
+
+def crawler_politeness(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.crawler_politeness(_all_lines(spark, folder))
+
+
+def weekly_host_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.weekly_host_retention(_full_log(spark, folder))
+
+
+def probe_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.probe_hosts(_all_lines(spark, folder))
+
+
+def server_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.server_clock_skew(_all_lines(spark, folder))
+
+
+def referer_conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return referrals.referer_conversion_paths(_all_lines(spark, folder))
+
+
+def page_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_recommendations(_full_log(spark, folder))
+
+
+def not_found_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each path's outcomes once, then match missing paths with existing ones."""
+    path = storage.run_folder(spark, "path_outcomes")
+    pages.path_outcomes(_log(spark, folder)).write.parquet(path)
+    return pages.not_found_redirects(spark.read.parquet(path))
+
+
 # Approximate reports
 
 

@@ -1,9 +1,9 @@
 """Whole analysis runs: parse once, then produce many reports from one log.
 
-The request log is built (or read) once and persisted; every report is a
-separate aggregation over it, written as its own Parquet table under an
-output folder. The returned DataFrame lists the reports with their row
-counts and locations.
+The request log should be a stored table: every report is a separate
+aggregation that reads only the columns it needs, written as its own Parquet
+table under an output folder. The returned DataFrame lists the reports with
+their row counts and locations.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logscope.operators import not_found, traffic
+from logscope.operators.ingest import PARSED_LINES_SQL
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -62,7 +63,7 @@ def run_reports(
 ) -> DataFrame:
     """Write every report over ``log`` under ``output_path``; list them.
 
-    ``log`` should be persisted by the caller when it is expensive to build.
+    Every report reads ``log`` again, so it should be a stored table.
     Each report is one Spark job; only its row count comes back.
     """
     spark = log.sparkSession
@@ -81,28 +82,57 @@ def run_reports(
 
 
 def web_log_report(log: DataFrame, output_path: str) -> DataFrame:
-    """Every traffic, status, host, path and 404 report from one log.
-
-    The log is persisted (memory, spilling to disk) for the thirty-odd
-    reports that reuse it, and released afterwards.
-    """
-    log = log.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        traffic_part = run_reports(log, TRAFFIC_REPORTS, output_path)
-        return traffic_part.unionByName(not_found_report(log, output_path))
-    finally:
-        log.unpersist()
+    """Every traffic, status, host, path and 404 report from one stored log."""
+    traffic_part = run_reports(log, TRAFFIC_REPORTS, output_path)
+    return traffic_part.unionByName(not_found_report(log, output_path))
 
 
 def not_found_report(log: DataFrame, output_path: str) -> DataFrame:
     """All 404 analyses: count, listing, top paths and hosts, by day and hour."""
-    nf = not_found.not_found_requests(log).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return run_reports(nf, NOT_FOUND_REPORTS, output_path)
-    finally:
-        nf.unpersist()
+    return run_reports(not_found.not_found_requests(log), NOT_FOUND_REPORTS, output_path)
+
+
+def traffic_overview(log: DataFrame) -> DataFrame:
+    """The main traffic and 404 reports as one table: report, item, requests.
+
+    Items are text; a missing status is ``''``. Give it a stored log, which
+    each part reads column by column.
+    """
+    parts = {
+        "status": traffic.status_counts(log),
+        "path": traffic.top_paths(log),
+        "non_ok_path": traffic.top_non_ok_paths(log),
+        "not_found_path": not_found.top_not_found_paths(log),
+        "not_found_host": not_found.top_not_found_hosts(log),
+        "not_found_day": not_found.not_found_by_day(log),
+        "not_found_hour": not_found.not_found_by_hour(log),
+    }
+    overview = None
+    for report, counts in parts.items():
+        item = next(c for c in counts.columns if c != "requests")
+        rows = counts.select(
+            F.lit(report).alias("report"),
+            F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"),
+            "requests",
+        )
+        overview = rows if overview is None else overview.unionByName(rows)
+    return overview
 
 
 def read_report(spark: SparkSession, output_path: str, name: str) -> DataFrame:
     """One written report of a run."""
     return spark.read.parquet(f"{output_path.rstrip('/')}/{name}")
+
+
+# Reference SQL (DuckDB) for the overview of the lines that text files can hold.
+TRAFFIC_OVERVIEW_SQL = PARSED_LINES_SQL + """
+, nf AS (SELECT * FROM log WHERE status = 404)
+SELECT 'status' AS report, coalesce(CAST(status AS VARCHAR), '') AS item, count(*) AS requests FROM log GROUP BY 2
+UNION ALL (SELECT 'path', path, count(*) AS n FROM log GROUP BY path ORDER BY n DESC, path LIMIT 10)
+UNION ALL (SELECT 'non_ok_path', path, count(*) AS n FROM log WHERE status != 200
+           GROUP BY path ORDER BY n DESC, path LIMIT 10)
+UNION ALL (SELECT 'not_found_path', path, count(*) AS n FROM nf GROUP BY path ORDER BY n DESC, path LIMIT 20)
+UNION ALL (SELECT 'not_found_host', host, count(*) AS n FROM nf GROUP BY host ORDER BY n DESC, host LIMIT 25)
+UNION ALL SELECT 'not_found_day', CAST(day(time) AS VARCHAR), count(*) FROM nf GROUP BY 2
+UNION ALL SELECT 'not_found_hour', CAST(hour(time) AS VARCHAR), count(*) FROM nf GROUP BY 2
+"""

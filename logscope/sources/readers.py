@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ACCESS_LINES_SCHEMA = "log_file string, line_no bigint, received_at timestamp, value string"
 LOG_FILES_SCHEMA = (
@@ -47,6 +46,11 @@ def read_access_lines(spark: SparkSession, folder: str, partitions: int | None =
     return lines.repartition(partitions) if partitions else lines
 
 
+def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the web servers and of the edge servers in front of them."""
+    return read_access_lines(spark, folder).unionByName(read_table(spark, folder, "edge_lines"))
+
+
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The archive manifest: one row per delivery of a rotated log file."""
     return read_table(spark, folder, "log_files")
@@ -58,32 +62,16 @@ def read_host_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_log_lines(
-    spark: SparkSession, paths: str | Iterable[str], line_endings: str = "detect"
+    spark: SparkSession, paths: str | Iterable[str], line_ending: str = "\n"
 ) -> DataFrame:
     """Read text log files, plain or gzip, into one ``value`` row per line.
 
     ``paths`` may name files, folders or globs; a folder is read whole in one
-    scan. Lines end at ``\\n``. ``line_endings`` says whether a ``\\r`` right
-    before it belongs to the ending: ``'lf'`` keeps it, ``'crlf'`` drops it,
-    and ``'detect'`` drops it in files whose every line has it, so a line that
-    itself ends in ``\\r`` survives in a newline-ended file. Other bytes,
-    invalid UTF-8 included, stay as read. A blank line gives ``''``; no row is
-    NULL.
+    scan. All lines end in ``line_ending``, which is ``"\\n"`` or ``"\\r\\n"``.
+    Nothing else is removed: other carriage returns and invalid UTF-8 bytes
+    stay as read. A blank line gives ``''``; no row is NULL.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    raw = spark.read.option("lineSep", "\n").text(list(paths))
-    ends_cr = F.col("value").endswith("\r")
-    without_cr = F.expr("substr(value, 1, length(value) - 1)")
-    if line_endings == "lf":
-        return raw
-    if line_endings == "crlf":
-        return raw.select(F.when(ends_cr, without_cr).otherwise(F.col("value")).alias("value"))
-    if line_endings != "detect":
-        raise ValueError(f"line_endings must be 'detect', 'lf' or 'crlf', not {line_endings!r}")
-    lines = raw.select("value", F.col("_metadata.file_path").alias("_file"))
-    # One row per file: is every line of it terminated by CRLF?
-    per_file = lines.groupBy("_file").agg(F.bool_and(ends_cr).alias("_crlf"))
-    return lines.join(per_file, "_file").select(
-        F.when(F.col("_crlf") & ends_cr, without_cr).otherwise(F.col("value")).alias("value")
-    )
+    if line_ending not in ("\n", "\r\n"):
+        raise ValueError(f"lines end in a newline, after a carriage return or not, not {line_ending!r}")
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.option("lineSep", line_ending).option("recursiveFileLookup", True).text(paths)

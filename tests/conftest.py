@@ -64,7 +64,7 @@ def duck_connection(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("access_lines", "log_files", "host_labels"):
+    for name in ("access_lines", "edge_lines", "log_files", "host_labels"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

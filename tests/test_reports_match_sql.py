@@ -12,18 +12,21 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck_connection, duck_rows, rows_of
 from logscope.operators import (
+    clients,
     forecast,
     ingest,
     not_found,
+    pages,
     quality,
+    referrals,
     requests,
     robots,
     sessions,
     traffic,
 )
-from logscope.plans import jobs
+from logscope.plans import jobs, nightly
 
-SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast]
+SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly]
 
 REPORTS = [
     "parse_access_lines",
@@ -85,6 +88,15 @@ REPORTS = [
     "session_entry_exit_pages",
     "hourly_request_series",
     "quarantine_reason_counts",
+    "nightly_log_run",
+    "slow_download_hosts",
+    "crawler_politeness",
+    "weekly_host_retention",
+    "probe_hosts",
+    "server_clock_skew",
+    "referer_conversion_paths",
+    "page_recommendations",
+    "not_found_redirects",
 ]
 
 
