@@ -38,10 +38,16 @@ def job_names() -> list[str]:
     )
 
 
-def run_job(spark: SparkSession, job: str, folder: str, source: str, crlf: bool = False) -> DataFrame:
+def keeps_state(job: str) -> bool:
+    return job in job_names() and "state" in inspect.signature(getattr(jobs, job)).parameters
+
+
+def run_job(
+    spark: SparkSession, job: str, folder: str, source: str, crlf: bool = False, state: str | None = None
+) -> DataFrame:
     """The result of ``job`` over a folder of tables, text files or a stored log."""
     if source == "tables":
-        return getattr(jobs, job)(spark, folder)
+        return getattr(jobs, job)(spark, folder, **({"state": state} if state else {}))
     if source == "text":
         log = ingest.build_access_log(readers.read_log_lines(spark, folder, "\r\n" if crlf else "\n"))
     else:
@@ -55,14 +61,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder with access_lines.parquet and friends, text logs or a stored log")
     parser.add_argument("--input", choices=["tables", "text", "log"], default="tables", help="what the folder holds")
     parser.add_argument("--crlf", action="store_true", help="text lines end in a carriage return and a newline")
+    parser.add_argument("--state", help="folder where a stream, merge or backfill keeps its tables between runs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
     if args.job not in (job_names() if args.input == "tables" else LOG_REPORTS):
         parser.error(f"{args.job} can't start from --input {args.input}")
+    if args.state and not (args.input == "tables" and keeps_state(args.job)):
+        parser.error(f"{args.job} keeps no tables between runs")
 
     spark = SparkSession.builder.appName(f"logscope-{args.job}").getOrCreate()
-    result = run_job(spark, args.job, args.folder, args.input, args.crlf)
+    result = run_job(spark, args.job, args.folder, args.input, args.crlf, args.state)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

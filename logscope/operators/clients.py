@@ -127,22 +127,27 @@ def probe_hosts(lines: DataFrame, window_seconds: int = 600) -> DataFrame:
     )
 
 
-def server_clock_skew(lines: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
+def clock_skews(lines: DataFrame) -> DataFrame:
+    """Lines ``n`` per server, date and ``skew``: microseconds from logged time to receipt."""
+    micros = F.unix_micros("received_at") - 1_000_000 * clf.instant_epoch_seconds("time", "offset_seconds")
+    return (
+        ingest.log_rows(lines)
+        .groupBy(clf.server_of("log_file").alias("server"), F.to_date("time").alias("date"), micros.alias("skew"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def server_clock_skew(skews: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
     """Per server and date, how long after its logged time a line was received.
 
-    Negative skews come from clocks that run ahead. Quantiles are exact values
+    ``skews`` comes from :func:`clock_skews`; store it first, as it is read
+    twice. Negative skews come from clocks that run ahead. Quantiles are exact values
     of the data: the smallest skew that the given share of lines don't exceed.
     Lines are counted per whole second first; only the seconds that hold a
     quantile are looked at more closely, so no task sorts a server's lines.
     """
     day = ["server", "date"]
-    micros = F.unix_micros("received_at") - 1_000_000 * clf.instant_epoch_seconds("time", "offset_seconds")
-    skews = (
-        ingest.log_rows(lines)
-        .groupBy(clf.server_of("log_file").alias("server"), F.to_date("time").alias("date"), micros.alias("skew"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("second", F.floor(F.col("skew") / 1_000_000))
-    )
+    skews = skews.withColumn("second", F.floor(F.col("skew") / 1_000_000))
     seconds = skews.groupBy(*day, "second").agg(
         F.sum("n").alias("n"), F.min("skew").alias("low"), F.max("skew").alias("high")
     )

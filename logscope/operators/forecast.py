@@ -6,7 +6,7 @@ the calendar, not with the data; every step is still a Spark job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.operators.ingest import PARSED_LINES_SQL
@@ -19,25 +19,26 @@ def hourly_requests(log: DataFrame) -> DataFrame:
     counts = log.groupBy(F.date_trunc("hour", "time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests")
     )
-    span = log.agg(
-        F.min(F.date_trunc("hour", "time")).alias("lo"), F.max(F.date_trunc("hour", "time")).alias("hi")
-    )
-    grid = span.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
-    )
-    return grid.join(counts, "hour_start", "left").select(
-        "hour_start", F.coalesce("requests", F.lit(0).cast("bigint")).alias("requests")
+    # Each counted hour also yields the empty hours up to the next counted one.
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("hour_start").over(Window.orderBy("hour_start"))
+    until = F.coalesce(following - hour, F.col("hour_start"))
+    hours = counts.select("hour_start", "requests", until.alias("until")).select(
+        F.col("hour_start").alias("counted"), "requests", F.explode(F.sequence("hour_start", "until", hour)).alias("hour_start")
     )
+    requests = F.when(F.col("hour_start") == F.col("counted"), F.col("requests")).otherwise(0)
+    return hours.select("hour_start", requests.alias("requests"))
 
 
-def request_volume_forecast(log: DataFrame, horizon_hours: int = HOURS_PER_WEEK) -> DataFrame:
-    """Forecast hourly requests for the ``horizon_hours`` after the log ends.
+def request_volume_forecast(series: DataFrame, horizon_hours: int = HOURS_PER_WEEK) -> DataFrame:
+    """Forecast hourly requests for the ``horizon_hours`` after ``series`` ends.
 
-    Seasonal-median model: the forecast for an hour is the median of the
-    counts at the same hour of the week over the whole log, which keeps the weekly and daily cycle and ignores one-off outages or spikes.
+    ``series`` comes from :func:`hourly_requests`; store it first, as it is
+    read twice. Seasonal-median model: the forecast for an hour is the median
+    of the counts at the same hour of the week over the whole series, which
+    keeps the weekly and daily cycle and ignores one-off outages or spikes.
     ``low`` and ``high`` are the smallest and largest of those counts.
     """
-    series = hourly_requests(log)
     last = series.agg(F.max("hour_start").alias("last"))
     slot = (F.dayofweek("hour_start") - 1) * 24 + F.hour("hour_start")
     profile = series.groupBy(slot.alias("slot")).agg(

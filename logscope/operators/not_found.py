@@ -6,7 +6,7 @@ log, and reuse the traffic operators for counting and ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.operators import traffic
@@ -67,27 +67,23 @@ def not_found_spike_hours(log: DataFrame, threshold: float = 3.0) -> DataFrame:
     For every date with log rows and every hour 0-23, ``c`` is the number of
     404s (0 when none). Per hour of day, ``m`` and ``s`` are the mean and
     population standard deviation of ``c`` over the dates. A cell is a spike
-    when ``s > 0`` and ``(c - m) / s > threshold``. The grid is generated
-    from the distinct dates, so it grows with the calendar, not the data.
+    when ``s > 0`` and ``(c - m) / s > threshold``. All of it is derived from
+    one count per date and hour, which grows with the calendar, not the data.
     """
-    dates = log.select(F.to_date("time").alias("date")).distinct()
-    grid = dates.select("date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    counts = (
-        not_found_requests(log)
-        .groupBy(F.to_date("time").alias("date"), F.hour("time").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("not_found"))
-    )
-    cells = grid.join(counts, ["date", "hour"], "left").select(
-        "date", "hour", F.coalesce("not_found", F.lit(0)).alias("not_found")
+    per_hour = log.groupBy(F.to_date("time").alias("date"), F.hour("time").alias("hour")).agg(
+        F.count_if(F.col("status") == 404).alias("n")
     )
-    stats = cells.groupBy("hour").agg(
-        F.avg("not_found").alias("m"), F.stddev_pop("not_found").alias("s")
+    by_date = per_hour.groupBy("date").agg(F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("found"))
+    cells = by_date.select("date", "found", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).select(
+        "date", "hour", F.coalesce(F.try_element_at("found", F.col("hour")), F.lit(0)).alias("not_found")
     )
-    z = (F.col("not_found") - F.col("m")) / F.col("s")
+    dates = Window.partitionBy("hour")
+    mean, deviation = F.avg("not_found").over(dates), F.stddev_pop("not_found").over(dates)
     return (
-        cells.join(stats, "hour")
-        .where((F.col("s") > 0) & (z > threshold))
-        .select("date", "hour", "not_found", z.alias("z"))
+        cells.select("*", mean.alias("m"), deviation.alias("s"))
+        .where(F.col("s") > 0)
+        .select("date", "hour", "not_found", ((F.col("not_found") - F.col("m")) / F.col("s")).alias("z"))
+        .where(F.col("z") > threshold)
         .orderBy("date", "hour")
     )
 

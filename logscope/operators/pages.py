@@ -11,22 +11,27 @@ from logscope.operators.ingest import ALL_PARSED_LINES_SQL, PARSED_LINES_SQL
 PAGE_EXTENSIONS = ["html", "htm", ""]
 
 
-def page_recommendations(log: DataFrame, k: int = 5, min_common: int = 5) -> DataFrame:
-    """For every page, the ``k`` pages whose readers overlap most with its own.
-
-    The score is the Jaccard similarity of the two pages' sets of hosts that
-    read them with status 200. Pages with fewer than ``min_common`` readers
-    can't qualify and are left out before pairs are counted. A host adds at
-    most one pair per two pages, so the work of the busiest proxy is bounded
-    by the size of the site, not by its traffic.
-    """
+def page_readers(log: DataFrame) -> DataFrame:
+    """Each page with each host that read it (status 200), once, without query strings."""
     page = F.substring_index("path", "?", 1)
-    reads = (
+    return (
         log.where((F.col("status") == 200) & clf.file_extension("path").isin(PAGE_EXTENSIONS))
         .select("host", page.alias("page"))
         .where("page != ''")
         .distinct()
     )
+
+
+def page_recommendations(reads: DataFrame, k: int = 5, min_common: int = 5) -> DataFrame:
+    """For every page, the ``k`` pages whose readers overlap most with its own.
+
+    ``reads`` comes from :func:`page_readers`; store it first, as it is read
+    several times.
+    The score is the Jaccard similarity of the two pages' sets of hosts. Pages with fewer than ``min_common`` readers
+    can't qualify and are left out before pairs are counted. A host adds at
+    most one pair per two pages, so the work of the busiest proxy is bounded
+    by the size of the site, not by its traffic.
+    """
     readers = reads.groupBy("page").agg(F.count(F.lit(1)).alias("readers")).where(F.col("readers") >= min_common)
     reads = reads.join(readers, "page")
     one, other = (

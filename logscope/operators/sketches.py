@@ -3,23 +3,15 @@
 Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
 Greenwald-Khanna based ``percentile_approx``; both are mergeable partial
 aggregates, so they scale with the data without a large shuffle. Heavy
-hitters use Misra-Gries summaries computed per partition and merged.
+hitters use its frequent-items sketch.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The per-partition summary code below runs in Python workers; shipping this
-# module's functions with the task means executors need pandas, not an
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from logscope.operators import ingest
 
 # Relative standard deviation asked of HyperLogLog++; 1% keeps estimates well
 # inside a 5% error bound.
@@ -61,75 +53,31 @@ def approx_content_size_quantiles(
     return est.select(F.inline(rows)).select("q", F.col("size").cast("bigint").alias("size"))
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Shrink a count table to at most ``capacity`` keys (Misra-Gries step).
-
-    Subtracting the ``capacity + 1``-th largest count from every count keeps
-    each estimate within ``n / (capacity + 1)`` below the true count.
-    """
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summarize_partition(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            n += len(batch)
-            counts = batch["path"].value_counts(dropna=False)
-            summary = _misra_gries(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        out = pd.DataFrame({"path": summary.index.astype(object), "requests": summary.values})
-        out["is_total"] = False
-        total = pd.DataFrame({"path": [None], "requests": [n], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitter_paths(log: DataFrame, share: float = 0.01, epsilon: float = 0.0005) -> DataFrame:
+def heavy_hitter_paths(log: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Paths with at least ``share`` of all requests, with estimated counts.
 
-    Every partition keeps a Misra-Gries summary of ``1 / epsilon`` paths
-    (memory independent of the number of distinct paths) and emits it with its
-    row count. Summaries are summed per path and shrunk once more, so each
-    estimate is at most ``epsilon * n`` below the exact count. A path is
-    reported when its estimate reaches ``(share - epsilon) * n``: every path
-    with ``share * n`` requests is reported, and none below
-    ``(share - epsilon) * n``.
+    A frequent-items sketch of ``tracked`` paths is built per task and merged.
+    It bounds memory whatever the number of distinct paths, and its estimates
+    are off by less than ``4 / tracked`` of all requests. The same margin is
+    granted to the threshold, so every path with ``share`` is reported.
     """
-    capacity = int(round(1 / epsilon))
-    summaries = log.select("path").mapInPandas(
-        _summarize_partition(capacity), "path string, requests bigint, is_total boolean"
-    )
-    # The row total travels as one extra group, so the count, the cut and the
-    # report below all read the same exchange, which Spark computes once.
-    merged = summaries.groupBy("path", "is_total").agg(F.sum("requests").alias("requests"))
-    n = merged.where("is_total").agg(F.sum("requests")).scalar()
-    merged = merged.where(~F.col("is_total")).select("path", "requests")
-    # Final Misra-Gries step over the merged summary: subtract the count of
-    # the (capacity + 1)-th largest key. Finding it is a bounded top-k.
-    cut = (
-        merged.orderBy(F.desc("requests"), F.asc("path"))
-        .limit(capacity + 1)
-        .agg(F.when(F.count(F.lit(1)) > capacity, F.min("requests")).otherwise(F.lit(0)))
-        .scalar()
-    )
-    estimate = F.col("requests") - cut
+    most = int(1 / share) * 2  # no more paths can have half of the share
+    found = log.agg(F.expr(f"approx_top_k(path, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
     return (
-        merged.where(estimate >= (share - epsilon) * n)
-        .select("path", estimate.alias("requests"))
+        found.select(F.inline("top"), "n")
+        .where(F.col("count") >= (share - 4 / tracked) * F.col("n"))
+        .select(F.col("item").alias("path"), F.col("count").alias("requests"))
         .orderBy(F.desc("requests"), F.asc("path"))
     )
 
 
-def sampled_status_share(log: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
-    """Each status's share of a Bernoulli sample of the log (NULL a group)."""
-    sample = log.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = sample.groupBy("status").agg(F.count(F.lit(1)).alias("c"))
+def sampled_status_share(lines: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
+    """Each status's share of a Bernoulli sample of the log (NULL a group).
+
+    Raw lines are sampled, so only the sample is parsed.
+    """
+    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    counts = ingest.build_access_log(sample).groupBy("status").agg(F.count(F.lit(1)).alias("c"))
     # One row per status, so the global window sees a handful of rows.
     total = F.sum("c").over(Window.partitionBy())
     return counts.select("status", (F.col("c") / total).alias("share")).orderBy(

@@ -4,6 +4,9 @@ Every function takes ``(spark, folder)``, where ``folder`` holds the Parquet
 tables ``access_lines``, ``edge_lines``, ``log_files`` and ``host_labels``. The jobs are thin
 compositions of the operators; they exist so that each report can be run by
 name (see ``logscope.cli``) against any folder with those tables.
+
+Jobs that keep tables between runs take their folder as ``state`` and go on
+where the last run with it ended. Without it they start anew.
 """
 
 from __future__ import annotations
@@ -85,19 +88,27 @@ def quarantine_unparsable_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_access_log_dates(
-    spark: SparkSession, folder: str, first_date: str = "2024-06-20", last_date: str = "2024-06-30"
+    spark: SparkSession,
+    folder: str,
+    first_date: str = "2024-06-20",
+    last_date: str = "2024-06-30",
+    state: str | None = None,
 ) -> DataFrame:
-    """Build the stored log, then rebuild the given dates in place."""
-    run = storage.run_folder(spark, "backfill")
-    ingest_plan.ingest_access_log(_lines(spark, folder), run)
-    return ingest_plan.backfill_access_log_dates(_lines(spark, folder), run, first_date, last_date)
+    """Rebuild the given dates of the stored log in place; build it first if there is none."""
+    if state is None:
+        state = storage.run_folder(spark, "backfill")
+        ingest_plan.ingest_access_log(_lines(spark, folder), state)
+    return ingest_plan.backfill_access_log_dates(_lines(spark, folder), state, first_date, last_date)
+
 
+def merge_redelivered_lines(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Merge the received lines into a keyed line table and read it back.
 
-def merge_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the received lines into a keyed line table and read it back."""
-    path = storage.run_folder(spark, "line_table")
-    merge.merge_line_batch(_lines(spark, folder), path, batch_id=0)
-    return merge.read_line_table(spark, path)
+    The folder's path names the batch, so merging a folder again replaces it.
+    """
+    state = state or storage.run_folder(spark, "line_table")
+    merge.merge_line_batch(_lines(spark, folder), state, batch_id=folder.rstrip("/"))
+    return merge.read_line_table(spark, state)
 
 
 def web_log_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,7 +356,9 @@ def robot_host_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def host_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return robots.host_behavior_clusters(_lines(spark, folder))
+    path = storage.run_folder(spark, "host_features")
+    robots.host_features(_lines(spark, folder)).write.parquet(path)
+    return robots.host_behavior_clusters(spark.read.parquet(path))
 
 
 # Sessions and navigation
@@ -361,8 +374,7 @@ def session_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def path_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    work = storage.run_folder(spark, "path_transitions")
-    return sessions.path_transitions(_log(spark, folder), work_path=f"{work}/log")
+    return sessions.path_transitions(_log(spark, folder))
 
 
 def session_entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,7 +401,9 @@ def probe_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def server_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
-    return clients.server_clock_skew(_all_lines(spark, folder))
+    path = storage.run_folder(spark, "clock_skews")
+    clients.clock_skews(_all_lines(spark, folder)).write.parquet(path)
+    return clients.server_clock_skew(spark.read.parquet(path))
 
 
 def referer_conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,7 +411,9 @@ def referer_conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.page_recommendations(_full_log(spark, folder))
+    path = storage.run_folder(spark, "page_readers")
+    pages.page_readers(_full_log(spark, folder)).write.parquet(path)
+    return pages.page_recommendations(spark.read.parquet(path))
 
 
 def not_found_redirects(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,19 +443,21 @@ def heavy_hitter_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_status_share(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.sampled_status_share(_log(spark, folder))
+    return sketches.sampled_status_share(_lines(spark, folder))
 
 
 def request_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.request_volume_forecast(_log(spark, folder))
+    path = storage.run_folder(spark, "hourly_requests")
+    forecast.hourly_requests(_log(spark, folder)).write.parquet(path)
+    return forecast.request_volume_forecast(spark.read.parquet(path))
 
 
 # Streaming. Each job streams the folder's line table through the query until
 # the available input is consumed, then returns the query's current result.
 
 
-def _run_stream(spark: SparkSession, folder: str, name: str, updates, writer=None) -> str:
-    run = storage.run_folder(spark, name)
+def _run_stream(spark: SparkSession, folder: str, name: str, updates, state: str | None, writer=None) -> str:
+    run = state or storage.run_folder(spark, name)
     rows = updates(stream_common.read_line_stream(spark, folder))
     if writer is None:
         query = stream_common.start_update_query(rows, f"{run}/changes", f"{run}/checkpoint")
@@ -455,50 +473,50 @@ def _run_stream(spark: SparkSession, folder: str, name: str, updates, writer=Non
     return run
 
 
-def stream_not_found_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+def stream_not_found_per_hour(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Hourly 404s; closed hours are also appended to ``closed`` as they close."""
 
     def writer(run):
         return stream_windows.closed_hours_writer(f"{run}/changes", f"{run}/closed", close_after_seconds=86400)
 
     run = _run_stream(
-        spark, folder, "stream_not_found_per_hour", stream_windows.not_found_per_hour_updates, writer
+        spark, folder, "stream_not_found_per_hour", stream_windows.not_found_per_hour_updates, state, writer
     )
     stream_windows.flush_closed_hours(spark, f"{run}/changes", f"{run}/closed")
     return stream_windows.not_found_per_hour_result(spark, f"{run}/changes")
 
 
-def stream_status_per_5min(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_status_per_5min", stream_windows.status_per_5min_updates)
+def stream_status_per_5min(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_status_per_5min", stream_windows.status_per_5min_updates, state)
     return stream_windows.status_per_5min_result(spark, f"{run}/changes")
 
 
-def stream_error_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_error_spike_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     def writer(run):
         return stream_windows.alert_writer(f"{run}/changes", f"{run}/alerts", close_after_seconds=86400)
 
-    run = _run_stream(spark, folder, "stream_error_spike_alerts", stream_windows.error_windows_updates, writer)
+    run = _run_stream(spark, folder, "stream_error_spike_alerts", stream_windows.error_windows_updates, state, writer)
     stream_windows.flush_alerts(spark, f"{run}/changes", f"{run}/alerts")
     return stream_windows.read_alerts(spark, f"{run}/alerts")
 
 
-def stream_daily_unique_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_daily_unique_hosts", stream_windows.daily_host_updates)
+def stream_daily_unique_hosts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_daily_unique_hosts", stream_windows.daily_host_updates, state)
     return stream_windows.daily_unique_hosts_result(spark, f"{run}/changes")
 
 
-def stream_top_paths_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_top_paths_hourly", stream_windows.hourly_path_updates)
+def stream_top_paths_hourly(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_top_paths_hourly", stream_windows.hourly_path_updates, state)
     return stream_windows.top_paths_hourly_result(spark, f"{run}/changes")
 
 
-def stream_host_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_host_sessions", stream_sessions.host_bucket_updates)
+def stream_host_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    run = _run_stream(spark, folder, "stream_host_sessions", stream_sessions.host_bucket_updates, state)
     return stream_sessions.host_sessions_result(spark, f"{run}/changes")
 
 
-def ingest_access_log_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    run = storage.run_folder(spark, "ingest_access_log_incremental")
+def ingest_access_log_incremental(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    run = state or storage.run_folder(spark, "ingest_access_log_incremental")
     query = stream_ingest.start_incremental_ingest(
         stream_common.read_line_stream(spark, folder),
         f"{run}/requests", f"{run}/quarantine", f"{run}/keys", f"{run}/checkpoint",

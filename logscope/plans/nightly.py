@@ -14,13 +14,13 @@ the stored log. So a failed or repeated run replaces what it wrote before.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.operators import ingest
 from logscope.operators.ingest import PARSED_LINES_SQL
 from logscope.plans.merge import KEY, summarize_deliveries
+from logscope.sources.storage import read_if_written
 
 LINES_SCHEMA = (
     "log_file string, line_no bigint, received_at timestamp, value string, reason string, host string, "
@@ -33,25 +33,15 @@ def read_lines(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(f"{tables}/lines")
 
 
-def _added_before(spark: SparkSession, tables: str, run: str) -> DataFrame | None:
-    """Keys that earlier runs added; None before the first run."""
-    try:
-        return read_lines(spark, tables).where(F.col("run") < run).select(*KEY)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def add_received_lines(lines: DataFrame, tables: str, run: str) -> None:
     """Parse and store the lines that no earlier run has added.
 
     Of several copies of a line the one received first counts.
     """
     new = summarize_deliveries(lines).select(*KEY, F.col("first_received_at").alias("received_at"), "value")
-    known = _added_before(lines.sparkSession, tables, run)
-    if known is not None:
-        new = new.join(known, KEY, "left_anti")
+    if read_if_written(lines.sparkSession, f"{tables}/lines") is not None:
+        earlier = read_lines(lines.sparkSession, tables).where(F.col("run") < run)
+        new = new.join(earlier, KEY, "left_anti")
     usable = F.col("time").isNotNull()
     rows = ingest.fill_missing_size(ingest.parse_wide(new)).select(
         *KEY,

@@ -25,11 +25,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from logscope.operators import ingest
-from logscope.plans.ingest import LOG_COLUMNS
 from logscope.operators.ingest import PARSED_LINES_SQL
+from logscope.plans.ingest import LOG_COLUMNS
+from logscope.sources.storage import read_if_written
 
 KEY = ["log_file", "line_no"]
 TABLE_COLUMNS = ["log_file", "line_no", "received_at", *LOG_COLUMNS]
@@ -48,24 +48,27 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
-def _recorded_keys(spark: SparkSession, keys_path: str, batch_id: int) -> DataFrame | None:
-    try:
-        keys = spark.read.parquet(keys_path)
-    except AnalysisException:
+def recorded_keys(batch: DataFrame, keys_path: str, batch_id: int) -> DataFrame | None:
+    """Keys that earlier batches recorded for the log files of this one.
+
+    The key table has a partition per log file, so others are not read.
+    """
+    keys = read_if_written(batch.sparkSession, keys_path)
+    if keys is None:
         return None
-    return keys.where(F.col("batch") < batch_id).select(*KEY)
+    files = [row.log_file for row in batch.select("log_file").distinct().collect()]
+    return keys.where(F.col("log_file").isin(files) & (F.col("batch") < batch_id)).select(*KEY)
 
 
 def ingest_writer(table_path: str, quarantine_path: str, keys_path: str):
     """``foreachBatch`` function of the incremental ingest."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         order = F.struct("received_at", F.col("value").isNull(), "value")
         first = batch.groupBy(*KEY).agg(
             F.min_by(F.struct("received_at", "value"), order).alias("_first")
         ).select(*KEY, "_first.received_at", "_first.value")
-        seen = _recorded_keys(spark, keys_path, batch_id)
+        seen = recorded_keys(batch, keys_path, batch_id)
         new = first if seen is None else first.join(seen, KEY, "left_anti")
         new = new.persist()
         try:
@@ -101,10 +104,8 @@ def start_incremental_ingest(lines: DataFrame, table_path: str, quarantine_path:
 
 def read_request_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The deduplicated request table written by the ingest."""
-    try:
-        return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], TABLE_SCHEMA)
+    table = read_if_written(spark, table_path)
+    return spark.createDataFrame([], TABLE_SCHEMA) if table is None else table.select(*TABLE_COLUMNS)
 
 
 # Reference SQL (DuckDB): the earliest delivery of each key, when it parses.

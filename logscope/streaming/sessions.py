@@ -12,10 +12,10 @@ exactly. The stitching runs when the result is read, over bucket rows only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from logscope.operators.sessions import GAP_SECONDS, stitch_buckets
+from logscope.sources.storage import read_if_written
 from logscope.streaming import common
 from logscope.streaming.windows import KEPT_ROWS_SQL
 
@@ -34,10 +34,9 @@ def host_bucket_updates(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> Dat
 
 def host_sessions_result(spark: SparkSession, changelog: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Sessions stitched from the latest state of every (host, bucket)."""
-    try:
-        buckets = common.read_latest(spark, changelog, ["host", "bucket"])
-    except AnalysisException:
+    if read_if_written(spark, changelog) is None:
         return spark.createDataFrame([], SESSION_SCHEMA)
+    buckets = common.read_latest(spark, changelog, ["host", "bucket"])
     stitched = stitch_buckets(buckets, gap_seconds)
     return stitched.groupBy("host", "session_start").agg(
         F.max("end").alias("session_end"), F.sum("requests").alias("requests")

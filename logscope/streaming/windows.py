@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from logscope.functions import clf
 from logscope.operators.ingest import PARSED_LINES_SQL
+from logscope.sources.storage import read_if_written
 from logscope.streaming import common
 
 FIVE_MINUTES = 300
@@ -203,17 +203,14 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    table = read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 def _latest(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
-    try:
-        return common.read_latest(spark, path, key)
-    except AnalysisException:
+    if read_if_written(spark, path) is None:
         return spark.createDataFrame([], schema)
+    return common.read_latest(spark, path, key)
 
 
 # Reference SQL (DuckDB) for the final results, over ``access_lines``.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,22 +78,21 @@ def test_heavy_hitters_report_every_heavy_path_and_no_light_one(log):
         assert abs(est - exact[path]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_small_summaries_stay_within_bounds(log):
-    # A summary of 50 paths per partition is forced to evict candidates.
-    exact = dict(rows_of(traffic.path_counts(log)))
-    n = sum(exact.values())
-    reported = dict(rows_of(sketches.heavy_hitter_paths(log, share=0.05, epsilon=0.02)))
-    for path, count in exact.items():
-        if count >= 0.05 * n:
-            assert path in reported
-    for path, est in reported.items():
-        assert exact[path] - 0.02 * n <= est <= exact[path]
+def test_heavy_hitters_among_more_paths_than_are_tracked(spark):
+    # Made up: two heavy paths among 20,000 that occur once or twice.
+    n = 40_000
+    path = F.when(F.col("id") % 10 == 0, "/a").when(F.col("id") % 50 == 1, "/b").otherwise(
+        F.concat(F.lit("/rare/"), (F.col("id") % 20_000).cast("string"))
+    )
+    reported = dict(rows_of(sketches.heavy_hitter_paths(spark.range(n).select(path.alias("path")), tracked=4000)))
+    assert set(reported) == {"/a", "/b"}
+    assert abs(reported["/a"] - n / 10) <= 0.001 * n and abs(reported["/b"] - n / 50) <= 0.001 * n
 
 
-def test_sampled_status_share_within_bound(log):
+def test_sampled_status_share_within_bound(spark, folder, log):
     exact = dict(rows_of(traffic.status_counts(log)))
     n = sum(exact.values())
-    shares = dict(rows_of(sketches.sampled_status_share(log, seed=11)))
+    shares = dict(rows_of(sketches.sampled_status_share(readers.read_access_lines(spark, folder), seed=11)))
     for status, share in shares.items():
         s = exact[status] / n
         assert abs(share - s) <= 3 * math.sqrt(s * (1 - s) / (0.1 * n)) + 0.001
@@ -127,7 +127,7 @@ def test_forecast_beats_a_flat_average_on_a_held_out_week(log):
     history_end = forecast.hourly_requests(history).agg(F.max("hour_start")).first()[0]
     held_out = dict(rows_of(series.where(F.col("hour_start") > F.lit(history_end))))
     predicted = dict(
-        (r[0], r[1]) for r in rows_of(forecast.request_volume_forecast(history, horizon_hours=len(held_out)))
+        (r[0], r[1]) for r in rows_of(forecast.request_volume_forecast(forecast.hourly_requests(history), horizon_hours=len(held_out)))
     )
     assert set(predicted) == set(held_out)
     flat = sum(r[1] for r in rows_of(forecast.hourly_requests(history))) / max(
@@ -139,8 +139,28 @@ def test_forecast_beats_a_flat_average_on_a_held_out_week(log):
 
 
 def test_clusters_cover_every_host(log, spark, folder):
-    clusters = robots.host_behavior_clusters(readers.read_access_lines(spark, folder), k=4)
-    rows = rows_of(clusters.select("host", "cluster"))
-    hosts = traffic.host_counts(log).count()
-    assert len(rows) == hosts
-    assert {c for _, c in rows} <= {0, 1, 2, 3}
+    rows = rows_of(jobs.host_behavior_clusters(spark, folder).select("host", "cluster", "cluster_hosts"))
+    assert len(rows) == traffic.host_counts(log).count()
+    sizes = Counter(cluster for _, cluster, _ in rows)
+    assert all(sizes[cluster] == size for _, cluster, size in rows)
+
+
+def test_clusters_tell_crawlers_proxies_and_visitors_apart(spark):
+    # Made-up traffic: crawlers fetch a new path every minute, day and night,
+    # proxies repeat a few pages all day, visitors read three pages.
+    def line(host, day, hour, minute, path, agent):
+        return f'{host} - - [{day:02}/Jan/2024:{hour:02}:{minute:02}:00 +0000] "GET {path} HTTP/1.1" 200 9 "-" "{agent}"'
+
+    lines = []
+    for i in range(5):
+        for n in range(300):
+            lines.append(line(f"crawler{i}", 1 + n % 5, n % 24, n % 60, f"/p{n}", "made-up-bot/1"))
+            lines.append(line(f"proxy{i}", 1 + n % 5, 6 + n % 18, n % 60, f"/p{n % 20}", "browser"))
+    for i in range(40):
+        lines += [line(f"visitor{i}", 1, 9 + i % 9, n, f"/p{n}", "browser") for n in range(3)]
+    features = robots.host_features(spark.createDataFrame([(x,) for x in lines], "value string"))
+    found = {}
+    for host, cluster in rows_of(robots.host_behavior_clusters(features, k=3).select("host", "cluster")):
+        found.setdefault(host.rstrip("0123456789"), set()).add(cluster)
+    assert sorted(len(c) for c in found.values()) == [1, 1, 1]
+    assert len(set.union(*found.values())) == 3

@@ -90,3 +90,15 @@ def test_cache_flag_persists_the_log(spark):
     assert cached.is_cached
     cached.unpersist()
     assert not ingest.build_access_log(lines).is_cached
+
+
+@pytest.mark.parametrize(
+    "job", ["path_transitions", "hourly_request_series", "not_found_spike_hours", "heavy_hitter_paths", "top_referers"]
+)
+def test_lines_are_read_and_matched_once(spark, job):
+    plan = getattr(jobs, job)(spark, data_dir("odd"))._jdf.queryExecution().sparkPlan().toString()
+    tail = 1 if job == "top_referers" else 0
+    uses = 2 if job == "path_transitions" else 1  # both sides share one shuffle
+    assert plan.count("FileScan parquet") == uses
+    assert plan.count("regexp_replace(") == uses + tail
+    assert "Python" not in plan and "MapInPandas" not in plan

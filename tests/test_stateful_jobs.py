@@ -223,6 +223,31 @@ def test_compacted_line_table_keeps_merging(spark):
     compacted = os.path.join(tempfile.mkdtemp(prefix="logscope-compact-"), "lines")
     merge.compact_line_table(spark, table, compacted)
     merge.merge_line_batch(lines.where(F.unix_seconds("received_at") > cut), compacted, 2)
+    merge.merge_line_batch(lines.where(F.unix_seconds("received_at") <= cut), compacted, 1)  # changes nothing
     actual = rows_of(merge.read_line_table(spark, compacted))
     expected = duck_rows(duck_connection(folder), merge.MERGE_REDELIVERED_LINES_SQL)
     assert_same_rows(actual, expected)
+
+
+def test_jobs_go_on_with_their_tables(spark):
+    source = data_dir("odd")
+    lines = readers.read_access_lines(spark, source)
+    middle = lines.agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()[0]
+    early = F.unix_seconds("received_at") <= middle
+    root = tempfile.mkdtemp(prefix="logscope-state-")
+    duck = duck_connection(source)
+
+    lines.where(early).write.parquet(f"{root}/inbox/access_lines_1.parquet")
+    jobs.stream_status_per_5min(spark, f"{root}/inbox", state=f"{root}/status")
+    lines.where(~early).write.parquet(f"{root}/inbox/access_lines_2.parquet")
+    resumed = jobs.stream_status_per_5min(spark, f"{root}/inbox", state=f"{root}/status")
+    assert_same_rows(rows_of(resumed), duck_rows(duck, windows.STREAM_STATUS_PER_5MIN_SQL))
+
+    for name, part in (("first", lines.where(early)), ("second", lines.where(~early))):
+        part.write.parquet(f"{root}/{name}/access_lines.parquet")
+        merged = jobs.merge_redelivered_lines(spark, f"{root}/{name}", state=f"{root}/lines")
+    assert_same_rows(rows_of(merged), duck_rows(duck, merge.MERGE_REDELIVERED_LINES_SQL))
+
+    ingest_plan.ingest_access_log(lines.where(early), f"{root}/log")
+    rebuilt = jobs.backfill_access_log_dates(spark, source, state=f"{root}/log")
+    assert_same_rows(rows_of(rebuilt), duck_rows(duck, ingest_plan.BACKFILL_ACCESS_LOG_DATES_SQL))
