@@ -153,10 +153,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints within ``max_bits``.
 
     ``prints`` has the distinct fingerprints in column ``fingerprint``. Of
-    them, about ``SAMPLE`` come to the driver, however many there are.
+    them, about a tenth, but no more than about ``SAMPLE``, come to the driver.
     """
     total = prints.count()
-    chosen = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(total, 1))) < SAMPLE)
+    chosen = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(total, 1))) < min(SAMPLE, total // 10))
     sample = np.array([row[0] for row in chosen.collect()], np.int64).view(np.uint64)
     nodes = grow_tree(np.sort(sample), max_bits, SHARD * len(sample) / max(total, 1))
 
