@@ -163,24 +163,6 @@ def instant_epoch_seconds(time: Column | str, offset_seconds: Column | str) -> C
     return wall_epoch_seconds(time) - _as_col(offset_seconds)
 
 
-def wall_event_time(time: Column | str) -> Column:
-    """Wall clock as a ``timestamp`` whose UTC reading equals the wall clock.
-
-    Structured Streaming watermarks and windows need ``timestamp`` rather than
-    ``timestamp_ntz``; windows over this column fall on wall-clock boundaries.
-    """
-    return F.timestamp_seconds(wall_epoch_seconds(time))
-
-
-def wall_time_from_event(event_time: Column | str) -> Column:
-    """Inverse of :func:`wall_event_time`, back to ``timestamp_ntz``."""
-    return F.timestamp_add(
-        "SECOND",
-        F.unix_seconds(_as_col(event_time)),
-        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-    )
-
-
 def status_class(status: Column | str) -> Column:
     """``'1xx'`` to ``'5xx'`` for a status 100-599, else ``'other'`` (NULL too)."""
     status = _as_col(status)

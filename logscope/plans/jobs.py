@@ -12,6 +12,7 @@ where the last run with it ended. Without it they start anew.
 from __future__ import annotations
 
 import secrets
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -455,70 +456,59 @@ def request_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming. Each job streams the folder's line table through the query until
 # the available input is consumed, then returns the query's current result.
 
+#: A long backlog is taken in batches of this many files, each done for good.
+FILES_PER_BATCH = 1000
 
-def _run_stream(spark: SparkSession, folder: str, name: str, updates, state: str | None, writer=None) -> str:
+
+def _run_stream(spark: SparkSession, folder: str, name: str, state: str | None, count, **closing) -> str:
     run = state or storage.run_folder(spark, name)
-    rows = updates(stream_common.read_line_stream(spark, folder))
-    if writer is None:
-        query = stream_common.start_update_query(rows, f"{run}/changes", f"{run}/checkpoint")
-    else:
-        query = (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .foreachBatch(writer(run))
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination()
+    lines = stream_common.read_line_stream(spark, folder, FILES_PER_BATCH)
+    stream_common.start_counting(lines, run, count, **closing).awaitTermination()
     return run
 
 
 def stream_not_found_per_hour(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Hourly 404s; closed hours are also appended to ``closed`` as they close."""
-
-    def writer(run):
-        return stream_windows.closed_hours_writer(f"{run}/changes", f"{run}/closed", close_after_seconds=86400)
-
+    """Hourly 404s; each hour is also appended to the table ``closed`` when it closes."""
     run = _run_stream(
-        spark, folder, "stream_not_found_per_hour", stream_windows.not_found_per_hour_updates, state, writer
+        spark, folder, "stream_not_found_per_hour", state,
+        stream_windows.count_not_found_per_hour, closed=stream_windows.hourly_totals,
     )
-    stream_windows.flush_closed_hours(spark, f"{run}/changes", f"{run}/closed")
-    return stream_windows.not_found_per_hour_result(spark, f"{run}/changes")
+    return stream_windows.not_found_per_hour_result(spark, run)
 
 
 def stream_status_per_5min(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_status_per_5min", stream_windows.status_per_5min_updates, state)
-    return stream_windows.status_per_5min_result(spark, f"{run}/changes")
+    run = _run_stream(spark, folder, "stream_status_per_5min", state, stream_windows.count_status_per_5min)
+    return stream_windows.status_per_5min_result(spark, run)
 
 
 def stream_error_spike_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    def writer(run):
-        return stream_windows.alert_writer(f"{run}/changes", f"{run}/alerts", close_after_seconds=86400)
-
-    run = _run_stream(spark, folder, "stream_error_spike_alerts", stream_windows.error_windows_updates, state, writer)
-    stream_windows.flush_alerts(spark, f"{run}/changes", f"{run}/alerts")
-    return stream_windows.read_alerts(spark, f"{run}/alerts")
+    """Error spikes so far; each is also appended to the table ``closed`` when its window closes."""
+    run = _run_stream(
+        spark, folder, "stream_error_spike_alerts", state, stream_windows.count_errors_per_5min,
+        closed=stream_windows.error_spikes, window=timedelta(minutes=5),
+    )
+    return stream_windows.error_spikes_result(spark, run)
 
 
 def stream_daily_unique_hosts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_daily_unique_hosts", stream_windows.daily_host_updates, state)
-    return stream_windows.daily_unique_hosts_result(spark, f"{run}/changes")
+    run = _run_stream(spark, folder, "stream_daily_unique_hosts", state, stream_windows.count_daily_hosts)
+    return stream_windows.daily_unique_hosts_result(spark, run)
 
 
 def stream_top_paths_hourly(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_top_paths_hourly", stream_windows.hourly_path_updates, state)
-    return stream_windows.top_paths_hourly_result(spark, f"{run}/changes")
+    run = _run_stream(spark, folder, "stream_top_paths_hourly", state, stream_windows.count_paths_per_hour)
+    return stream_windows.top_paths_hourly_result(spark, run)
 
 
 def stream_host_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    run = _run_stream(spark, folder, "stream_host_sessions", stream_sessions.host_bucket_updates, state)
-    return stream_sessions.host_sessions_result(spark, f"{run}/changes")
+    run = _run_stream(spark, folder, "stream_host_sessions", state, stream_sessions.count_host_buckets)
+    return stream_sessions.host_sessions_result(spark, run)
 
 
 def ingest_access_log_incremental(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     run = state or storage.run_folder(spark, "ingest_access_log_incremental")
     query = stream_ingest.start_incremental_ingest(
-        stream_common.read_line_stream(spark, folder),
+        stream_common.read_line_stream(spark, folder, FILES_PER_BATCH),
         f"{run}/requests", f"{run}/quarantine", f"{run}/keys", f"{run}/checkpoint",
     )
     query.awaitTermination()

@@ -2,33 +2,39 @@
 
 Rows: a stream of raw lines (``log_file, line_no, received_at, value``) is
 parsed with the batch parser. A row is *kept* when its line parses with a
-valid time and it arrived at most ``max_delay`` after the request's UTC
+valid time and it arrived at most ``MAX_DELAY`` after the request's UTC
 instant (wall time minus offset). That rule looks at one row only, so the
 result does not depend on how the stream is cut into micro-batches.
 
-Watermark: windows and sessions are on the logged wall clock. Structured
-Streaming needs a ``timestamp`` event column, so the wall clock is carried as
-``event_time`` (a timestamp whose UTC reading is the wall clock). No watermark
-is set unless the caller asks for one: it follows the largest time seen, so a
-single server whose clock runs ahead would make every other row late. State
-therefore grows with the number of windows and keys.
-
-Output: stateful queries run in update mode and write each micro-batch's
-changed rows to a *changelog* table, one partition per batch id. Re-running a
-batch after a failure overwrites its own partition, so the sink is exactly
-once. :func:`read_latest` collapses the changelog to the current result.
+Counts: every micro-batch adds its own *partial* counts per window to a table
+partitioned by date and batch, and readers combine them. The stream itself
+holds no state, so a batch costs what its own lines cost. Re-running a batch
+after a failure overwrites its own partitions: each line counts once.
+
+Closing: a window is closed once lines received ``CLOSE_AFTER`` past its end
+have arrived. No line that comes later can still be kept for it. Logged times
+have no say in this, so a server whose clock runs ahead closes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from logscope.functions import clf
 from logscope.operators import ingest, quality
 from logscope.sources import readers
+from logscope.sources.storage import read_if_written
 
-MAX_DELAY_SECONDS = 6 * 3600
+MAX_DELAY = timedelta(hours=6)
+#: Wall clocks are at most 12 hours behind UTC.
+CLOSE_AFTER = MAX_DELAY + timedelta(hours=12)
+
+#: Turns kept rows, or the counts of a table, into something else.
+Step = Callable[[DataFrame], DataFrame]
 
 
 def read_line_stream(
@@ -41,68 +47,99 @@ def read_line_stream(
     return reader.parquet(f"{folder.rstrip('/')}/access_lines*.parquet")
 
 
-def kept_rows(lines: DataFrame, max_delay_seconds: int = MAX_DELAY_SECONDS) -> DataFrame:
-    """Parsed rows with a valid time that arrived in time, with ``event_time``.
-
-    Also adds ``date``, the calendar date of the wall clock.
-    """
+def kept_rows(lines: DataFrame) -> DataFrame:
+    """Parsed rows with a valid time that arrived in time, with their ``date``."""
     rows = ingest.log_rows(lines)
     delay = quality.delay_micros(F.col("received_at"), F.col("time"), F.col("offset_seconds"))
-    return (
-        rows.where(delay <= F.lit(max_delay_seconds * 1_000_000))
-        .withColumn("event_time", clf.wall_event_time("time"))
-        .withColumn("date", F.to_date("time"))
-    )
+    return rows.where(delay <= MAX_DELAY // timedelta(microseconds=1)).withColumn("date", F.to_date("time"))
 
 
-def with_watermark(rows: DataFrame, delay: str | None = None) -> DataFrame:
-    """Bound the state to ``delay`` behind the largest time; drops later rows."""
-    return rows.withWatermark("event_time", delay) if delay else rows
+def in_windows(rows: DataFrame, size: str) -> DataFrame:
+    """``rows`` with the ``window_start`` of the wall-clock window they fall into."""
+    return rows.withColumn("window_start", F.window("time", size)["start"])
 
 
-def changelog_writer(path: str):
-    """``foreachBatch`` function writing each batch's rows under its batch id."""
+def start_counting(
+    lines: DataFrame,
+    run_path: str,
+    count: Step,
+    closed: Step | None = None,
+    window: timedelta = timedelta(hours=1),
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Count a stream of lines into tables under ``run_path``.
+
+    ``count`` aggregates the kept rows of a batch and keeps their ``date``. If
+    ``closed`` is given, it gets the partial counts of the windows (of length
+    ``window``) that a batch closes, and its result is appended to the table of
+    closed windows. Each window is handed to it exactly once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(path)
-        )
-
-    return write
-
-
-def start_update_query(rows: DataFrame, sink_path: str, checkpoint_path: str, name: str | None = None,
-                       available_now: bool = True):
-    """Start an update-mode query that feeds a changelog at ``sink_path``."""
-    writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(changelog_writer(sink_path))
+        spark = batch.sparkSession
+        _write_batch(count(kept_rows(batch)), f"{run_path}/counts", batch_id, "date")
+        if closed is None:
+            return
+        before = _newest_received(spark, run_path, batch_id - 1)
+        newest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        newest = max((x for x in (before, newest) if x is not None), default=None)
+        _write_batch(spark.createDataFrame([(newest,)], "newest long"), f"{run_path}/received", batch_id)
+        counts = read_if_written(spark, f"{run_path}/counts")
+        if newest is not None and counts is not None:
+            _write_batch(closed(_closed_between(counts, before, newest, window)), f"{run_path}/closed", batch_id)
+
+    writer = lines.writeStream.option("checkpointLocation", f"{run_path}/checkpoint").foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    (
+        rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions, "_batch")
+        .parquet(path)
     )
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
 
-def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def _newest_received(spark: SparkSession, run_path: str, batch_id: int) -> int | None:
+    """Newest time of receipt up to a batch, in microseconds since 1970."""
+    received = read_if_written(spark, f"{run_path}/received/_batch={batch_id}")
+    return None if received is None else received.first()[0]
+
+
+def _closed_between(counts: DataFrame, before: int | None, newest: int, window: timedelta) -> DataFrame:
+    """Counts of the windows closed by ``newest`` but not yet by ``before``; reads only their dates."""
+
+    def last_start(received: int) -> datetime:
+        return datetime(1970, 1, 1) + timedelta(microseconds=received) - CLOSE_AFTER - window
+
+    def upto(received: int) -> DataFrame:
+        start = last_start(received)
+        return (F.col("date") <= F.lit(start.date())) & (F.col("window_start") <= _wall_clock(start))
+
+    found = counts.where(upto(newest))
+    if before is not None:
+        start = last_start(before)
+        found = found.where((F.col("date") >= F.lit(start.date())) & (F.col("window_start") > _wall_clock(start)))
+    return found
+
+
+def _wall_clock(time: datetime) -> F.Column:
+    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
+
 
+def read_counts(spark: SparkSession, run_path: str, schema: str) -> DataFrame:
+    """Partial counts of all batches; none (in ``schema``) before the first."""
+    return _read(spark, f"{run_path}/counts", schema)
 
-def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The latest row of every key in a changelog (highest batch id wins)."""
-    log = read_changelog(spark, path)
-    cols = [c for c in log.columns if c != "_batch"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
-    return latest.select("_row.*")
 
+def read_closed(spark: SparkSession, run_path: str, schema: str) -> DataFrame:
+    """What was appended for closed windows, in the columns of ``schema``."""
+    return _read(spark, f"{run_path}/closed", schema)
 
-def window_start_ntz(window_col: str = "window") -> F.Column:
-    """A window's start back on the wall clock as ``timestamp_ntz``."""
-    return clf.wall_time_from_event(F.col(f"{window_col}.start"))
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    nothing = spark.createDataFrame([], schema)
+    table = read_if_written(spark, path)
+    return nothing if table is None else table.select(*nothing.columns)

@@ -1,12 +1,11 @@
 """Streaming host sessions: bursts of requests split by 30 minutes of silence.
 
-The stream keeps, per host and 30-minute bucket of wall-clock time, the
-first and last request time and the request count (update mode, one state
-row per active host and bucket, dropped by the watermark). Two requests in
-one bucket are less than 30 minutes apart, so a session boundary never falls
-inside a bucket: stitching a host's buckets in time order, with a new session
-wherever the gap between buckets exceeds 30 minutes, gives the sessions
-exactly. The stitching runs when the result is read, over bucket rows only.
+The stream keeps, per host and 30-minute bucket of wall-clock time, the first
+and last request time and the request count. Two requests in one bucket are
+less than 30 minutes apart, so a session boundary never falls inside a bucket:
+stitching a host's buckets in time order, with a new session wherever the gap
+between buckets exceeds 30 minutes, gives the sessions exactly. The stitching
+runs when the result is read, over bucket rows only.
 """
 
 from __future__ import annotations
@@ -15,30 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.operators.sessions import GAP_SECONDS, stitch_buckets
-from logscope.sources.storage import read_if_written
 from logscope.streaming import common
 from logscope.streaming.windows import KEPT_ROWS_SQL
 
-SESSION_SCHEMA = "host string, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint"
+BUCKETS = "host string, window_start timestamp_ntz, start timestamp_ntz, end timestamp_ntz, requests bigint"
 
 
-def host_bucket_updates(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Per host and gap-wide bucket: first and last time and requests."""
-    rows = common.with_watermark(common.kept_rows(lines))
-    return rows.groupBy("host", F.window("event_time", f"{gap_seconds} seconds")).agg(
-        F.min("time").alias("start"),
-        F.max("time").alias("end"),
-        F.count(F.lit(1)).alias("requests"),
-    ).select("host", common.window_start_ntz().alias("bucket"), "start", "end", "requests")
+def count_host_buckets(rows: DataFrame) -> DataFrame:
+    """Per host and bucket: first and last time and requests."""
+    return common.in_windows(rows, f"{GAP_SECONDS} seconds").groupBy("date", "host", "window_start").agg(
+        F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("requests")
+    )
 
 
-def host_sessions_result(spark: SparkSession, changelog: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Sessions stitched from the latest state of every (host, bucket)."""
-    if read_if_written(spark, changelog) is None:
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    buckets = common.read_latest(spark, changelog, ["host", "bucket"])
-    stitched = stitch_buckets(buckets, gap_seconds)
-    return stitched.groupBy("host", "session_start").agg(
+def host_sessions_result(spark: SparkSession, run_path: str) -> DataFrame:
+    """Sessions stitched from the buckets of all batches."""
+    buckets = common.read_counts(spark, run_path, BUCKETS).groupBy("host", F.col("window_start").alias("bucket")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("requests").alias("requests")
+    )
+    return stitch_buckets(buckets).groupBy("host", "session_start").agg(
         F.max("end").alias("session_end"), F.sum("requests").alias("requests")
     )
 

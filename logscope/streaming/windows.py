@@ -1,10 +1,9 @@
 """Windowed streaming reports on the logged wall clock.
 
-Each report has an *updates* function (raw line stream -> aggregated stream
-for update mode) and a *result* function that reads the changelog the
-updates were written to and returns the current result. State per window is
-small (one row per window and key), and the watermark drops it once the
-window can no longer change.
+Each report has a *count* function, which a stream applies to the kept rows of
+every micro-batch, and a *result* function, which combines the counts of all
+batches. Results include windows that are still open. Counts are small: one row
+per batch, window and key.
 """
 
 from __future__ import annotations
@@ -14,115 +13,64 @@ from pyspark.sql import functions as F
 
 from logscope.functions import clf
 from logscope.operators.ingest import PARSED_LINES_SQL
-from logscope.sources.storage import read_if_written
 from logscope.streaming import common
 
-FIVE_MINUTES = 300
+HOURS = "window_start timestamp_ntz, requests bigint"
+STATUS_WINDOWS = "window_start timestamp_ntz, status_class string, requests bigint"
+ERROR_WINDOWS = "window_start timestamp_ntz, requests bigint, errors bigint"
+ALERTS = "window_start timestamp_ntz, requests bigint, errors bigint, error_share double"
+PATH_HOURS = "window_start timestamp_ntz, path string, requests bigint"
 
 
-def _kept(lines: DataFrame) -> DataFrame:
-    return common.with_watermark(common.kept_rows(lines))
+def _requests() -> F.Column:
+    return F.count(F.lit(1)).alias("requests")
 
 
-def not_found_per_hour_updates(lines: DataFrame) -> DataFrame:
-    """404 requests per wall-clock hour."""
-    rows = _kept(lines).where(F.col("status") == 404)
-    return rows.groupBy(F.window("event_time", "1 hour")).agg(
-        F.count(F.lit(1)).alias("requests")
-    ).select(common.window_start_ntz().alias("window_start"), "requests")
-
-
-NOT_FOUND_HOUR_SCHEMA = "window_start timestamp_ntz, requests bigint"
-
-
-def not_found_per_hour_result(spark: SparkSession, changelog: str) -> DataFrame:
-    return _latest(spark, changelog, ["window_start"], NOT_FOUND_HOUR_SCHEMA)
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("requests").alias("requests"))
 
 
-def closed_hours_writer(changelog: str, closed: str, close_after_seconds: int):
-    """``foreachBatch`` function: update hourly counts, append closed hours.
-
-    An hour is closed once the newest hour seen is ``close_after_seconds``
-    past its end; each closed hour is appended to ``closed`` exactly once.
-    """
-    write_changes = common.changelog_writer(changelog)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id)
-        spark = batch.sparkSession
-        hours = _latest(spark, changelog, ["window_start"], NOT_FOUND_HOUR_SCHEMA)
-        newest = hours.agg(F.max("window_start")).scalar()
-        horizon = newest - F.make_dt_interval(secs=F.lit(close_after_seconds + 3600))
-        done = hours.where(F.col("window_start") <= horizon)
-        _emit(spark, done, closed, batch_id, NOT_FOUND_HOUR_SCHEMA)
-
-    return write
+def count_not_found_per_hour(rows: DataFrame) -> DataFrame:
+    """404 requests per wall-clock hour."""
+    missing = common.in_windows(rows.where(F.col("status") == 404), "1 hour")
+    return missing.groupBy("date", "window_start").agg(_requests())
 
 
-def flush_closed_hours(spark: SparkSession, changelog: str, closed: str) -> None:
-    """At the end of a bounded stream, append the hours still open."""
-    hours = _latest(spark, changelog, ["window_start"], NOT_FOUND_HOUR_SCHEMA)
-    _emit(spark, hours, closed, "final", NOT_FOUND_HOUR_SCHEMA)
+def hourly_totals(counts: DataFrame) -> DataFrame:
+    return _summed(counts, "window_start")
 
 
-def read_closed_hours(spark: SparkSession, closed: str) -> DataFrame:
-    return _read(spark, closed, NOT_FOUND_HOUR_SCHEMA + ", _batch string").select(
-        "window_start", "requests"
-    )
+def not_found_per_hour_result(spark: SparkSession, run_path: str) -> DataFrame:
+    return hourly_totals(common.read_counts(spark, run_path, HOURS))
 
 
-def status_per_5min_updates(lines: DataFrame) -> DataFrame:
+def count_status_per_5min(rows: DataFrame) -> DataFrame:
     """Requests per five-minute window and status class."""
-    rows = _kept(lines)
-    return rows.groupBy(
-        F.window("event_time", "5 minutes"), clf.status_class("status").alias("status_class")
-    ).agg(F.count(F.lit(1)).alias("requests")).select(
-        common.window_start_ntz().alias("window_start"), "status_class", "requests"
-    )
-
+    status = clf.status_class("status").alias("status_class")
+    return common.in_windows(rows, "5 minutes").groupBy("date", "window_start", status).agg(_requests())
 
-def status_per_5min_result(spark: SparkSession, changelog: str) -> DataFrame:
-    return _latest(
-        spark, changelog, ["window_start", "status_class"],
-        "window_start timestamp_ntz, status_class string, requests bigint",
-    )
 
-
-def error_windows_updates(lines: DataFrame) -> DataFrame:
-    """Requests and errors (status 400-599) per five-minute window."""
-    rows = _kept(lines)
-    return rows.groupBy(F.window("event_time", "5 minutes")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status").between(400, 599)).alias("errors"),
-    ).select(common.window_start_ntz().alias("window_start"), "requests", "errors")
+def status_per_5min_result(spark: SparkSession, run_path: str) -> DataFrame:
+    return _summed(common.read_counts(spark, run_path, STATUS_WINDOWS), "window_start", "status_class")
 
 
-def daily_host_updates(lines: DataFrame) -> DataFrame:
-    """(date, host) pairs seen, from a per-day distinct aggregation."""
-    rows = _kept(lines)
-    return rows.groupBy(F.window("event_time", "1 day"), "host").agg(
-        F.count(F.lit(1)).alias("requests")
-    ).select(F.to_date(common.window_start_ntz()).alias("date"), "host")
+def count_daily_hosts(rows: DataFrame) -> DataFrame:
+    """The different hosts of each date."""
+    return rows.select("date", "host").distinct()
 
 
-def daily_unique_hosts_result(spark: SparkSession, changelog: str) -> DataFrame:
-    pairs = _read(spark, changelog, "date date, host string")
-    return pairs.groupBy("date").agg(F.count_distinct("host").alias("hosts"))
+def daily_unique_hosts_result(spark: SparkSession, run_path: str) -> DataFrame:
+    pairs = common.read_counts(spark, run_path, "date date, host string").distinct()
+    return pairs.groupBy("date").agg(F.count("host").alias("hosts"))
 
 
-def hourly_path_updates(lines: DataFrame) -> DataFrame:
+def count_paths_per_hour(rows: DataFrame) -> DataFrame:
     """Requests per wall-clock hour and exact path."""
-    rows = _kept(lines)
-    return rows.groupBy(F.window("event_time", "1 hour"), "path").agg(
-        F.count(F.lit(1)).alias("requests")
-    ).select(common.window_start_ntz().alias("window_start"), "path", "requests")
+    return common.in_windows(rows, "1 hour").groupBy("date", "window_start", "path").agg(_requests())
 
 
-def top_paths_hourly_result(spark: SparkSession, changelog: str, k: int = 10) -> DataFrame:
-    counts = _latest(
-        spark, changelog, ["window_start", "path"],
-        "window_start timestamp_ntz, path string, requests bigint",
-    )
+def top_paths_hourly_result(spark: SparkSession, run_path: str, k: int = 10) -> DataFrame:
+    counts = _summed(common.read_counts(spark, run_path, PATH_HOURS), "window_start", "path")
     w = Window.partitionBy("window_start").orderBy(F.desc("requests"), F.asc("path"))
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -131,86 +79,22 @@ def top_paths_hourly_result(spark: SparkSession, changelog: str, k: int = 10) ->
     )
 
 
-# Alerts on error spikes.
-
-
-def _spikes(windows: DataFrame, min_requests: int, share: float) -> DataFrame:
-    return windows.where(
-        (F.col("requests") >= min_requests) & (F.col("errors") / F.col("requests") > share)
-    ).select(
-        "window_start", "requests", "errors",
-        (F.col("errors") / F.col("requests")).alias("error_share"),
-    )
-
-
-ALERT_SCHEMA = "window_start timestamp_ntz, requests bigint, errors bigint, error_share double"
-WINDOW_SCHEMA = "window_start timestamp_ntz, requests bigint, errors bigint"
-
-
-def alert_writer(changelog: str, alerts: str, close_after_seconds: int,
-                 min_requests: int = 20, share: float = 0.2):
-    """``foreachBatch`` function: update window counts, then emit new alerts.
-
-    A window is final once the largest window seen is ``close_after_seconds``
-    past its end; final windows that spike are appended to ``alerts`` under
-    the batch id, unless an earlier batch already emitted them. Re-running a
-    batch rewrites only its own partitions, so every alert is emitted once.
-    """
-    write_changes = common.changelog_writer(changelog)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id)
-        spark = batch.sparkSession
-        windows = _latest(spark, changelog, ["window_start"], WINDOW_SCHEMA)
-        newest = windows.agg(F.max("window_start")).scalar()
-        horizon = newest - F.make_dt_interval(secs=F.lit(close_after_seconds + FIVE_MINUTES))
-        closed = windows.where(F.col("window_start") <= horizon)
-        _emit(spark, _spikes(closed, min_requests, share), alerts, batch_id)
-
-    return write
-
-
-def _emit(spark: SparkSession, spikes: DataFrame, alerts: str, batch_id,
-          schema: str = ALERT_SCHEMA) -> None:
-    # Batch partitions are numbers and "final"; compare them as text.
-    earlier = _read(spark, alerts, schema + ", _batch string").where(
-        F.col("_batch").cast("string") != str(batch_id)
-    )
-    new = spikes.join(earlier.select("window_start"), "window_start", "left_anti")
-    (
-        new.withColumn("_batch", F.lit(str(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_batch")
-        .parquet(alerts)
-    )
-
-
-def flush_alerts(spark: SparkSession, changelog: str, alerts: str,
-                 min_requests: int = 20, share: float = 0.2) -> None:
-    """At the end of a bounded stream, emit alerts for windows still open."""
-    windows = _latest(spark, changelog, ["window_start"], WINDOW_SCHEMA)
-    _emit(spark, _spikes(windows, min_requests, share), alerts, "final")
+def count_errors_per_5min(rows: DataFrame) -> DataFrame:
+    """Requests and errors (status 400-599) per five-minute window."""
+    errors = F.count_if(F.col("status").between(400, 599)).alias("errors")
+    return common.in_windows(rows, "5 minutes").groupBy("date", "window_start").agg(_requests(), errors)
 
 
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    return _read(spark, alerts, ALERT_SCHEMA + ", _batch string").select(
-        "window_start", "requests", "errors", "error_share"
+def error_spikes(counts: DataFrame, min_requests: int = 20, share: float = 0.2) -> DataFrame:
+    """Windows with at least ``min_requests`` of which more than ``share`` are errors."""
+    windows = counts.groupBy("window_start").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    return windows.withColumn("error_share", F.col("errors") / F.col("requests")).where(
+        (F.col("requests") >= min_requests) & (F.col("error_share") > share)
     )
 
 
-# Reading changelogs that may not exist yet (an empty stream writes nothing).
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    table = read_if_written(spark, path)
-    return spark.createDataFrame([], schema) if table is None else table
-
-
-def _latest(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
-    if read_if_written(spark, path) is None:
-        return spark.createDataFrame([], schema)
-    return common.read_latest(spark, path, key)
+def error_spikes_result(spark: SparkSession, run_path: str) -> DataFrame:
+    return error_spikes(common.read_counts(spark, run_path, ERROR_WINDOWS))
 
 
 # Reference SQL (DuckDB) for the final results, over ``access_lines``.

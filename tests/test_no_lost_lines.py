@@ -36,13 +36,37 @@ def test_stream_reads_folder_tables_and_survives_a_fast_clock(spark, tmp_path):
     for i, time in enumerate([DAY, ahead, DAY, DAY]):
         table(spark, [(DAY, line(time))]).write.mode("append").parquet(str(tmp_path / "in" / "access_lines.parquet"))
     stream = common.read_line_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
-    common.start_update_query(
-        windows.not_found_per_hour_updates(stream), str(tmp_path / "out"), str(tmp_path / "checkpoint")
-    ).awaitTermination()
-    counts = [r[-1] for r in windows.not_found_per_hour_result(spark, str(tmp_path / "out")).collect()]
+    run = str(tmp_path / "run")
+    common.start_counting(stream, run, windows.count_not_found_per_hour).awaitTermination()
+    counts = [r.requests for r in windows.not_found_per_hour_result(spark, run).collect()]
     assert sorted(counts) == [1, 3]
 
 
+def test_hours_close_by_receipt_and_only_once(spark, tmp_path):
+    hours, run = dt.timedelta(hours=1), str(tmp_path / "run")
+    received = [(DAY, DAY), (DAY, DAY + 120 * hours), (DAY + 5 * hours, DAY), (DAY + 19 * hours, DAY + 19 * hours)]
+    closed = []
+    for at, time in received:
+        table(spark, [(at, line(time))]).write.mode("append").parquet(str(tmp_path / "in" / "access_lines.parquet"))
+        stream = common.read_line_stream(spark, str(tmp_path / "in"))
+        common.start_counting(
+            stream, run, windows.count_not_found_per_hour, closed=windows.hourly_totals
+        ).awaitTermination()
+        closed.append([tuple(r) for r in common.read_closed(spark, run, windows.HOURS).collect()])
+    assert closed == [[], [], [], [(DAY.replace(tzinfo=None), 2)]]
+
+
+def test_closing_windows_reads_only_their_dates(spark, tmp_path):
+    counts = spark.createDataFrame([(DAY.date(), DAY.replace(tzinfo=None), 1)], "date date, " + windows.HOURS)
+    counts.write.partitionBy("date").parquet(str(tmp_path / "counts"))
+    newest = int(DAY.timestamp()) * 1_000_000
+    found = common._closed_between(
+        spark.read.parquet(str(tmp_path / "counts")), newest - 3_600_000_000, newest, dt.timedelta(hours=1)
+    )
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_backfill_takes_early_lines_and_clears_empty_dates(spark, tmp_path):
     path, next_day = str(tmp_path / "log"), DAY + dt.timedelta(days=1)
     ingest_plan.ingest_access_log(table(spark, [(DAY, line(DAY)), (DAY, line(next_day))]), path)

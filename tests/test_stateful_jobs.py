@@ -7,6 +7,7 @@ run with the same checkpoint must end where one uninterrupted run would.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -78,22 +79,20 @@ def _run_in_two_parts(spark, chunked_stream, start_query):
 
 def test_window_stream_resumes_after_stop(spark, chunked_stream):
     def start(stream, run):
-        rows = windows.status_per_5min_updates(stream)
-        return common.start_update_query(rows, f"{run}/changes", f"{run}/checkpoint")
+        return common.start_counting(stream, run, windows.count_status_per_5min)
 
     source, run = _run_in_two_parts(spark, chunked_stream, start)
-    actual = rows_of(windows.status_per_5min_result(spark, f"{run}/changes"))
+    actual = rows_of(windows.status_per_5min_result(spark, run))
     expected = duck_rows(duck_connection(source), windows.STREAM_STATUS_PER_5MIN_SQL)
     assert_same_rows(actual, expected)
 
 
 def test_session_stream_resumes_after_stop(spark, chunked_stream):
     def start(stream, run):
-        rows = sessions.host_bucket_updates(stream)
-        return common.start_update_query(rows, f"{run}/changes", f"{run}/checkpoint")
+        return common.start_counting(stream, run, sessions.count_host_buckets)
 
     source, run = _run_in_two_parts(spark, chunked_stream, start)
-    actual = rows_of(sessions.host_sessions_result(spark, f"{run}/changes"))
+    actual = rows_of(sessions.host_sessions_result(spark, run))
     expected = duck_rows(duck_connection(source), sessions.STREAM_HOST_SESSIONS_SQL)
     assert_same_rows(actual, expected)
 
@@ -113,27 +112,32 @@ def test_incremental_ingest_resumes_without_loss_or_repeats(spark, chunked_strea
     assert len(actual) + quarantined == keys
 
 
+def _closed_by_now(source: str, rows: list[tuple], window: dt.timedelta) -> list[tuple]:
+    """Those of ``rows`` whose windows ended 18 hours before the last receipt."""
+    newest = duck_connection(source).execute(
+        "SELECT max(received_at AT TIME ZONE 'UTC') FROM access_lines"
+    ).fetchone()[0]
+    return [row for row in rows if row[0] + window + dt.timedelta(hours=18) <= newest]
+
+
 def test_alerts_are_emitted_once_across_restarts(spark, chunked_stream):
+    def spikes(counts):
+        return windows.error_spikes(counts, min_requests=2)
+
     def start(stream, run):
-        rows = windows.error_windows_updates(stream)
-        return (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .foreachBatch(windows.alert_writer(f"{run}/changes", f"{run}/alerts", 3600, min_requests=2))
-            .trigger(availableNow=True)
-            .start()
+        return common.start_counting(
+            stream, run, windows.count_errors_per_5min, closed=spikes, window=dt.timedelta(minutes=5)
         )
 
     source, run = _run_in_two_parts(spark, chunked_stream, start)
-    windows.flush_alerts(spark, f"{run}/changes", f"{run}/alerts", min_requests=2)
-    alerts = rows_of(windows.read_alerts(spark, f"{run}/alerts"))
-    starts = [a[0] for a in alerts]
-    assert len(starts) == len(set(starts))
     expected = duck_rows(
         duck_connection(source),
         windows.STREAM_ERROR_SPIKE_ALERTS_SQL.replace("requests >= 20", "requests >= 2"),
     )
-    assert_same_rows(alerts, expected)
+    assert_same_rows(rows_of(spikes(common.read_counts(spark, run, windows.ERROR_WINDOWS))), expected)
+    emitted = _closed_by_now(source, expected, dt.timedelta(minutes=5))
+    assert emitted
+    assert_same_rows(rows_of(common.read_closed(spark, run, windows.ALERTS)), emitted)
 
 
 def test_merge_is_order_independent_and_idempotent(spark):
@@ -169,22 +173,15 @@ def test_backfill_replaces_only_its_dates(spark):
 
 def test_closed_hours_are_appended_once_and_final(spark, chunked_stream):
     def start(stream, run):
-        rows = windows.not_found_per_hour_updates(stream)
-        return (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .foreachBatch(windows.closed_hours_writer(f"{run}/changes", f"{run}/closed", 86400))
-            .trigger(availableNow=True)
-            .start()
+        return common.start_counting(
+            stream, run, windows.count_not_found_per_hour, closed=windows.hourly_totals
         )
 
     source, run = _run_in_two_parts(spark, chunked_stream, start)
-    windows.flush_closed_hours(spark, f"{run}/changes", f"{run}/closed")
-    closed = rows_of(windows.read_closed_hours(spark, f"{run}/closed"))
-    hours = [c[0] for c in closed]
-    assert len(hours) == len(set(hours))
     expected = duck_rows(duck_connection(source), windows.STREAM_NOT_FOUND_PER_HOUR_SQL)
-    assert_same_rows(closed, expected)
+    closed = _closed_by_now(source, expected, dt.timedelta(hours=1))
+    assert closed
+    assert_same_rows(rows_of(common.read_closed(spark, run, windows.HOURS)), closed)
 
 
 def test_incomplete_files_are_reported(spark):
