@@ -26,9 +26,8 @@ from logscope.llm.components import connected_components
 from logscope.llm.frames import document_key, stored, whole_row
 
 #: Characters of a shingle, and the similarity from which lines are the same.
+#: Shorter lines have no shingle to compare, so they are no duplicates.
 SHINGLE, SIMILARITY = 8, 0.8
-#: Shorter lines, such as headings or single words, are no duplicates.
-LEAST_WORDS = 5
 #: At a similarity of 0.8, these bands find 99.5 % of pairs.
 BANDS, ROWS = 10, 4
 #: Lines of one group of candidates that are compared in one go.
@@ -76,7 +75,7 @@ def line_bands(lines: list[str]) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """Place, hash and bands of every line of at least ``LEAST_WORDS`` words."""
+    """Place, hash and bands of every line of at least ``SHINGLE`` characters."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +84,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                 owners, numbers, hashes, texts = [], [], [], {}
                 for row, text in enumerate(part.column(2)):
                     for number, line in enumerate((text.as_py() or b"").split(b"\n")):
-                        if len(line.split(None, LEAST_WORDS)) >= LEAST_WORDS:
+                        if len(line.decode("utf-8", "replace")) >= SHINGLE:
                             owners.append(row)
                             numbers.append(number)
                             hashes.append(xxhash.xxh64_intdigest(line, 42))
@@ -185,9 +184,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of each group of equal or similar lines, the one in the document with the
     smallest id stays (documents without an id come first, then by position).
-    Lines of fewer than ``LEAST_WORDS`` words stay. A document that loses all
-    its lines stays with an empty text, a NULL text stays NULL, and rows with
-    equal id and text count as one document and keep the same lines.
+    Lines of fewer than ``SHINGLE`` characters, such as blank ones between
+    paragraphs, stay. A document that loses all its lines stays with an empty
+    text, a NULL text stays NULL, and rows with equal id and text count as one
+    document and keep the same lines.
     """
     lines = stored(_signed(docs), "lines")
     similar = stored(similar_lines(docs, lines), "similar-lines")

@@ -180,7 +180,16 @@ def test_similar_lines_stay_once(spark):
         (3, base[0], "", "", "", "", ""), (4, "short one", "", "", "", "", ""), (5, None, "", "", "", "", ""),
     ]
     found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found == {1: rows[0][1], 2: "\nshort one\nx x x x x new line here", 3: "", 4: "short one", 5: None}
+    assert found == {1: rows[0][1], 2: "\nshort one\nx x x x x new line here", 3: "", 4: "", 5: None}
+
+
+def test_repeated_lines_of_few_words_stay_once(spark):
+    # Made up: a notice, an address, Chinese without spaces, and lines below eight characters.
+    repeated = ["All rights reserved.", "https://example.org/a/long/path?with=parameters", "这一行没有空格但是重复出现"]
+    short = ["", "七个字的一行吧", "Yes."]
+    rows = [(i, "\n".join([*repeated, *short]), "", "", "", "", "") for i in range(3)]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: rows[0][1], 1: "\n".join(short), 2: "\n".join(short)}
 
 
 def test_large_groups_of_lines_are_compared_in_blocks(spark, monkeypatch):
