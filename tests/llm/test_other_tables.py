@@ -60,8 +60,8 @@ def test_rotation_trains_on_one_speaker_at_a_time(spark):
     found = chat.rotate_perspectives(table).collect()
     trained = {(r.conv_id, r.part, r.perspective, tuple(r.text[s.start : s.end] for s in r.trained)) for r in found}
     assert trained == {
-        (1, 0, "Ann", ("Hi", "")), (1, 0, "Bo", ("Hello 😀",)), (1, 0, "Cy", ("x",)), (1, 1, "Bo", ("late",)),
-        (None, 0, "Ann", ("alone",)), (None, 0, "Ann", ("too",)), (2, None, "unknown", ("who?",)),
+        (1, 0, "Ann", ("Hi", "")), (1, 0, "Bo", ("Hello 😀", "late")), (1, 0, "Cy", ("x",)),
+        (None, 0, "Ann", ("alone",)), (None, 0, "Ann", ("too",)), (2, 0, "unknown", ("who?",)),
     }
     text = next(r.text for r in found if r.perspective == "Bo" and r.part == 0)
     assert text.startswith("<|system|>\nBe kind.<|end|>\n<|user name=Ann|>\nHi<|end|>\n<|assistant|>\nHello 😀<|end|>\n")
@@ -74,6 +74,21 @@ def test_many_messages_under_one_number_are_split(spark, monkeypatch):
     assert len(found) > 10 and sum(len(r.trained) for r in found) == 200
 
 
+def test_later_parts_of_a_dialogue_start_with_context(spark, monkeypatch):
+    monkeypatch.setattr(chat, "MESSAGES", 10)
+    monkeypatch.setattr(chat, "CONTEXT", 3)
+    # A made-up dialogue: a system message, then questions and answers.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, ["Bo", "Ann"][i % 2], f"turn {i}") for i in range(1, 35)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(7)
+    found = {(r.part, r.perspective): r for r in chat.rotate_perspectives(table).collect()}
+    assert set(found) == {(part, name) for part in range(4) for name in ("Ann", "Bo")}
+    for (part, name), r in found.items():
+        shown = [0, *range(max(1, 10 * part - 3), min(35, 10 * part + 10))]
+        assert [m.split("|>\n")[1] for m in r.text.split(chat.END)[:-1]] == [turns[i][3] for i in shown]
+        own = [text for _, i, speaker, text in turns if speaker == name and i // 10 == part]
+        assert [r.text[s.start : s.end] for s in r.trained] == own
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_archives_keep_every_payload(spark, tmp_path, version):
     # Made-up captures: equal payloads, an empty one, and one that is cut off.
