@@ -12,8 +12,11 @@ holds no state, so a batch costs what its own lines cost. Re-running a batch
 after a failure overwrites its own partitions: each line counts once.
 
 Closing: a window is closed once lines received ``CLOSE_AFTER`` past its end
-have arrived. No line that comes later can still be kept for it. Logged times
-have no say in this, so a server whose clock runs ahead closes nothing.
+have arrived. No line received later can still be kept for it. Logged times
+have no say in this, so a server whose clock runs ahead closes nothing. Files
+of a backlog may come out of order, so a batch can still hold lines for a closed
+window. That window is then closed again with all its counts, and readers take
+what was written last.
 """
 
 from __future__ import annotations
@@ -72,7 +75,9 @@ def start_counting(
     ``count`` aggregates the kept rows of a batch and keeps their ``date``. If
     ``closed`` is given, it gets the partial counts of the windows (of length
     ``window``) that a batch closes, and its result is appended to the table of
-    closed windows. Each window is handed to it exactly once.
+    closed windows. A window is handed to it once, and again with all its counts
+    if a later batch adds lines received before it closed. ``closed`` keeps the
+    ``window_start``; :func:`read_closed` returns the last result of each window.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -85,8 +90,18 @@ def start_counting(
         newest = max((x for x in (before, newest) if x is not None), default=None)
         _write_batch(spark.createDataFrame([(newest,)], "newest long"), f"{run_path}/received", batch_id)
         counts = read_if_written(spark, f"{run_path}/counts")
-        if newest is not None and counts is not None:
-            _write_batch(closed(_closed_between(counts, before, newest, window)), f"{run_path}/closed", batch_id)
+        if newest is None or counts is None:
+            return
+        closing = _closed_between(counts, before, newest, window)
+        if before is not None:
+            late = counts.where((F.col("_batch") == batch_id) & _closed_by(before, window))
+            late = late.select("date", "window_start").distinct()
+            dates = [row.date for row in late.select("date").distinct().collect()]
+            if dates:
+                _write_batch(late.select("window_start"), f"{run_path}/reopened", batch_id)
+                again = counts.where(F.col("date").isin(dates)).join(late, ["date", "window_start"], "left_semi")
+                closing = closing.unionByName(again)
+        _write_batch(closed(closing), f"{run_path}/closed", batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", f"{run_path}/checkpoint").foreachBatch(write)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -111,20 +126,23 @@ def _newest_received(spark: SparkSession, run_path: str, batch_id: int) -> int |
 def _closed_between(counts: DataFrame, before: int | None, newest: int, window: timedelta) -> DataFrame:
     """Counts of the windows closed by ``newest`` but not yet by ``before``; reads only their dates."""
 
-    def last_start(received: int) -> datetime:
-        return datetime(1970, 1, 1) + timedelta(microseconds=received) - CLOSE_AFTER - window
-
-    def upto(received: int) -> DataFrame:
-        start = last_start(received)
-        return (F.col("date") <= F.lit(start.date())) & (F.col("window_start") <= _wall_clock(start))
-
-    found = counts.where(upto(newest))
+    found = counts.where(_closed_by(newest, window))
     if before is not None:
-        start = last_start(before)
+        start = _last_start(before, window)
         found = found.where((F.col("date") >= F.lit(start.date())) & (F.col("window_start") > _wall_clock(start)))
     return found
 
 
+def _closed_by(received: int, window: timedelta) -> F.Column:
+    """Whether a line received at this time closes the window."""
+    start = _last_start(received, window)
+    return (F.col("date") <= F.lit(start.date())) & (F.col("window_start") <= _wall_clock(start))
+
+
+def _last_start(received: int, window: timedelta) -> datetime:
+    return datetime(1970, 1, 1) + timedelta(microseconds=received) - CLOSE_AFTER - window
+
+
 def _wall_clock(time: datetime) -> F.Column:
     return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
 
@@ -135,8 +153,12 @@ def read_counts(spark: SparkSession, run_path: str, schema: str) -> DataFrame:
 
 
 def read_closed(spark: SparkSession, run_path: str, schema: str) -> DataFrame:
-    """What was appended for closed windows, in the columns of ``schema``."""
-    return _read(spark, f"{run_path}/closed", schema)
+    """The last result of every closed window, in the columns of ``schema``."""
+    closed = _read(spark, f"{run_path}/closed", f"{schema}, _batch long")
+    again = _read(spark, f"{run_path}/reopened", "window_start timestamp_ntz, _batch long")
+    last = again.groupBy("window_start").agg(F.max("_batch").alias("last"))
+    found = closed.join(last, "window_start", "left").where("last IS NULL OR _batch >= last")
+    return found.select(*[c for c in closed.columns if c != "_batch"])
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:

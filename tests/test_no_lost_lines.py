@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -56,6 +57,29 @@ def test_hours_close_by_receipt_and_only_once(spark, tmp_path):
     assert closed == [[], [], [], [(DAY.replace(tzinfo=None), 2)]]
 
 
+def test_backlog_out_of_order_reaches_closed_windows(spark, tmp_path):
+    hour, later = DAY.replace(tzinfo=None), DAY + dt.timedelta(hours=40)
+    # Files in the order they are read: the newest comes before most of the first hour's.
+    batches = [[(DAY, 500)], [(later, 200)], [(DAY, 404), (DAY, 200)], [(DAY, 404)], [(DAY, 200)] * 4]
+    for rows in batches:
+        rows = [(at, line(at, status)) for at, status in rows]
+        table(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "access_lines.parquet"))
+        time.sleep(0.01)
+
+    def run(name, count, closed):
+        stream = common.read_line_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+        common.start_counting(stream, str(tmp_path / name), count, closed=closed).awaitTermination()
+        return str(tmp_path / name)
+
+    hours = run("hours", windows.count_not_found_per_hour, windows.hourly_totals)
+    assert [tuple(r) for r in common.read_closed(spark, hours, windows.HOURS).collect()] == [(hour, 2)]
+
+    # Three errors in eight requests: a spike above 0.2 that is none above 0.5.
+    for share, alerts in [(0.2, [8]), (0.5, [])]:
+        found = run(f"alerts-{share}", windows.count_errors_per_5min, lambda x: windows.error_spikes(x, 1, share))
+        assert [r.requests for r in common.read_closed(spark, found, windows.ALERTS).collect()] == alerts
+
+
 def test_closing_windows_reads_only_their_dates(spark, tmp_path):
     counts = spark.createDataFrame([(DAY.date(), DAY.replace(tzinfo=None), 1)], "date date, " + windows.HOURS)
     counts.write.partitionBy("date").parquet(str(tmp_path / "counts"))
