@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import chat, lines, mixing, packing, quality, search, simhash
+from logscope.llm import byte_pairs, chat, lines, mixing, packing, phrases, quality, search, simhash, vector_codes
 from logscope.llm import personal_data as personal_data_spans
 
 
@@ -84,3 +84,37 @@ def speaker_examples(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, without the lines that repeat an earlier one."""
     return lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that stand out most in the documents of each language."""
+    language = F.coalesce("lang", F.lit("und"))
+    found = phrases.collocations(_table(spark, folder, "documents"), language)
+    return found.withColumnRenamed("group", "lang").withColumn("rank", F.col("rank").cast("long"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as sixteen bytes, with the error that this brings about."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    codebooks = vector_codes.fit_codebooks(vectors)
+    encoded = vector_codes.with_label_errors(vector_codes.encode_vectors(vectors, codebooks))
+    return encoded.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens and of the text that they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encoded = _table(spark, folder, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("tokens"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("tokens"), ranks), 256).alias("decoded_sha256"),
+    )
