@@ -47,3 +47,14 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to a new run folder and read it back.
+
+    Later steps start from the table, also if executors are lost, and Spark
+    knows its real size when it plans their joins.
+    """
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
