@@ -2,17 +2,21 @@
 
 A vocabulary gives each token a rank. A text is split into words; in each word
 the neighbouring tokens whose union has the lowest rank merge, the leftmost
-first, until no union is a token. The merges in waiting are kept by rank, and
-two levels of bitmaps tell the lowest rank in use. So a word of any length, such
-as a long run of encoded data, takes little more time than its length.
+first, until no union is a token.
+
+All new words of some texts merge together. Their tokens form a linked list over
+the words' bytes. Each rank has a bucket with the positions of unions that wait
+for it, and two levels of bitmaps tell the lowest rank in use. So a word of any
+length, such as a long run of encoded data, takes time in proportion to it.
 """
 
 from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,102 +26,120 @@ from pyspark.sql import functions as F
 
 #: How vocabularies of this kind split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a worker remembers, and the longest of them in bytes.
+#: Words a worker remembers, and the longest of them in characters.
 REMEMBERED, LONGEST = 400_000, 100
+#: Words that are looked up, and merge if they are new, in one go.
+TOGETHER = 500_000
 #: Characters of a text from which its words are split off one by one.
 LONG_TEXT = 1 << 20
-#: Ranks under one bit of the upper bitmap.
-_SPAN = 8
+#: Bits of a rank that the lower bitmaps tell apart.
+LOW_BITS = 8
 
 
 class RankQueue:
-    """Positions by rank; the smallest position of the lowest rank comes first."""
+    """Positions in buckets by rank; the bucket of the lowest rank comes first."""
 
     def __init__(self) -> None:
-        self._spans, self._ranks = 0, {}
-        self._positions: dict[int, list[int]] = {}
-
-    def __bool__(self) -> bool:
-        return self._spans > 0
-
-    def push(self, rank: int, position: int) -> None:
-        held = self._positions.get(rank)
-        if held:
-            heappush(held, position)
-            return
-        self._positions[rank] = [position]
-        span = rank >> _SPAN
-        self._ranks[span] = self._ranks.get(span, 0) | 1 << (rank & (1 << _SPAN) - 1)
-        self._spans |= 1 << span
-
-    def pop(self) -> tuple[int, int]:
-        span = _lowest_bit(self._spans)
-        ranks = self._ranks[span]
-        rank = span << _SPAN | _lowest_bit(ranks)
-        held = self._positions[rank]
-        position = heappop(held)
-        if not held:
-            self._ranks[span] = ranks & ranks - 1
-            if not self._ranks[span]:
-                self._spans &= self._spans - 1
-        return rank, position
-
-
-def _lowest_bit(bits: int) -> int:
-    return (bits & -bits).bit_length() - 1
-
-
-def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Tokens of one word, which is merged by itself.
-
-    Tokens are a linked list over their first bytes. A position in the queue
-    whose union has changed since is out of date and skipped.
+        self.buckets: dict[int, list[int]] = {}
+        self._low, self._high = {}, 0
+
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Start the bucket of a rank that has none."""
+        self.buckets[rank] = positions
+        high = rank >> LOW_BITS
+        self._low[high] = self._low.get(high, 0) | 1 << (rank & (1 << LOW_BITS) - 1)
+        self._high |= 1 << high
+
+    def pop(self) -> tuple[int, list[int]] | None:
+        """The lowest rank and its positions in order; None when all are gone."""
+        if not self._high:
+            return None
+        high = (self._high & -self._high).bit_length() - 1
+        low = self._low[high]
+        rank = high << LOW_BITS | (low & -low).bit_length() - 1
+        self._low[high] = low = low & low - 1
+        if not low:
+            self._high &= self._high - 1
+        positions = self.buckets.pop(rank)
+        positions.sort()
+        return rank, positions
+
+
+def _byte_unions(data: bytes, gaps: bytearray, ranks: dict[bytes, int]) -> np.ndarray:
+    """The rank of each byte's union with the next one; -1 if there is none."""
+    table = np.full(1 << 16, -1)
+    for token, rank in ranks.items():
+        if len(token) == 2:
+            table[token[0] << 8 | token[1]] = rank
+    codes, gap = np.frombuffer(data, np.uint8).astype(np.int64), np.frombuffer(gaps, bool)
+    return np.append(np.where(gap[:-1] | gap[1:], -1, table[codes[:-1] << 8 | codes[1:]]), -1)
+
+
+def merged(words: list[bytes], ranks: dict[bytes, int]) -> Iterator[list[int]]:
+    """The tokens of each word, all merged together.
+
+    Before, between and after the words lies one position that is in no union.
+    ``union`` has the rank of each token's union with the next one, or -1. A
+    position in the queue whose union has changed since is out of date.
     """
-    if word in ranks:
-        return [ranks[word]]
-    size = len(word)
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    union: list[int | None] = [ranks.get(word[i : i + 2]) for i in range(size - 1)] + [None]
+    data = b"\0" + b"\0".join(words) + b"\0"
+    gaps = bytearray(len(data))
+    at = 0
+    for word in words:
+        gaps[at] = 1
+        at += len(word) + 1
+    gaps[at] = 1
+    after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
+    union = _byte_unions(data, gaps, ranks)
     waiting = RankQueue()
-    for position, rank in enumerate(union):
-        if rank is not None:
-            waiting.push(rank, position)
-    while waiting:
-        rank, left = waiting.pop()
-        if union[left] != rank:
-            continue
-        right = after[left]
-        end = after[right]
-        after[left], union[right] = end, None
-        if end < size:
-            before[end] = left
-        for start, stop in ((left, after[end] if end < size else None), (before[left], end)):
-            if start < 0:
+    order = np.argsort(union, kind="stable")
+    found, starts = np.unique(union[order], return_index=True)
+    for rank, positions in zip(found.tolist(), np.split(order, starts[1:])):
+        if rank >= 0:
+            waiting.open(rank, positions.tolist())
+    union, buckets, find = union.tolist(), waiting.buckets, ranks.get
+    while lowest := waiting.pop():
+        rank, positions = lowest
+        for done, left in enumerate(positions, 1):
+            if union[left] != rank:
                 continue
-            union[start] = found = ranks.get(word[start:stop]) if stop is not None else None
-            if found is not None:
-                waiting.push(found, start)
-    tokens, at = [], 0
-    while at < size:
-        tokens.append(ranks[word[at : after[at]]])
-        at = after[at]
-    return tokens
-
-
-class _Tokens(dict):
-    """Tokens of words as unsigned 32-bit little-endian integers."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-
-    def __missing__(self, word: str) -> bytes:
-        text = word.encode()
-        tokens = array("I", merged(text, self._ranks)).tobytes()
-        if len(text) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = tokens
-        return tokens
+            right = after[left]
+            after[left] = end = after[right]
+            before[end] = left
+            union[right] = union[left] = -1
+            start = before[left]
+            lower = False
+            if not gaps[end]:
+                new = find(data[left : after[end]])
+                if new is not None:
+                    union[left] = new
+                    if new in buckets:
+                        buckets[new].append(left)
+                    else:
+                        waiting.open(new, [left])
+                        lower = new < rank
+            if not gaps[start]:
+                new = find(data[start:end])
+                if new is None:
+                    union[start] = -1
+                else:
+                    union[start] = new
+                    if new in buckets:
+                        buckets[new].append(start)
+                    else:
+                        waiting.open(new, [start])
+                        lower |= new < rank
+            if lower:  # it goes first; only the lowest rank's bucket can be in hand
+                waiting.open(rank, positions[done:])
+                break
+    at = 1
+    for word in words:
+        end, tokens = at + len(word), []
+        while at < end:
+            tokens.append(ranks[data[at : after[at]]])
+            at = after[at]
+        yield tokens
+        at = end + 1
 
 
 class Vocabulary:
@@ -126,15 +148,52 @@ class Vocabulary:
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self._tokens, self._words = _Tokens(self.ranks), regex.compile(WORDS)
         self._texts = {rank: token for token, rank in self.ranks.items()}
-
-    def encode(self, text: str) -> bytes:
+        self._split = regex.compile(WORDS)
+        # Tokens of words as unsigned 32-bit little-endian integers.
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's tokens as unsigned 32-bit little-endian integers."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        held: list[tuple[int, list[str]]] = []
+        size = 0
+        for i, text in enumerate(texts):
+            for words in self._words(text):
+                held.append((i, words))
+                size += len(words)
+                if size >= TOGETHER:
+                    self._look_up(held, found)
+                    held, size = [], 0
+        self._look_up(held, found)
+        return [b"".join(parts) for parts in found]
+
+    def _words(self, text: str) -> Iterator[list[str]]:
         if len(text) < LONG_TEXT:
-            words = self._words.findall(text)
-        else:
-            words = (match[0] for match in self._words.finditer(text))
-        return b"".join(map(self._tokens.__getitem__, words))
+            yield self._split.findall(text)
+            return
+        words = (match[0] for match in self._split.finditer(text))
+        while part := list(islice(words, TOGETHER)):
+            yield part
+
+    def _look_up(self, held: list[tuple[int, list[str]]], found: list[list[bytes]]) -> None:
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        new = list(set().union(*[words for _, words in held]).difference(self._known))
+        texts = [word.encode() for word in new]
+        rest = []
+        for word, text in zip(new, texts):
+            if text in self.ranks:  # a whole token never splits
+                self._known[word] = array("I", [self.ranks[text]]).tobytes()
+            else:
+                rest.append((word, text))
+        for (word, _), tokens in zip(rest, merged([text for _, text in rest], self.ranks)):
+            self._known[word] = array("I", tokens).tobytes()
+        for i, words in held:
+            found[i].append(b"".join(map(self._known.__getitem__, words)))
+        for word in new:
+            if len(word) > LONGEST:
+                del self._known[word]
 
     def decode(self, tokens: bytes) -> bytes:
         return b"".join(map(self._texts.__getitem__, np.frombuffer(tokens, "<u4").tolist()))
@@ -156,8 +215,11 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = _vocabulary(ranks)
-        return pa.array([own.encode((text.as_py() or b"").decode("utf-8", "replace")) for text in texts], pa.binary())
+        own, found = _vocabulary(ranks), []
+        for at in range(0, len(texts), 1000):
+            part = [(text.as_py() or b"").decode("utf-8", "replace") for text in texts[at : at + 1000]]
+            found += own.encode(part)
+        return pa.array(found, pa.binary())
 
     return encoded(text.cast("binary"))
 

@@ -149,20 +149,41 @@ def test_tokens_are_those_of_the_library_and_decode_to_the_text(spark, ranks, en
     assert table.limit(0).select(byte_pairs.encode(F.col("text"), ranks)).count() == 0
 
 
-def test_texts_split_in_one_go_or_one_by_one_are_equal(ranks, monkeypatch):
+def test_texts_split_in_one_go_or_in_parts_are_equal(ranks, monkeypatch):
     own = byte_pairs.Vocabulary(ranks)
-    text = prose(500)
-    whole = own.encode(text)
+    texts = [prose(500), "", prose(3)]
+    whole = own.encode(texts)
     monkeypatch.setattr(byte_pairs, "LONG_TEXT", 10)
-    assert own.encode(text) == whole and own.decode(whole) == text.encode()
-
-
-def test_the_lowest_rank_and_leftmost_position_come_first():
-    queue = byte_pairs.RankQueue()
-    entries = [(RANDOM.choice([3, 255, 256, 70_000, 70_001]), RANDOM.randrange(1000)) for _ in range(300)]
-    for entry in entries:
-        queue.push(*entry)
-    popped = []
-    while queue:
-        popped.append(queue.pop())
-    assert popped == sorted(entries)
+    monkeypatch.setattr(byte_pairs, "TOGETHER", 7)
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 20)
+    assert own.encode(texts) == whole and [own.decode(part) for part in whole] == [text.encode() for text in texts]
+
+
+def test_a_new_union_of_lower_rank_merges_first():
+    # Made-up ranks: once "ab" is merged, "abc" outranks the second "ab".
+    ranks = {bytes([c]): 100 + c for c in b"abcx"} | {b"ab": 9, b"abc": 5, b"xab": 7, b"ca": 6}
+    words = [b"abcab", b"xabab", b"cabc", b"c"]
+
+    def plain(word: bytes) -> list[int]:
+        parts = [word[i : i + 1] for i in range(len(word))]
+        while True:
+            found = min(((ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks), default=None)
+            if found is None:
+                return [ranks[part] for part in parts]
+            i = found[1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+
+    assert list(byte_pairs.merged(words, ranks)) == [plain(word) for word in words]
+
+
+def test_the_lowest_rank_comes_first_with_its_positions_in_order():
+    queue, expected = byte_pairs.RankQueue(), defaultdict(list)
+    for _ in range(300):
+        rank, position = RANDOM.choice([3, 255, 256, 70_000, 70_001]), RANDOM.randrange(1000)
+        if rank in queue.buckets:
+            queue.buckets[rank].append(position)
+        else:
+            queue.open(rank, [position])
+        expected[rank].append(position)
+    assert [queue.pop() for _ in expected] == [(rank, sorted(expected[rank])) for rank in sorted(expected)]
+    assert queue.pop() is None
