@@ -17,11 +17,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope.operators import (
+    changes,
     clients,
     forecast,
     ingest,
     navigation,
+    networks,
     not_found,
+    overlap,
     pages,
     publishing,
     quality,
@@ -30,7 +33,9 @@ from logscope.operators import (
     robots,
     sessions,
     sketches,
+    templates,
     traffic,
+    trails,
 )
 from logscope.plans import ingest as ingest_plan
 from logscope.plans import merge, nightly, reports
@@ -424,9 +429,44 @@ def not_found_redirects(spark: SparkSession, folder: str) -> DataFrame:
     return pages.not_found_redirects(spark.read.parquet(path))
 
 
+def referer_trails(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each line once, then follow the clicks that led to every request."""
+    lines = merge.summarize_deliveries(_all_lines(spark, folder)).select(*merge.KEY, "value")
+    return trails.referer_trails(storage.stored(trails.clicks(lines), "clicks"))
+
+
+def path_templates(spark: SparkSession, folder: str) -> DataFrame:
+    return templates.path_templates(templates.cut_path_requests(_full_log(spark, folder)))
+
+
+def heavy_networks(spark: SparkSession, folder: str) -> DataFrame:
+    addresses = networks.address_requests(_full_log(spark, folder))
+    return networks.heavy_networks(storage.stored(addresses, "addresses"))
+
+
+def host_return_times(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.host_return_times(storage.stored(changes.first_two_dates(_all_lines(spark, folder)), "first_two_dates"))
+
+
+def error_rate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.error_rate_shifts(changes.hourly_errors(_all_lines(spark, folder)))
+
+
 # Approximate reports
 
 
+def visitor_overlap(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Add the folder's hosts to the daily summaries, then compare all weeks.
+
+    The folder's path names the batches, so adding a folder again replaces them.
+    """
+    state = state or storage.run_folder(spark, "daily_hosts")
+    for name in ("access_lines", "edge_lines"):
+        log = ingest.build_access_log(readers.read_table(spark, folder, name))
+        overlap.add_daily_hosts(log, state, f"{folder.rstrip('/')}/{name}")
+    return overlap.visitor_overlap(overlap.read_daily_hosts(spark, state))
+
+
 def approx_unique_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_unique_hosts(_log(spark, folder))
 

@@ -12,6 +12,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck_connection, duck_rows, rows_of
 from logscope.operators import (
+    changes,
     clients,
     forecast,
     ingest,
@@ -23,10 +24,11 @@ from logscope.operators import (
     robots,
     sessions,
     traffic,
+    trails,
 )
 from logscope.plans import jobs, nightly
 
-SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly]
+SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly, trails, changes]
 
 REPORTS = [
     "parse_access_lines",
@@ -97,6 +99,9 @@ REPORTS = [
     "referer_conversion_paths",
     "page_recommendations",
     "not_found_redirects",
+    "referer_trails",
+    "host_return_times",
+    "error_rate_shifts",
 ]
 
 
