@@ -4,7 +4,8 @@ An ARC file starts with a version block whose last line names the fields of all
 header lines that follow. Each record is such a line, then as many bytes as it
 declares. The converter gives every record what WARC asks for: an identifier, a
 timestamp, a type and digests. Of captures with equal payloads the earliest
-stays whole, and the others become revisits that refer to it.
+stays whole, and the others become revisits that refer to it. Every WARC record
+is a gzip member of its own, so that readers can start at any of them.
 
 An archive file is parsed by one task, so files should have the usual size of
 up to a few hundred megabytes.
@@ -24,7 +25,7 @@ from logscope.llm.frames import stored
 
 ARC_RECORD = (
     "archive string, offset long, url string, ip string, archive_date string, content_type string, "
-    "http_head binary, payload binary, truncated boolean"
+    "http_head binary, payload binary, truncated boolean, kind string"
 )
 WARC_RECORD = (
     "record_id string, record_type string, url string, date string, refers_to string, payload_digest string, "
@@ -47,26 +48,45 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
     return head + end, payload
 
 
+def _arc_header(line: bytes, fields: list[str]) -> dict[str, str] | None:
+    """The fields of a header line; None if it isn't one."""
+    # A URL may hold spaces; the other fields don't.
+    found = dict(zip(fields, line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields) - 1)))
+    numbers = [found.get(name, "") for name in ("archive-date", "archive-length")]
+    return found if all(number.isascii() and number.isdigit() for number in numbers) else None
+
+
 def _arc_records(name: str, content: bytes) -> Iterator[tuple]:
-    file, fields, offset = _opened(content), None, 0
+    file, offset, first, skipped = _opened(content), 0, True, []
+    fields = ["url", "ip-address", "archive-date", "content-type", "archive-length"]
+
+    def malformed() -> Iterator[tuple]:
+        if skipped:
+            text = b"".join(skipped)
+            yield name, offset - len(text), None, None, None, None, b"", text, False, "malformed"
+            skipped.clear()
+
     while line := file.readline():
-        if line.strip():
-            # A URL may hold spaces; the other fields don't.
-            values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", (len(fields) if fields else 5) - 1)
-            size = int(values[-1])
-            block = file.read(size)
-            if fields is None:
-                names = block.decode("utf-8", "replace").rstrip("\n").split("\n")[-1]
-                fields = names.lower().split(" ")
-                found, head, payload = dict(zip(("url", "ip-address", "archive-date", "content-type"), values)), b"", block
+        if skipped or line.strip():
+            found = _arc_header(line, fields)
+            if found is None:
+                skipped.append(line)
             else:
-                found, (head, payload) = dict(zip(fields, values)), _split_http(block)
-            yield (
-                name, offset, found["url"], found["ip-address"], found["archive-date"], found["content-type"],
-                head, payload, len(block) < size,
-            )
-            offset += size
+                yield from malformed()
+                size = int(found["archive-length"])
+                block = file.read(size)
+                kind, (head, payload) = "capture", _split_http(block)
+                if first and found["url"].startswith("filedesc:"):
+                    kind, head, payload = "version", b"", block
+                    fields = block.decode("utf-8", "replace").rstrip("\n").split("\n")[-1].lower().split(" ")
+                yield (
+                    name, offset, found["url"], found["ip-address"], found["archive-date"], found["content-type"],
+                    head, payload, len(block) < size, kind,
+                )
+                offset += size
+            first = False
         offset += len(line)
+    yield from malformed()
 
 
 def _warc_records(name: str, content: bytes) -> Iterator[tuple]:
@@ -112,9 +132,12 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the ARC files (plain or gzip) under ``path``, version blocks included.
+    """Records of the ARC files (plain or gzip) under ``path``.
 
+    ``kind`` is ``version`` for the block that starts a file, else ``capture``.
     A record that its file cuts short comes as far as it goes, ``truncated``.
+    Where a header line should be and isn't one, everything up to the next
+    header line is one ``malformed`` row with these bytes as its payload.
     """
     return _read(spark, path, _arc_records, ARC_RECORD)
 
@@ -129,27 +152,30 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
-def to_warc(records: DataFrame) -> DataFrame:
+def to_warc(records: DataFrame, first_by: Column | None = None) -> DataFrame:
     """``records`` of ARC files as WARC records: one column, ``record``.
 
     Equal payloads of at least ``LEAST_REVISIT`` bytes are kept once, in the
-    earliest capture (then by archive and offset). A version block becomes a
+    earliest capture (then by archive and offset). ``first_by``, an expression
+    over ``records``, puts them in another order. Malformed rows are left out; find
+    them with :func:`read_arc`. A version block becomes a
     ``warcinfo`` record, a capture without HTTP headers a ``resource``. An
     empty payload is stored like any other.
     """
     name = F.md5(F.concat_ws(" ", "archive", "offset", "url", "archive_date"))
     parts = [F.substring(name, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     date = F.regexp_replace("archive_date", r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
-    captures = records.select(
+    captures = records.where("kind != 'malformed'").select(
         "*",
+        (F.lit(0) if first_by is None else first_by).alias("first_by"),
         F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">")).alias("record_id"),
         date.alias("date"),
         F.sha2("payload", 256).alias("digest"),
     )
-    whole = F.col("url").startswith("filedesc:")
+    whole = F.col("kind") == "version"
     shared = captures.where(~whole & (F.octet_length("payload") >= LEAST_REVISIT)).groupBy("digest")
     first = shared.agg(
-        F.count("*").alias("captures"), F.min(F.struct("date", "archive", "offset", "record_id", "url")).alias("first")
+        F.count("*").alias("captures"), F.min(F.struct("first_by", "date", "archive", "offset", "record_id", "url")).alias("first")
     )
     repeated = stored(first.where("captures > 1").select("digest", "first"), "repeated-payloads")
     captures = captures.join(repeated, "digest", "left").withColumn(
@@ -180,13 +206,37 @@ def to_warc(records: DataFrame) -> DataFrame:
         _header("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
     )
-    return captures.select(F.concat(head.cast("binary"), block).cast("string").alias("record"))
+    return captures.select(F.concat(head.cast("binary"), block, F.lit(END)).alias("record"))
+
 
+def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which is 0.
 
-def convert_archives(spark: SparkSession, arc_path: str, warc_path: str) -> DataFrame:
+    A member ends with its size, whose highest byte is 0 below 16 MiB. A larger
+    record gets an empty member after it, which ends with 0 too.
+    """
+    for batch in batches:
+        members, size = [], 0
+        for record in batch.column(0):
+            member = gzip.compress(record.as_py(), 6, mtime=0)
+            members.append((member if not member[-1] else member + gzip.compress(b"", mtime=0))[:-1])
+            size += len(member)
+            if size > 1 << 23:
+                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+                members, size = [], 0
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+
+
+def write_warc(records: DataFrame, path: str) -> None:
+    """Write ``records`` of :func:`to_warc` as WARC files with a gzip member for each."""
+    members = records.mapInArrow(_gzip_members, "member binary")
+    # The text writer puts the missing 0 between and after the members.
+    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+
+
+def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, first_by: Column | None = None) -> DataFrame:
     """Convert the ARC files under ``arc_path`` and return the WARC records written."""
-    records = to_warc(read_arc(spark, arc_path))
-    records.write.option("lineSep", END.decode()).option("compression", "gzip").text(warc_path)
+    write_warc(to_warc(read_arc(spark, arc_path), first_by), warc_path)
     return read_warc(spark, warc_path)
 
 

@@ -51,8 +51,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens go when all are packed into sequences of 2048."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.pack_documents(_table(spark, folder, "documents"), ranks)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    special = packing.special_tokens(f"{tokenizer}.json")
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), f"{tokenizer}.tiktoken", special=special)
     return pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset"
     )

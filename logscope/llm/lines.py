@@ -1,8 +1,9 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
 Every line gets a MinHash signature of its character shingles. Lines that share
-a band of it are candidates; their shingle sets are then compared exactly, and
-union-find joins the similar ones into groups, of which one line stays.
+a band of it are candidates; their shingle sets are then compared exactly, band
+by band, and union-find joins the similar ones into groups, of which one line
+stays. Several bands often hold the same lines, which are then compared once.
 
 Signatures and positions are all that is shuffled for most lines. Only lines
 with candidates, sorted out by a Bloom filter, travel with their text.
@@ -30,7 +31,7 @@ from logscope.llm.frames import document_key, stored, whole_row
 SHINGLE, SIMILARITY = 8, 0.8
 #: At a similarity of 0.8, these bands find 99.5 % of pairs.
 BANDS, ROWS = 10, 4
-#: Lines of one group of candidates that are compared in one go.
+#: Lines of one band that are compared in one go.
 BLOCK = 1000
 
 _LINE = "key_id long, key_hash long, line_no int, line long, bands array<long>"
@@ -111,13 +112,17 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """``node, component``: the lines linked by shared bands."""
+    """``line, band, members``: lines that share a band with others, and how many they are."""
     bands = lines.select("line", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last"))
-    shared = stored(shared.where("first < last").select("band", "first"), "shared-bands")
+    extremes = bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    shared = stored(extremes.where("first < last").select("band"), "shared-bands")
     likely = bands.where(BlockedBloom.of(shared).may_contain(F.col("band")))
-    links = likely.join(shared, "band").where("line != first")
-    return stored(connected_components(links.select(F.col("line").alias("a"), F.col("first").alias("b"))), "line-candidates")
+    held = stored(likely.join(shared, "band").select("line", "band").distinct(), "lines-of-bands")
+    sets = held.groupBy("band").agg(
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("line")).alias("mix"), F.min("line").alias("first"), F.max("line").alias("last")
+    )
+    once = sets.groupBy("members", "mix", "first", "last").agg(F.min("band").alias("band")).select("band", "members")
+    return stored(held.join(stored(once, "distinct-bands"), "band"), "line-candidates")
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,21 +166,21 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``node, component`` for all lines that are similar to another one."""
     candidates = _candidates(lines)
     text = docs.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
-    nodes = candidates.select("node")
-    texts = text.where(BlockedBloom.of(nodes).may_contain(F.col("line"))).groupBy("line").agg(F.min("text").alias("text"))
-    # Large groups of candidates are compared block by block, every two
-    # blocks in a task of their own.
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    likely = text.where(BlockedBloom.of(candidates.select("line").distinct()).may_contain(F.col("line")))
+    texts = likely.groupBy("line").agg(F.min("text").alias("text"))
+    # The lines of a crowded band are compared block by block, every two blocks
+    # in a group of their own.
+    blocks = F.ceil(F.col("members") / BLOCK)
     dealt = (
-        candidates.join(stored(blocks, "large-candidates"), "component", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("component", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        candidates.withColumn("block", F.pmod(F.xxhash64("line"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("line", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    block = ["component", "low", "high"]
-    compared = dealt.join(texts, F.col("node") == F.col("line")).select(*block, "node", "text")
-    sorted_blocks = compared.repartition(*block).sortWithinPartitions(*block)
+    block = ["band", "low", "high"]
+    compared = dealt.join(texts, "line").select(*block, "line", "text")
+    # With a number, Spark keeps the tasks: their work isn't in proportion to their size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_blocks = compared.repartition(tasks, *block).sortWithinPartitions(*block)
     return connected_components(sorted_blocks.mapInPandas(_similar, "a long, b long"))
 
 

@@ -13,6 +13,8 @@ nothing is shuffled and memory doesn't depend on the input's size.
 from __future__ import annotations
 
 import base64
+import json
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -63,10 +65,14 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE vocabulary given as token ranks.
 
     A single space or line break between two words always starts a token, so
-    each word is encoded once and looked up from then on.
+    each word is encoded once and looked up from then on. ``special`` maps texts
+    that are one token by themselves to their ids.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, special: dict[str, int] | None = None):
+        self._special = {text: _packed([token]) for text, token in (special or {}).items()}
+        longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
+        self._marks = re.compile(f"({'|'.join(longest_first)})") if self._special else None
         pairs = (line.split() for line in ranks.splitlines() if line)
         self._encoding = tiktoken.Encoding(
             "ranks",
@@ -78,6 +84,12 @@ class TextEncoder:
         self._break = _packed(self._encoding.encode_ordinary("\n"))
 
     def encode(self, text: str) -> bytes:
+        if self._marks and self._marks.search(text):
+            parts = self._marks.split(text)
+            return b"".join([self._special.get(part) or self._plain(part) for part in parts if part])
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         try:
             return self._break.join([self._line(line.split(" ")) for line in text.split("\n")])
         except _OddSpace:
@@ -88,9 +100,15 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> TextEncoder:
+def _encoder(ranks: bytes, special: tuple[tuple[str, int], ...]) -> TextEncoder:
     """Kept by a worker from one task to the next."""
-    return TextEncoder(ranks)
+    return TextEncoder(ranks, dict(special))
+
+
+def special_tokens(tokenizer_path: str) -> dict[str, int]:
+    """The texts that a tokenizer's JSON file lists as tokens of their own, with their ids."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
 class OpenSequences:
@@ -140,26 +158,33 @@ def pieces_of(size: int, length: int) -> Iterator[tuple[int, int]]:
 
 
 def pack_documents(
-    docs: DataFrame, ranks_path: str, length: int = 2048, end_id: int = 0, open_sequences: int = 2048
+    docs: DataFrame,
+    ranks_path: str,
+    length: int = 2048,
+    end_id: int = 0,
+    open_sequences: int = 2048,
+    special: dict[str, int] | None = None,
 ) -> DataFrame:
     """One row per piece of a document, with its tokens and its place.
 
     ``ranks_path`` is a vocabulary file of token ranks, read here and sent to
-    the tasks. Each document's tokens are followed by ``end_id``. ``tokens``
+    the tasks. ``special`` has the ids of texts that are one token wherever they
+    stand, as from :func:`special_tokens`; without it they are ordinary text.
+    Each document's tokens are followed by ``end_id``. ``tokens``
     holds unsigned 32-bit little-endian integers. A NULL or empty text is a
     document of ``end_id`` alone, repeated rows are packed each on its own, and
     an empty table gives no pieces. Sequence numbers are unique, not dense.
     """
     with open(ranks_path, "rb") as file:
         ranks = file.read()
-    end = _packed([end_id])
+    end, marks = _packed([end_id]), tuple((special or {}).items())
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
          ("tokens", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequences = _encoder(ranks), OpenSequences(length, open_sequences)
+        encoder, sequences = _encoder(ranks, marks), OpenSequences(length, open_sequences)
         first_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):

@@ -192,6 +192,29 @@ def test_repeated_lines_of_few_words_stay_once(spark):
     assert found == {0: rows[0][1], 1: "\n".join(short), 2: "\n".join(short)}
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_lines_near_the_limit_equal_a_full_comparison(spark, monkeypatch, block):
+    monkeypatch.setattr(lines, "BLOCK", block)
+    # Made-up lines, each changed in a few places, so that similarities lie around 0.8.
+    texts = []
+    for _ in range(40):
+        own = list(prose(12))
+        for _ in range(6):
+            texts.append("".join(own))
+            own[RANDOM.randrange(len(own))] = RANDOM.choice("qrstuvw")
+    table = spark.createDataFrame([(i, text, "", "", "", "", "") for i, text in enumerate(texts)], SCHEMA)
+    shingles = [{text[i : i + 8] for i in range(len(text) - 7)} for text in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    kept = {r.doc_id for r in lines.drop_repeated_lines(table).collect() if r.text}
+    expected = {i for i, g in enumerate(group) if i == g}
+    assert expected <= kept and len(kept) <= 1.02 * len(expected)
+
+
 def test_large_groups_of_lines_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 10)
     line = prose(60)
@@ -225,6 +248,19 @@ def test_packed_tokens_are_those_of_the_tokenizer(docs, empty):
     assert packing.pack_documents(empty, ranks).count() == 0
 
 
+def test_special_tokens_are_those_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    special = packing.special_tokens(tokenizer_file("byte_bpe_50k.json"))
+    mark = "<|endoftext|>"
+    texts = [mark, f"in{mark}side a word", f"line\n{mark}\nline", f" {mark} {mark}{mark}", "<|endoftext", "none"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack_documents(table, tokenizer_file("byte_bpe_50k.tiktoken"), special=special).collect()
+    found = {r.doc_id: np.frombuffer(r.tokens, "<u4").tolist() for r in pieces}
+    assert found == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
+
+
 def test_the_fullest_sequence_closes_first():
     places = packing.OpenSequences(10, 2)
     assert [places.place(size) for size in (6, 3, 8, 7, 2, 3)] == [(0, 0), (0, 6), (1, 0), (2, 0), (1, 8), (2, 7)]
