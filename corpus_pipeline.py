@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logscope.llm.frames import stored
 from logscope.llm.lines import drop_repeated_lines
 from logscope.llm.mixing import mix_sources
-from logscope.llm.packing import pack_documents
+from logscope.llm.packing import pack_documents, special_tokens
 from logscope.llm.quality import keep_good_documents
 from logscope.llm.simhash import drop_near_duplicates
 
@@ -44,7 +44,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The tokens of all documents and their places in the training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_documents(docs, f"{tokenizer}.tiktoken", special=special_tokens(f"{tokenizer}.json"))
 
 
 STAGES = [
