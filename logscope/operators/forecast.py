@@ -9,23 +9,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logscope.functions import clf
+from logscope.operators import ingest
 from logscope.operators.ingest import PARSED_LINES_SQL
 
 HOURS_PER_WEEK = 168
 
 
+def dated_near_receipt(lines: DataFrame, days_late: int | None = 30) -> DataFrame:
+    """Log rows whose time fits the time of their receipt.
+
+    A row dated more than a day after it was received comes from a wrong clock,
+    and so, most likely, does one dated over ``days_late`` days before. Old logs
+    that were received late need a higher limit, or None.
+    """
+    instant, received = clf.instant_epoch_seconds("time", "offset_seconds"), F.unix_seconds("received_at")
+    rows = ingest.log_rows(lines).where(instant <= received + 86400)
+    if days_late is not None:
+        rows = rows.where(instant >= received - days_late * 86400)
+    return rows.select(*ingest.LOG_FIELDS)
+
+
 def hourly_requests(log: DataFrame) -> DataFrame:
-    """Requests per wall-clock hour over the log's whole span, gaps as 0."""
+    """Requests per wall-clock hour over the log's whole span, gaps as 0.
+
+    A gap is cut into months before its hours are listed, so that even one of
+    thousands of years, as a wrong clock may leave, fits into memory.
+    """
     counts = log.groupBy(F.date_trunc("hour", "time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests")
     )
     # Each counted hour also yields the empty hours up to the next counted one.
-    hour = F.expr("INTERVAL 1 HOUR")
+    hour, month = F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 MONTH")
     following = F.lead("hour_start").over(Window.orderBy("hour_start"))
     until = F.coalesce(following - hour, F.col("hour_start"))
-    hours = counts.select("hour_start", "requests", until.alias("until")).select(
-        F.col("hour_start").alias("counted"), "requests", F.explode(F.sequence("hour_start", "until", hour)).alias("hour_start")
+    months = counts.select("*", until.alias("until")).select(
+        F.col("hour_start").alias("counted"), "requests", "until",
+        F.explode(F.sequence(F.date_trunc("month", "hour_start"), "until", month)).alias("month"),
     )
+    inside = F.sequence(F.greatest("counted", "month"), F.least("until", F.col("month") + month - hour), hour)
+    hours = months.select("counted", "requests", F.explode(inside).alias("hour_start"))
     requests = F.when(F.col("hour_start") == F.col("counted"), F.col("requests")).otherwise(0)
     return hours.select("hour_start", requests.alias("requests"))
 

@@ -489,7 +489,7 @@ def sampled_status_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     path = storage.run_folder(spark, "hourly_requests")
-    forecast.hourly_requests(_log(spark, folder)).write.parquet(path)
+    forecast.hourly_requests(forecast.dated_near_receipt(_lines(spark, folder))).write.parquet(path)
     return forecast.request_volume_forecast(spark.read.parquet(path))
 
 

@@ -164,3 +164,25 @@ def test_clusters_tell_crawlers_proxies_and_visitors_apart(spark):
         found.setdefault(host.rstrip("0123456789"), set()).add(cluster)
     assert sorted(len(c) for c in found.values()) == [1, 1, 1]
     assert len(set.union(*found.values())) == 3
+
+
+def test_wrong_clocks_change_no_forecast(spark, folder, tmp_path):
+    # Made-up lines from servers whose clocks are years ahead and behind.
+    lines = spark.read.parquet(f"{folder}/access_lines.parquet")
+    wrong = spark.createDataFrame(
+        [("w/f", i, f'h - - [01/Jan/{year}:00:00:00 +0000] "GET / HTTP/1.1" 200 1') for i, year in enumerate((1970, 2031, 9999))],
+        "log_file string, line_no long, value string",
+    ).withColumn("received_at", F.lit("2024-07-01 00:00:00").cast("timestamp"))
+    lines.unionByName(wrong).write.parquet(str(tmp_path / "access_lines.parquet"))
+    expected = rows_of(jobs.request_volume_forecast(spark, folder))
+    assert len(expected) == 168 and rows_of(jobs.request_volume_forecast(spark, str(tmp_path))) == expected
+    series = forecast.hourly_requests(jobs._log(spark, str(tmp_path)))
+    assert series.agg(F.sum("requests")).first()[0] == jobs._log(spark, str(tmp_path)).count()
+
+
+def test_no_labels_give_no_scores_and_no_hosts_no_clusters(spark, folder):
+    lines, labels = readers.read_access_lines(spark, folder), readers.read_host_labels(spark, folder)
+    assert robots.robot_host_classifier(lines, labels.where("label = 'robot'")).count() == 0
+    assert robots.robot_host_classifier(lines.limit(0), labels).count() == 0
+    clusters = robots.host_behavior_clusters(robots.host_features(lines.limit(0)))
+    assert clusters.count() == 0 and "cluster_hosts" in clusters.columns
