@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 #: How vocabularies of this kind split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a worker remembers, and the longest of them in characters.
+#: After this many words a worker forgets those it hasn't met among the last as
+#: many; longer words than this many characters aren't kept at all.
 REMEMBERED, LONGEST = 400_000, 100
 #: Words that are looked up, and merge if they are new, in one go.
 TOGETHER = 500_000
@@ -152,6 +153,7 @@ class Vocabulary:
         self._split = regex.compile(WORDS)
         # Tokens of words as unsigned 32-bit little-endian integers.
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's tokens as unsigned 32-bit little-endian integers."""
@@ -178,8 +180,11 @@ class Vocabulary:
 
     def _look_up(self, held: list[tuple[int, list[str]]], found: list[list[bytes]]) -> None:
         if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = list(set().union(*[words for _, words in held]).difference(self._known))
+            self._earlier, self._known = self._known, {}
+        missing = set().union(*[words for _, words in held]).difference(self._known)
+        met = missing.intersection(self._earlier)
+        self._known.update((word, self._earlier[word]) for word in met)
+        new = list(missing - met)
         texts = [word.encode() for word in new]
         rest = []
         for word, text in zip(new, texts):
