@@ -1,11 +1,14 @@
 """Quality rules whose thresholds limit how many good documents they reject.
 
 Each rule compares one measure of a text with a cutoff. Cutoffs come from
-documents labelled good or bad: going from the laxest to the strictest, a
-cutoff counts as safe while an exact binomial test shows that it rejects less
-than the allowed share of good documents. Every stratum (a language, say) has
-its own cutoffs, and the tests are corrected for the number of strata and
-rules, so all the limits hold together with the stated confidence.
+documents labelled good or bad: they are tightened step by step, all rules in
+turn, while an exact binomial test shows that the rules together reject less
+than the allowed share of good documents. The steps follow from the bad
+documents alone and end at the first failed test, so they need no correction.
+Every stratum (a language, say) has its own cutoffs, and the tests are corrected
+for the number of strata, so all the limits hold together with the stated
+confidence. With four strata, about 90 good documents are enough for cutoffs
+that reject none of them.
 """
 
 from __future__ import annotations
@@ -139,50 +142,65 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, limit: RiskLimit = Risk
     """One row per stratum: ``stratum`` and a cutoff (or NULL) for each rule.
 
     ``measured`` has ``doc_id``, ``stratum`` and the measures; ``labels`` has
-    ``doc_id`` and ``quality`` (1 good, 0 bad; NULL is no label). Among the
-    safe cutoffs of a rule, the one that rejects most bad documents less good
-    ones is taken, the laxest if several do. A rule without a safe or useful
-    cutoff, for lack of labels say, gets NULL and rejects nothing.
+    ``doc_id`` and ``quality`` (1 good, 0 bad; NULL is no label). Of the safe
+    steps, the one that rejects most bad documents less good ones is taken, the
+    laxest if several do. A stratum without a safe or useful step, for lack of
+    labels say, gets NULL for every rule and rejects nothing.
     """
     values = _values()
+    # How many cutoffs of a rule a document passes: the first ones are the laxest.
+    passed = [
+        sum((values[name] <= cutoff).cast("int") for cutoff in cutoffs).alias(name)
+        for name, (_, cutoffs) in RULES.items()
+    ]
     labelled = measured.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id").where(
         ~base_failed()
     )
-    rejections = [
-        F.count_if((F.col("quality") == quality) & (values[name] > cutoff)).alias(f"{name}_{i}_{quality}")
-        for name, (_, cutoffs) in RULES.items()
-        for i, cutoff in enumerate(cutoffs)
-        for quality in (0, 1)
-    ]
-    # A few counts for each stratum; what follows works on these alone.
+    # At most 6 ** 5 combinations for each stratum, however many labels there are.
     counts = stored(
-        labelled.groupBy("stratum").agg(F.count_if(F.col("quality") == 1).alias("good"), *rejections),
+        labelled.select("stratum", "quality", *passed).groupBy("stratum", "quality", *RULES).agg(F.count("*").alias("docs")),
         "cutoff-counts",
     )
-    share = limit.share / len(RULES)
-    chance = (1 - limit.confidence) / (len(RULES) * max(counts.count(), 1))
-    rules = {name: cutoffs for name, (_, cutoffs) in RULES.items()}
-
-    def choose(batches):
-        for batch in batches:
-            chosen = {"stratum": batch["stratum"]}
-            for name, cutoffs in rules.items():
-                chosen[name] = pd.Series([_cutoff(row, name, cutoffs, share, chance) for _, row in batch.iterrows()], dtype=float)
-            yield pd.DataFrame(chosen)
-
-    return stored(
-        counts.mapInPandas(choose, "stratum string, " + ", ".join(f"{name} double" for name in rules)), "cutoffs"
-    )
+    chance = (1 - limit.confidence) / max(counts.select("stratum").distinct().count(), 1)
+    cutoffs = {name: cutoffs for name, (_, cutoffs) in RULES.items()}
 
+    def choose(counts: pd.DataFrame) -> pd.DataFrame:
+        chosen = {"stratum": counts["stratum"].iloc[0]}
+        for name, step in _safe_step(counts, cutoffs, limit.share, chance).items():
+            chosen[name] = np.nan if step is None else cutoffs[name][step]
+        return pd.DataFrame([chosen])
 
-def _cutoff(counts: pd.Series, name: str, cutoffs: tuple[float, ...], share: float, chance: float) -> float | None:
-    best, gain = None, 0
-    for i, cutoff in enumerate(cutoffs):
-        bad, good = counts[f"{name}_{i}_0"], counts[f"{name}_{i}_1"]
-        if binomial_at_most(int(good), int(counts["good"]), share) > chance:
-            break  # stricter cutoffs aren't tested, so the order needs no correction
-        if bad - good > gain:
-            best, gain = cutoff, bad - good
+    schema = "stratum string, " + ", ".join(f"{name} double" for name in RULES)
+    return stored(counts.groupBy("stratum").applyInPandas(choose, schema), "cutoffs")
+
+
+def _safe_step(
+    counts: pd.DataFrame, cutoffs: dict[str, tuple[float, ...]], share: float, chance: float
+) -> dict[str, int | None]:
+    """The position of each rule's cutoff (None: no cutoff) after the best safe step.
+
+    ``counts`` has one row per ``quality`` and combination of cutoffs passed,
+    with its ``docs``. A step tightens one rule by one cutoff. Steps that reject
+    no further bad document are left out.
+    """
+    docs, good = counts["docs"].to_numpy(), counts["quality"].to_numpy() == 1
+    trials = int(docs[good].sum())
+    rejected = np.zeros(len(counts), bool)
+    step: dict[str, int | None] = dict.fromkeys(cutoffs)
+    best, gain = dict(step), 0
+    for position in range(max(map(len, cutoffs.values()))):
+        for name in cutoffs:
+            if position >= len(cutoffs[name]):
+                continue
+            tighter = rejected | (counts[name].to_numpy() <= position)
+            if not (tighter & ~rejected & ~good).any():
+                continue
+            rejected, step[name] = tighter, position
+            lost, caught = int(docs[rejected & good].sum()), int(docs[rejected & ~good].sum())
+            if binomial_at_most(lost, trials, share) > chance:
+                return best
+            if caught - lost > gain:
+                best, gain = dict(step), caught - lost
     return best
 
 

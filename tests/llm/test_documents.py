@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -167,6 +168,34 @@ def test_cutoffs_keep_the_promised_share_of_good_documents(spark):
     assert unlabelled.where("not kept and not base_failed").count() == 0
 
 
+def test_a_hundred_good_labels_are_enough(spark):
+    # Made up: four languages with 100 good and 10 bad labelled documents, one with too few.
+    def text(good: bool) -> str:
+        return prose(40) if good else " ".join(word + "##" for word in prose(40).split())
+
+    langs = ["en", "de", "fr", None] * 110 + ["es"] * 30
+    rows = [(i, text(i // 4 % 11 > 0), lang, "", "", "", "") for i, lang in enumerate(langs)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    labelled = table.select("doc_id", (F.floor(F.col("doc_id") / 4) % 11 > 0).cast("int").alias("quality"))
+    kept = {row.doc_id: row.kept for row in quality.judge_quality(table, labelled).collect()}
+    assert kept == {i: lang == "es" or i // 4 % 11 > 0 for i, lang in enumerate(langs)}
+
+
+def test_rejected_good_documents_stay_within_the_limit():
+    # Labels drawn at random from a known law, so that the true share of good documents lost is known.
+    generator, cutoffs, chance, failures = np.random.default_rng(3), {"a": (3.0, 2.0, 1.0), "b": (3.0, 2.0, 1.0)}, 0.05, 0
+    passed = [0.01, 0.02, 0.04, 0.93]  # chance to pass 0, 1, 2 or all cutoffs of a rule
+    for _ in range(400):
+        good = pd.DataFrame({name: generator.choice(4, 300, p=passed) for name in cutoffs}).assign(quality=1)
+        bad = pd.DataFrame({name: generator.choice(4, 100) for name in cutoffs}).assign(quality=0)
+        counts = pd.concat([good, bad]).value_counts().rename("docs").reset_index()
+        kept = 1.0
+        for name, step in quality._safe_step(counts, cutoffs, 0.05, chance).items():
+            kept *= 1 - (sum(passed[: step + 1]) if step is not None else 0)
+        failures += 1 - kept > 0.05
+    assert failures <= 400 * chance + 3 * (400 * chance) ** 0.5
+
+
 def test_binomial_test_is_exact():
     assert quality.binomial_at_most(2, 10, 0.3) == pytest.approx(0.3827827864)
     assert quality.binomial_at_most(10, 10, 0.3) == 1.0
