@@ -192,6 +192,15 @@ ALL_PARSED_LINES_SQL = PARSED_LINES_SQL.replace(
     "FROM access_lines", "FROM (FROM access_lines UNION ALL BY NAME FROM edge_lines)"
 )
 
+
+def each_line_once_sql(parsed: str) -> str:
+    """``ALL_PARSED_LINES_SQL`` over the earliest delivery of every line alone."""
+    lines = "(FROM access_lines UNION ALL BY NAME FROM edge_lines)"
+    once = f"""(SELECT * FROM {lines} QUALIFY row_number() OVER (
+         PARTITION BY log_file, line_no ORDER BY received_at, value NULLS LAST) = 1)"""
+    return parsed.replace(lines, once)
+
+
 PARSE_ACCESS_LINES_SQL = PARSED_LINES_SQL + """
 SELECT log_file, line_no, host, "timestamp", path, status, content_size FROM parsed
 """

@@ -21,6 +21,8 @@ from logscope.operators import (
     clients,
     forecast,
     ingest,
+    intervals,
+    links,
     navigation,
     networks,
     not_found,
@@ -435,6 +437,16 @@ def referer_trails(spark: SparkSession, folder: str) -> DataFrame:
     return trails.referer_trails(storage.stored(trails.clicks(lines), "clicks"))
 
 
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each line once, then set failed clicks against the last success of their target."""
+    lines = merge.summarize_deliveries(_all_lines(spark, folder)).select("value")
+    return links.broken_links(storage.stored(links.link_outcomes(lines), "link_outcomes"))
+
+
+def periodic_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.periodic_clients(intervals.active_minutes(_all_lines(spark, folder)))
+
+
 def path_templates(spark: SparkSession, folder: str) -> DataFrame:
     return templates.path_templates(templates.cut_path_requests(_full_log(spark, folder)))
 

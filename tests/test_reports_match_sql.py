@@ -16,6 +16,8 @@ from logscope.operators import (
     clients,
     forecast,
     ingest,
+    intervals,
+    links,
     not_found,
     pages,
     quality,
@@ -28,7 +30,7 @@ from logscope.operators import (
 )
 from logscope.plans import jobs, nightly
 
-SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly, trails, changes]
+SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly, trails, changes, intervals, links]
 
 REPORTS = [
     "parse_access_lines",
@@ -102,6 +104,8 @@ REPORTS = [
     "referer_trails",
     "host_return_times",
     "error_rate_shifts",
+    "broken_links",
+    "periodic_clients",
 ]
 
 

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from conftest import data_dir, duck_connection, duck_rows, rows_of
-from logscope.operators import networks, overlap, templates, trails
+from logscope.operators import intervals, networks, overlap, templates, trails
 from logscope.operators.ingest import ALL_PARSED_LINES_SQL
 from logscope.plans import jobs
 
@@ -147,3 +147,26 @@ def test_long_trails_take_few_rounds(spark):
         **{("f", i): (i + 1 if i else 0, "/0") if i else (0, "/0") for i in range(100)},
         ("f", 100): (0, "/late"), ("f", 101): (0, "/x"), ("g", 1): (1, "/0"),
     }
+
+
+def plain_period(minutes: set[int]) -> tuple[int, int, float]:
+    pairs = [sum(minute + gap in minutes for minute in minutes) for gap in range(1441)]
+    excess, gap = max((pairs[gap] - pairs[gap // 2], -gap) for gap in range(2, 1441))
+    return len(minutes), -gap, excess / len(minutes)
+
+
+def test_periods_of_made_up_hosts(spark):
+    hosts = {
+        "every five minutes": set(range(-3000, 6000, 5)),
+        "once a day": set(range(7, 40 * 1440, 1440)),
+        "always": set(range(1000, 7000)),
+        "burst over midnight": set(range(1430, 1455)),
+        "growing gaps": {n * n * 37 for n in range(25)},
+        "twice an hour, late at times": {30 * n + (n % 7 == 0) for n in range(300)},
+        "rare": set(range(0, 190, 10)),
+    }
+    table = spark.createDataFrame([(h, m) for h, own in hosts.items() for m in own], "host string, minute long")
+    found = {r.host: (r.active_minutes, r.period_minutes, r.score) for r in intervals.periodic_clients(table).collect()}
+    assert found == {host: plain_period(own) for host, own in hosts.items() if host != "rare"}
+    assert found["every five minutes"][1] == 5 and found["once a day"][1] == 1440
+    assert intervals.periodic_clients(table.limit(0)).count() == 0
