@@ -44,6 +44,7 @@ from logscope.plans import merge, nightly, reports
 from logscope.sources import readers, storage
 from logscope.streaming import common as stream_common
 from logscope.streaming import ingest as stream_ingest
+from logscope.streaming import probes as stream_probes
 from logscope.streaming import sessions as stream_sessions
 from logscope.streaming import windows as stream_windows
 
@@ -557,6 +558,16 @@ def stream_host_sessions(spark: SparkSession, folder: str, state: str | None = N
     return stream_sessions.host_sessions_result(spark, run)
 
 
+def stream_cross_server_probes(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Hosts that failed on an edge server and on a web server within ten minutes."""
+    run = state or storage.run_folder(spark, "stream_cross_server_probes")
+    web, edge = (
+        stream_common.read_line_stream(spark, folder, FILES_PER_BATCH, table) for table in ("access_lines", "edge_lines")
+    )
+    stream_probes.start_matching(web, edge, run).awaitTermination()
+    return stream_probes.cross_server_probes_result(spark, run)
+
+
 def ingest_access_log_incremental(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     run = state or storage.run_folder(spark, "ingest_access_log_incremental")
     query = stream_ingest.start_incremental_ingest(

@@ -41,13 +41,13 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def read_line_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, table: str = "access_lines"
 ) -> DataFrame:
-    """Stream the ``access_lines*.parquet`` files, or folders of part files, of ``folder``."""
+    """Stream the ``<table>*.parquet`` files, or folders of part files, of ``folder``."""
     reader = spark.readStream.schema(readers.ACCESS_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/access_lines*.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def kept_rows(lines: DataFrame) -> DataFrame:
