@@ -27,21 +27,36 @@ def page_recommendations(reads: DataFrame, k: int = 5, min_common: int = 5) -> D
 
     ``reads`` comes from :func:`page_readers`; store it first, as it is read
     several times.
-    The score is the Jaccard similarity of the two pages' sets of hosts. Pages with fewer than ``min_common`` readers
-    can't qualify and are left out before pairs are counted. A host adds at
-    most one pair per two pages, so the work of the busiest proxy is bounded
-    by the size of the site, not by its traffic.
+    The score is the Jaccard similarity of the two pages' sets of hosts. Pages with
+    fewer than ``min_common`` readers can't qualify and are left out before pairs
+    are counted.
+
+    A crawler that reads the whole site would give all pairs of pages. So the
+    ``min_common - 1`` hosts with most pages take no part in the join: a pair that
+    qualifies has another reader besides them. Each page remembers which of them
+    read it, and they are added to the pairs that the others gave.
     """
-    readers = reads.groupBy("page").agg(F.count(F.lit(1)).alias("readers")).where(F.col("readers") >= min_common)
-    reads = reads.join(readers, "page")
+    busiest = (
+        reads.groupBy("host").count().orderBy(F.desc("count"), "host").limit(min(min_common - 1, 62))
+        .agg(F.sort_array(F.collect_list("host")).alias("hosts"))
+        .select(F.posexplode("hosts").alias("place", "host"))
+        .select("host", F.pow(F.lit(2), "place").cast("long").alias("crawler"))
+    )
+    marked = reads.join(F.broadcast(busiest), "host", "left")
+    readers = marked.groupBy("page").agg(
+        F.count(F.lit(1)).alias("readers"), F.coalesce(F.sum("crawler"), F.lit(0)).alias("crawlers")
+    )
+    others = marked.where("crawler is null").join(readers.where(F.col("readers") >= min_common), "page")
     one, other = (
-        reads.select("host", F.struct("page", "readers").alias(name)) for name in ("one", "other")
+        others.select("host", F.struct("page", "readers", "crawlers").alias(name)) for name in ("one", "other")
     )
+    crawled = F.bit_count(F.col("one.crawlers").bitwiseAND(F.col("other.crawlers")))
     pairs = (
         one.join(other, "host")
         .where(F.col("one.page") < F.col("other.page"))
         .groupBy("one", "other")
-        .agg(F.count(F.lit(1)).alias("common"))
+        .agg(F.count(F.lit(1)).alias("met"))
+        .select("one", "other", (F.col("met") + crawled).alias("common"))
         .where(F.col("common") >= min_common)
     )
     union = F.col("one.readers") + F.col("other.readers") - F.col("common")

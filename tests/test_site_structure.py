@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import ipaddress
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from conftest import data_dir, duck_connection, duck_rows, rows_of
-from logscope.operators import intervals, networks, overlap, templates, trails
+from logscope.operators import intervals, networks, overlap, pages, templates, trails
 from logscope.operators.ingest import ALL_PARSED_LINES_SQL
 from logscope.plans import jobs
 
@@ -170,3 +171,21 @@ def test_periods_of_made_up_hosts(spark):
     assert found == {host: plain_period(own) for host, own in hosts.items() if host != "rare"}
     assert found["every five minutes"][1] == 5 and found["once a day"][1] == 1440
     assert intervals.periodic_clients(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("min_common", [1, 3, 5])
+def test_recommendations_beside_crawlers(spark, min_common):
+    # Made-up readers: six crawlers read all pages or half of them, visitors a few each.
+    draw = random.Random(4)
+    reads = {(f"crawler{i}", f"/{page}") for i in range(6) for page in range(0, 40, 1 + i % 2)}
+    reads |= {(f"visitor{i}", f"/{int(draw.triangular(0, 40, 0))}") for i in range(60) for _ in range(5)}
+    readers = defaultdict(set)
+    for host, page in reads:
+        readers[page].add(host)
+    expected = set()
+    for page, own in readers.items():
+        scored = [(-len(own & them) / len(own | them), other, len(own & them)) for other, them in readers.items() if other != page]
+        best = sorted(pair for pair in scored if pair[2] >= min_common)[:5]
+        expected |= {(page, rank, other, common, -score) for rank, (score, other, common) in enumerate(best, 1)}
+    table = spark.createDataFrame(list(reads), "host string, page string")
+    assert set(rows_of(pages.page_recommendations(table, 5, min_common))) == expected
