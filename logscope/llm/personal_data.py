@@ -3,7 +3,8 @@
 Patterns propose spans. Those of the certain kinds (e-mail, IP address, card
 and phone number) are checked by rule and always reported. For the other kinds
 no labels exist, so three labelers vote on every proposed span: one on its
-form, one on known words in it (a gazetteer), one on the words before it.
+form, one on known words that are in it or name it (a gazetteer), and one on the
+words before it.
 Expectation-maximisation estimates how reliable each labeler is, and the
 resulting probabilities train a logistic regression over the spans' features,
 which decides on the uncertain kinds.
@@ -55,8 +56,18 @@ _SPAN = "struct<kind:int,start:int,end:int,match:string,before:string>"
 #: Characters before a span that count as its context.
 CONTEXT = 40
 
-#: Words that speak for personal data or a secret, and against it.
-KNOWN = r"^(?:AKIA|ASIA|gh[pousr]_|xox)|@(?:gmail|yahoo|hotmail|outlook|gmx)\."
+#: What a well-formed span of each uncertain kind looks like. Bare hexadecimal
+#: digits are no better formed as a secret than as a checksum.
+FORMS = {
+    "secret": r"^(?:AKIA|ASIA|gh[pousr]_|xox)|[=:]\x20?[\"']?(?=\S*[0-9])(?=\S*[A-Za-z])\S{6,}",
+    "local_phone": r"^(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[\x20.-])[2-9][0-9]{2}[.-][0-9]{4}$",
+    "spelled_email": r"(?:\.|[\])]\x20?)[A-Za-z]{2,}$",
+}
+
+#: Words that speak for personal data or a secret, and against it. Those of
+#: ``OTHER_THINGS`` name what follows them at once.
+KNOWN = r"^(?:AKIA|ASIA|gh[pousr]_|xox)|(?:@|[\])]\x20?)(?:gmail|yahoo|hotmail|outlook|gmx)\b"
+OTHER_THINGS = r"(?i)\b(?:order no|version|isbn|serial|commit|sha-?(?:1|256)|md5|checksum|digest)\W{0,3}(?:is\W{1,3})?$"
 DUMMY = r"(?i)changeme|x{4}|0{6}|123456|placeholder|your[_-]"
 CONTEXT_FOR = r"(?i)password|passwd|secret|token|key|login|phone|call|tel\b|mobile|mail|contact|write to"
 CONTEXT_AGAINST = r"(?i)sha-?(?:1|256)|md5|commit|checksum|digest|isbn|version|order no"
@@ -115,8 +126,9 @@ def _judged(span: Column) -> Column:
     certain = span["kind"] < len(CERTAIN)
     mixed = match.rlike("[0-9]") & match.rlike("[A-Za-z]")
     keyed = match.rlike(r"[=:]")
-    strict = F.when(certain, _holds(span)).otherwise((mixed & (F.length(match) >= 12)) | match.rlike(r"^\("))
-    near = F.when(keyed, F.concat(before, match)).otherwise(before)
+    formed = _holds(span)
+    for kind, form in FORMS.items():
+        formed = F.when(span["kind"] == KINDS.index(kind), match.rlike(form)).otherwise(formed)
 
     def vote(good: Column, bad: Column) -> Column:
         return F.when(bad, -1).when(good, 1).otherwise(0)
@@ -126,18 +138,21 @@ def _judged(span: Column) -> Column:
         span["start"].alias("start"),
         span["end"].alias("end"),
         (certain & _holds(span)).alias("certain"),
-        F.when(strict, 1).otherwise(-1).alias("form_vote"),
-        vote(match.rlike(KNOWN), match.rlike(DUMMY)).alias("gazetteer_vote"),
-        vote(near.rlike(CONTEXT_FOR), near.rlike(CONTEXT_AGAINST)).alias("context_vote"),
+        F.when(formed, 1).otherwise(-1).alias("form_vote"),
+        vote(match.rlike(KNOWN), match.rlike(DUMMY) | before.rlike(OTHER_THINGS)).alias("gazetteer_vote"),
+        vote(before.rlike(CONTEXT_FOR), before.rlike(CONTEXT_AGAINST)).alias("context_vote"),
         mixed.cast("int").alias("mixed"),
         keyed.cast("int").alias("keyed"),
         match.rlike("[A-Z]").cast("int").alias("capitals"),
         (F.length(match) >= 20).cast("int").alias("long"),
-        near.rlike(CONTEXT_FOR).cast("int").alias("named"),
+        before.rlike(CONTEXT_FOR).cast("int").alias("named"),
+        formed.cast("int").alias("formed"),
+        (before.rlike(CONTEXT_AGAINST) | match.rlike(DUMMY)).cast("int").alias("doubtful"),
+        *[(span["kind"] == KINDS.index(kind)).cast("int").alias(f"is_{kind}") for kind in UNCERTAIN],
     )
 
 
-FEATURES = ["mixed", "keyed", "capitals", "long", "named"]
+FEATURES = ["mixed", "keyed", "capitals", "long", "named", "formed", "doubtful", *[f"is_{kind}" for kind in UNCERTAIN]]
 
 
 def label_spans(patterns: DataFrame, rounds: int = 20) -> Column:

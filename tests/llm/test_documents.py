@@ -140,6 +140,48 @@ def plain_repeats(own: list[str]) -> int:
     return len({j for i, window in enumerate(windows) if count[window] > 1 for j in range(i, i + 8)})
 
 
+def labelled_spans(draw: random.Random) -> list[tuple[str, str, str, bool]]:
+    """Made-up words before a span, the span, its kind, and whether it is personal."""
+    def some(letters: str, count: int) -> str:
+        return "".join(draw.choices(letters, k=count))
+
+    name, digits, code = some("abcdefghij", 6), "23456789", "ABCDEFGHJKLMNPQR23456789"
+    phone = f"{some(digits, 3)}-{some(digits, 3)}-{some(digits, 4)}"
+    return [
+        ("it was", "AKIA" + some(code, 16), "secret", True),
+        ("and then", f"password: {some('abcdef', 5)}{some(digits, 4)}", "secret", True),
+        ("fixed in commit", some("0123456789abcdef", 40), "secret", False),
+        ("the md5 is", some("0123456789abcdef", 32), "secret", False),
+        ("set", "password: changeme", "secret", False),
+        ("she said the", "secret: nothing", "secret", False),
+        ("you can call", phone, "local_phone", True),
+        ("ask for Jo at", f"({phone[:3]}) {phone[4:]}", "local_phone", True),
+        ("see order no", phone, "local_phone", False),
+        ("this is version", phone.replace("-", "."), "local_phone", False),
+        ("ask", f"{name} [at] example [dot] com", "spelled_email", True),
+        ("write to", f"{name} (at) gmail.com", "spelled_email", True),
+        ("a score of", f"{name} [at] 12.50", "spelled_email", False),
+    ]
+
+
+def test_uncertain_kinds_are_told_apart(spark):
+    draw, rows, truth = random.Random(6), [], {}
+    for i in range(60):
+        text = f"Mail {prose(1)}@example.org from 10.0.{i}.1 or +1 212 555 01{i:02d} first.\n"
+        for before, span, kind, personal in labelled_spans(draw):
+            text += f"{prose(12)} {before} "
+            truth[i, kind, len(text)] = personal
+            text += f"{span} {prose(12)}\n"
+        rows.append((i, text, None, None, None, None, None))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
+    reported = {(row.doc_id, span.kind, span.start) for row in found for span in row.spans if span.kind in personal_data.UNCERTAIN}
+    for kind in personal_data.UNCERTAIN:
+        real = {key for key, personal in truth.items() if personal and key[1] == kind}
+        own = {key for key in reported if key[1] == kind}
+        assert len(own & real) >= 0.9 * len(real), (kind, "recall", len(own & real), len(real))
+        assert len(own & real) >= 0.9 * len(own), (kind, "precision", len(own & real), len(own))
+
+
 def test_quality_measures_equal_the_plain_version(docs, labels):
     rows = {r.doc_id: r for r in quality.judge_quality(docs, labels).collect() if r.doc_id is not None}
     for doc_id, text in enumerate(TEXTS):
