@@ -17,6 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope.operators import (
+    attribution,
     changes,
     clients,
     forecast,
@@ -438,6 +439,12 @@ def referer_trails(spark: SparkSession, folder: str) -> DataFrame:
     return trails.referer_trails(storage.stored(trails.clicks(lines), "clicks"))
 
 
+def referer_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each line once, then weigh the sites on the way to the cart."""
+    lines = merge.summarize_deliveries(_all_lines(spark, folder)).select(*merge.KEY, "value")
+    return attribution.referer_removal_effect(storage.stored(attribution.referred_steps(lines), "referred_steps"))
+
+
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """Count each line once, then set failed clicks against the last success of their target."""
     lines = merge.summarize_deliveries(_all_lines(spark, folder)).select("value")

@@ -12,6 +12,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck_connection, duck_rows, rows_of
 from logscope.operators import (
+    attribution,
     changes,
     clients,
     forecast,
@@ -30,7 +31,7 @@ from logscope.operators import (
 )
 from logscope.plans import jobs, nightly
 
-SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly, trails, changes, intervals, links]
+SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly, trails, changes, intervals, links, attribution]
 
 REPORTS = [
     "parse_access_lines",
@@ -106,6 +107,7 @@ REPORTS = [
     "error_rate_shifts",
     "broken_links",
     "periodic_clients",
+    "referer_removal_effect",
 ]
 
 
