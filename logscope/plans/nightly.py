@@ -1,14 +1,17 @@
 """Nightly job: add the lines received since the last run and refresh the daily report.
 
-Three tables live below one folder and grow from run to run:
+Four tables live below one folder and grow from run to run:
 
 * ``lines/table=log``, the request log, and ``lines/table=quarantine``, lines
   without a valid time, both with the run that added them;
+* ``files``, the log files of which each run received lines;
 * ``daily``, the report, one partition per date.
 
 Runs have names that sort in the order of receipt, such as dates. A run adds
 only lines whose ``(log_file, line_no)`` no earlier run has added, in
-partitions of its own, and recomputes the report of the dates it touched from
+partitions of its own. It looks for them only in the runs that received lines of
+the same log files, so a night costs the same however long the log has grown.
+Then it recomputes the report of the dates it touched from
 the stored log. So a failed or repeated run replaces what it wrote before.
 """
 
@@ -33,14 +36,43 @@ def read_lines(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(f"{tables}/lines")
 
 
+def _write_files(files: DataFrame, tables: str) -> None:
+    """Store ``log_file, run``, in place of what the same runs wrote before."""
+    (
+        files.distinct()
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run")
+        .parquet(f"{tables}/files")
+    )
+
+
+def runs_with_same_files(lines: DataFrame, tables: str, run: str) -> list[str]:
+    """The runs before ``run`` that received lines of the log files in ``lines``.
+
+    Tables that have lines but no ``files`` yet get them here, from all lines.
+    """
+    spark = lines.sparkSession
+    if read_if_written(spark, f"{tables}/files") is None:
+        if read_if_written(spark, f"{tables}/lines") is None:
+            return []
+        _write_files(read_lines(spark, tables).select("log_file", "run"), tables)
+    files = spark.read.schema("log_file string, run string").parquet(f"{tables}/files")
+    same = files.where(F.col("run") < run).join(lines.select("log_file").distinct(), "log_file", "left_semi")
+    return [row.run for row in same.select("run").distinct().collect()]  # one name per run
+
+
 def add_received_lines(lines: DataFrame, tables: str, run: str) -> None:
     """Parse and store the lines that no earlier run has added.
 
     Of several copies of a line the one received first counts.
     """
     new = summarize_deliveries(lines).select(*KEY, F.col("first_received_at").alias("received_at"), "value")
-    if read_if_written(lines.sparkSession, f"{tables}/lines") is not None:
-        earlier = read_lines(lines.sparkSession, tables).where(F.col("run") < run)
+    runs = runs_with_same_files(lines, tables, run)
+    # Before the lines, so that none are ever stored without their files.
+    _write_files(lines.select("log_file", F.lit(run).alias("run")), tables)
+    if runs and read_if_written(lines.sparkSession, f"{tables}/lines") is not None:
+        earlier = read_lines(lines.sparkSession, tables).where(F.col("run").isin(runs))
         new = new.join(earlier, KEY, "left_anti")
     usable = F.col("time").isNotNull()
     rows = ingest.fill_missing_size(ingest.parse_wide(new)).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import hmac
 import tempfile
@@ -71,3 +72,22 @@ def test_nightly_runs_in_any_division_and_repeated(spark, tables):
 def test_nightly_run_without_lines(spark, tables):
     lines = readers.read_access_lines(spark, data_dir("odd")).limit(0)
     assert nightly.nightly_log_run(lines, tables, "2024-06-10").count() == 0
+
+
+def test_nightly_run_reads_only_runs_with_the_same_files(spark, tables):
+    # Lines made up for the test; night 4 delivers the file of night 2 again.
+    def night(day, *names):
+        value = f'a.example - - [{day:02}/Jun/2024:10:00:00 +0000] "GET / HTTP/1.1" 200 5'
+        rows = [(name, 1, dt.datetime(2024, 6, day), value) for name in names]
+        return spark.createDataFrame(rows, "log_file string, line_no long, received_at timestamp, value string")
+
+    for day in (1, 2, 3):
+        nightly.nightly_log_run(night(day, f"web/{day}.log"), tables, f"night-{day}")
+    again = night(4, "web/2.log", "web/4.log")
+    assert nightly.runs_with_same_files(again, tables, "night-4") == ["night-2"]
+    nightly.nightly_log_run(again, tables, "night-4")
+    assert nightly.read_lines(spark, tables).count() == 4
+
+    without_files = f"{tables}/copy"
+    nightly.read_lines(spark, tables).write.partitionBy("table", "date", "run").parquet(f"{without_files}/lines")
+    assert nightly.runs_with_same_files(night(5, "web/3.log"), without_files, "night-5") == ["night-3"]
