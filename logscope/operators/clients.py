@@ -137,8 +137,8 @@ def clock_skews(lines: DataFrame) -> DataFrame:
     )
 
 
-def server_clock_skew(skews: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
-    """Per server and date, how long after its logged time a line was received.
+def server_clock_skew(skews: DataFrame, quantiles=(0.25, 0.5, 0.75), by=("server", "date")) -> DataFrame:
+    """Per server and date, or other columns ``by``, how long after its logged time a line was received.
 
     ``skews`` comes from :func:`clock_skews`; store it first, as it is read
     twice. Negative skews come from clocks that run ahead. Quantiles are exact values
@@ -146,7 +146,7 @@ def server_clock_skew(skews: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFram
     Lines are counted per whole second first; only the seconds that hold a
     quantile are looked at more closely, so no task sorts a server's lines.
     """
-    day = ["server", "date"]
+    day = list(by)
     skews = skews.withColumn("second", F.floor(F.col("skew") / 1_000_000))
     seconds = skews.groupBy(*day, "second").agg(
         F.sum("n").alias("n"), F.min("skew").alias("low"), F.max("skew").alias("high")
@@ -166,7 +166,8 @@ def server_clock_skew(skews: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFram
         (F.col("before") < F.col("rank")) & (F.col("rank") <= F.col("before") + F.col("n"))
     )
     inside = Window.partitionBy(*day, "second").orderBy("skew")
-    counted = skews.select(*day, "second", "skew", F.sum("n").over(inside).alias("up_to"))
+    near = skews.join(wanted.select(*day, "second"), [*day, "second"], "left_semi")
+    counted = near.select(*day, "second", "skew", F.sum("n").over(inside).alias("up_to"))
     found = counted.join(wanted.drop("n"), [*day, "second"]).where(
         F.col("before") + F.col("up_to") >= F.col("rank")
     )

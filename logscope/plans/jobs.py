@@ -37,6 +37,7 @@ from logscope.operators import (
     sessions,
     sketches,
     templates,
+    timeline,
     traffic,
     trails,
 )
@@ -445,6 +446,13 @@ def referer_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.referer_removal_effect(storage.stored(attribution.referred_steps(lines), "referred_steps"))
 
 
+def merged_server_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each line once, correct the clocks, then write the timeline by date."""
+    lines = merge.summarize_deliveries(_all_lines(spark, folder)).withColumnRenamed("first_received_at", "received_at")
+    rows = storage.stored(timeline.received_rows(lines), "received_rows")
+    return timeline.write_timeline(timeline.merged_server_log(rows), storage.run_folder(spark, "timeline"))
+
+
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """Count each line once, then set failed clicks against the last success of their target."""
     lines = merge.summarize_deliveries(_all_lines(spark, folder)).select("value")

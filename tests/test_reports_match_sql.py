@@ -26,12 +26,13 @@ from logscope.operators import (
     requests,
     robots,
     sessions,
+    timeline,
     traffic,
     trails,
 )
 from logscope.plans import jobs, nightly
 
-SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly, trails, changes, intervals, links, attribution]
+SQL_MODULES = [ingest, traffic, not_found, quality, requests, robots, sessions, forecast, clients, pages, referrals, nightly, trails, changes, intervals, links, attribution, timeline]
 
 REPORTS = [
     "parse_access_lines",
@@ -108,6 +109,7 @@ REPORTS = [
     "broken_links",
     "periodic_clients",
     "referer_removal_effect",
+    "merged_server_log",
 ]
 
 

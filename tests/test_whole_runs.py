@@ -7,6 +7,7 @@ import hashlib
 import hmac
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,11 @@ def test_nightly_run_reads_only_runs_with_the_same_files(spark, tables):
     without_files = f"{tables}/copy"
     nightly.read_lines(spark, tables).write.partitionBy("table", "date", "run").parquet(f"{without_files}/lines")
     assert nightly.runs_with_same_files(night(5, "web/3.log"), without_files, "night-5") == ["night-3"]
+
+
+def test_timeline_files_are_in_order(spark):
+    by_date = {}
+    for file in sorted(jobs.merged_server_log(spark, data_dir("odd")).inputFiles()):
+        by_date.setdefault(file.split("/")[-2], []).extend(pq.read_table(file.removeprefix("file://"), partitioning=None)["seq"].to_pylist())
+    numbers = [seq for date in sorted(by_date) for seq in by_date[date]]
+    assert len(by_date) > 1 and numbers == list(range(1, len(numbers) + 1))
