@@ -5,11 +5,10 @@ others are users with names, and only the assistant's words, with the marker tha
 ends them, are marked for training. What people write can't pass for a marker: in
 texts, a backslash goes between ``<`` and ``|``, and in names after each of them.
 
-Dialogues of more than ``MESSAGES`` messages are rendered in parts, so no group
-grows with the length of a dialogue. Each later part starts with the narrators'
-messages so far and the last messages before it, as context that isn't trained
-on. A speaker gets an example of each part in which they speak; the other parts
-would have nothing to train on.
+Every dialogue is rendered whole, as each speaker must see all that was said. A
+caller may ask for parts of so many messages instead. Each later part then starts
+with the narrators' first messages and the last messages before it, as context
+that isn't trained on, and speakers get an example of each part in which they speak.
 """
 
 from __future__ import annotations
@@ -19,9 +18,11 @@ from pyspark.sql import functions as F
 
 from logscope.llm.frames import stored
 
-#: Messages of one part, and how many earlier ones a later part repeats: the
-#: first of the narrators, and the last before the part.
-MESSAGES, NARRATED, CONTEXT = 512, 64, 64
+#: How many earlier messages a later part repeats: the first of the narrators,
+#: and the last before the part.
+NARRATED, CONTEXT = 64, 64
+
+ASSISTANT, END = "<|assistant|>\n", "<|end|>\n"
 
 
 def _numbered(turns: DataFrame, speaker: str, narrators: tuple[str, ...]) -> DataFrame:
@@ -69,41 +70,46 @@ def _numbered(turns: DataFrame, speaker: str, narrators: tuple[str, ...]) -> Dat
 
 
 def _parts(turns: DataFrame, speaker: str, narrators: tuple[str, ...], most: int) -> DataFrame:
-    """Messages of each part in order, after those repeated as context: ``conv_id, part, messages``."""
+    """Rendered messages of each part in order, after those repeated as context: ``conv_id, part, messages``.
+
+    ``head`` is for readers other than the speaker. ``start`` and ``end`` (exclusive)
+    are where the text and its end marker stand in the speaker's own example, in
+    code points. Sums over the rows find them, in time that grows with the dialogue.
+    """
     home, end = F.floor(F.col("number") / most), F.floor(F.col("last") / most)
     none = F.expr("cast(array() AS array<bigint>)")
     later = F.when((F.col("narrated") < NARRATED) & (home < end), F.sequence(home + 1, end))
     following = F.when((F.col("number") % most >= most - CONTEXT) & (home < end), F.array(home + 1))
     shown = F.array_union(F.array(home), F.array_union(F.coalesce(later, none), F.coalesce(following, none)))
     messages = _numbered(turns, speaker, narrators).select("*", home.alias("home"), F.explode(shown).alias("part"))
-    message = F.struct("number", (F.col("home") < F.col("part")).alias("context"), "speaker", "text")
-    return messages.groupBy("conv_id", "own", "part").agg(F.array_sort(F.collect_list(message)).alias("messages"))
-
-
-def _spans(messages: Column) -> Column:
-    """Start and end (exclusive) of the trained texts and their end markers, in code points."""
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() AS array<struct<start:int,end:int>>)").alias("spans"))
 
-    def add(done: Column, message: Column) -> Column:
-        begin = done["at"] + F.length(message["head"])
-        end = begin + F.length(message["text"])
-        own = F.array(F.struct(begin.alias("start"), (end + len(END.rstrip())).alias("end")))
-        spans = F.when(message["trained"], F.concat(done["spans"], own)).otherwise(done["spans"])
-        return F.struct((end + F.length(F.lit(END))).alias("at"), spans.alias("spans"))
-
-    return F.aggregate(messages, start, add, lambda done: done["spans"])
-
-
-END = "<|end|>\n"
+    name = F.regexp_replace("speaker", r"[<|]", r"$0\\")
+    named = F.concat(F.lit("<|user name="), name, F.lit("|>\n"))
+    narrated = F.concat(F.lit("<|"), "speaker", F.lit("|>\n"))
+    messages = messages.withColumn("head", F.when(F.col("speaker").isin(*narrators), narrated).otherwise(named))
+    messages = messages.withColumn("text", F.regexp_replace("text", r"<(\\*)\|", r"<\\$1|"))
+    part = ["conv_id", "own", "part"]
+    before = Window.partitionBy(*part).orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy(*part, "speaker").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.coalesce(F.sum(F.length("head") + F.length("text") + len(END)).over(before), F.lit(0))
+    # The speaker's own example has the assistant's head in place of each of theirs.
+    start = at - F.count("*").over(own) * (F.length("head") - len(ASSISTANT)) + len(ASSISTANT)
+    messages = messages.withColumn("start", start.cast("int"))
+    message = F.struct(
+        "number", (F.col("home") < F.col("part")).alias("context"), "speaker", "head", "text", "start",
+        (F.col("start") + F.length("text") + len(END.rstrip())).alias("end"),
+    )
+    return messages.groupBy(*part).agg(F.array_sort(F.collect_list(message)).alias("messages"))
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", narrators: tuple[str, ...] = ("system",), messages: int | None = MESSAGES
+    turns: DataFrame, speaker: str = "role", narrators: tuple[str, ...] = ("system",), messages: int | None = None
 ) -> DataFrame:
-    """One example per part of a dialogue and speaker in it.
+    """One example per dialogue and speaker in it.
 
-    A part has up to ``messages`` messages. None keeps every dialogue whole,
-    however long; then all of one dialogue must fit into a task's memory.
+    With ``messages``, dialogues are split into parts of up to so many messages,
+    and there is an example per part and speaker. Without it every dialogue is
+    whole, as one text, so it must fit into a task's memory.
 
     ``turns`` has ``conv_id, turn, text`` and the speaker's name. Columns:
     ``conv_id, part, perspective, text, trained``; ``trained`` lists the spans
@@ -119,14 +125,12 @@ def rotate_perspectives(
     examples = parts.select("conv_id", "part", "messages", F.explode(speakers).alias("perspective"))
 
     def render(message: Column) -> Column:
-        name = message["speaker"]
-        role = F.when(name == F.col("perspective"), "assistant").when(name.isin(*narrators), name).otherwise("user")
-        shown = F.when(role == "user", F.concat(F.lit("<|user name="), F.regexp_replace(name, r"[<|]", r"$0\\"), F.lit("|>\n")))
-        head = F.coalesce(shown, F.concat(F.lit("<|"), role, F.lit("|>\n")))
-        trained = (role == "assistant") & ~message["context"]
-        text = F.regexp_replace(message["text"], r"<(\\*)\|", r"<\\$1|")
-        return F.struct(trained.alias("trained"), head.alias("head"), text.alias("text"))
-
-    examples = examples.withColumn("messages", F.transform("messages", render))
-    text = F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["text"], F.lit(END))), "")
-    return examples.select("conv_id", "part", "perspective", text.alias("text"), _spans(F.col("messages")).alias("trained"))
+        head = F.when(message["speaker"] == F.col("perspective"), ASSISTANT).otherwise(message["head"])
+        return F.concat(head, message["text"], F.lit(END))
+
+    own = F.filter("messages", lambda m: (m["speaker"] == F.col("perspective")) & ~m["context"])
+    return examples.select(
+        "conv_id", "part", "perspective",
+        F.array_join(F.transform("messages", render), "").alias("text"),
+        F.transform(own, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))).alias("trained"),
+    )
