@@ -33,13 +33,15 @@ def merged_server_log(rows: DataFrame) -> DataFrame:
     ``rows`` comes from :func:`received_rows`; store it first, as it is read
     several times. Each log file is moved by the median delay of its lines. Rows are
     numbered within their minute, after the rows of all minutes before, so no
-    task sorts the whole log. ``date`` is that of ``at`` in UTC.
+    task sorts the whole log. ``date`` is that of ``at`` in UTC. Each partition holds
+    the rows of a run of minutes, so :func:`write_timeline` needn't move them again.
     """
     skews = rows.groupBy("log_file", "skew").agg(F.count("*").alias("n"))
     medians = clients.server_clock_skew(skews, (0.5,), by=("log_file",)).select(
         "log_file", F.round(F.col("median_seconds") * 1_000_000).cast("long").alias("correction")
     )
-    moved = rows.join(medians, "log_file").withColumn("micros", F.col("instant") + F.col("correction"))
+    # One correction per log file, so the rows stay where they are.
+    moved = rows.join(F.broadcast(medians), "log_file").withColumn("micros", F.col("instant") + F.col("correction"))
     moved = moved.withColumn("minute", F.floor(F.col("micros") / MINUTE))
     # This window has one row per minute of the log.
     earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,7 +49,7 @@ def merged_server_log(rows: DataFrame) -> DataFrame:
         "minute", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
     place = F.row_number().over(Window.partitionBy("minute").orderBy("micros", "log_file", "line_no"))
-    numbered = moved.withColumn("place", place).join(minutes, "minute")
+    numbered = moved.repartitionByRange("minute").withColumn("place", place).join(F.broadcast(minutes), "minute")
     return numbered.select(
         (F.col("before") + F.col("place")).alias("seq"),
         F.timestamp_micros("micros").alias("at"),
@@ -57,9 +59,8 @@ def merged_server_log(rows: DataFrame) -> DataFrame:
 
 
 def write_timeline(timeline: DataFrame, path: str) -> DataFrame:
-    """Write the timeline by ``date``, in order of ``seq``, and read it back."""
-    ordered = timeline.repartitionByRange("seq").sortWithinPartitions("date", "seq")
-    ordered.write.partitionBy("date").parquet(path)
+    """Write the result of :func:`merged_server_log` by ``date``, in order of ``seq``, and read it back."""
+    timeline.sortWithinPartitions("date", "seq").write.partitionBy("date").parquet(path)
     return timeline.sparkSession.read.schema(timeline.schema).parquet(path).select(*COLUMNS)
 
 

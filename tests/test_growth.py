@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from logscope.operators import trails
+from logscope.operators import timeline, trails
 
 
 def plan_of(frame) -> list[str]:
@@ -18,3 +18,15 @@ def test_trails_meet_by_short_keys(spark):
     )
     sent = [step for step in plan_of(trails._parents(trails._with_ids(clicked), 1800)) if step.startswith("Exchange")]
     assert sent and not any(re.search(r"\b(host|page|path)#", step) for step in sent)
+
+
+def test_the_timeline_is_sorted_where_it_is_numbered(spark):
+    schema = "log_file string, line_no long, host string, path string, status int, content_size long, instant long, skew long"
+    rows = spark.createDataFrame([("f", i, "h", "/", 200, 1, i * 10**7, 5) for i in range(50)], schema)
+    merged = timeline.merged_server_log(rows)
+    plan = plan_of(merged)
+    assert sum(step.startswith("Exchange rangepartitioning(minute") for step in plan) == 1
+    assert not any(step.startswith("Exchange hashpartitioning(minute") and "REPARTITION" in step for step in plan)
+    window = next(i for i, step in enumerate(plan) if step.startswith("Window [row_number() windowspecdefinition(minute"))
+    assert next(step for step in plan[window:] if step.startswith("Exchange")).startswith("Exchange rangepartitioning(minute")
+    assert [r.seq for r in merged.orderBy("at").collect()] == list(range(1, 51))
