@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
-from logscope.operators import timeline, trails
+from logscope.operators import referrals, timeline, trails
+
+LINES = "log_file string, line_no long, received_at timestamp, value string"
+
+
+def made_up_lines(spark, n: int, request=lambda i: (f"h{i}", f"f{i}", 404)):
+    """Lines of one minute; ``request`` gives the host, log file and status of each."""
+    at = dt.datetime(2024, 6, 10, 12)
+    rows = [(file, i, at, f'{host} - - [10/Jun/2024:12:00:00 +0000] "GET /{i % 7} HTTP/1.1" {status} 5')
+            for i in range(n) for host, file, status in [request(i)]]
+    return spark.createDataFrame(rows, LINES)
 
 
 def plan_of(frame) -> list[str]:
@@ -30,3 +41,13 @@ def test_the_timeline_is_sorted_where_it_is_numbered(spark):
     window = next(i for i, step in enumerate(plan) if step.startswith("Window [row_number() windowspecdefinition(minute"))
     assert next(step for step in plan[window:] if step.startswith("Exchange")).startswith("Exchange rangepartitioning(minute")
     assert [r.seq for r in merged.orderBy("at").collect()] == list(range(1, 51))
+
+
+def first_step_that_moves_or_groups(frame) -> str:
+    """The first of the steps after the scan that sends rows to other tasks or keeps groups of them."""
+    return next(step for step in reversed(plan_of(frame)) if re.match("Exchange|HashAggregate|SortAggregate", step))
+
+
+def test_referred_requests_meet_before_they_are_grouped(spark):
+    found = referrals.referer_conversion_paths(made_up_lines(spark, 5))
+    assert first_step_that_moves_or_groups(found).startswith("Exchange")
