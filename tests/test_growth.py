@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from logscope.operators import referrals, timeline, trails
+from logscope.operators import referrals, requests, timeline, trails
 
 LINES = "log_file string, line_no long, received_at timestamp, value string"
 
@@ -51,3 +51,8 @@ def first_step_that_moves_or_groups(frame) -> str:
 def test_referred_requests_meet_before_they_are_grouped(spark):
     found = referrals.referer_conversion_paths(made_up_lines(spark, 5))
     assert first_step_that_moves_or_groups(found).startswith("Exchange")
+
+
+def test_requests_of_hosts_meet_before_they_are_counted(spark):
+    found = requests.host_robot_features(made_up_lines(spark, 5))
+    assert first_step_that_moves_or_groups(found).startswith("Exchange")
