@@ -9,8 +9,8 @@ Every micro-batch (``foreachBatch``):
 
 1. keeps the earliest delivery of each key within the batch,
 2. drops keys already recorded by an earlier batch (anti-join with the key
-   table, which is partitioned by ``log_file`` so the join reads only the
-   files the batch touches),
+   table, which is partitioned by groups of log files, so the join reads only
+   the groups the batch touches),
 3. writes new rows to the request table (partitioned by ``date`` and batch)
    and to the quarantine (partitioned by batch), and only then
 4. records the batch's keys.
@@ -23,7 +23,7 @@ where it left off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.operators import ingest
@@ -32,6 +32,8 @@ from logscope.plans.ingest import LOG_COLUMNS
 from logscope.sources.storage import read_if_written
 
 KEY = ["log_file", "line_no"]
+#: Partitions of the key table, however many log files there are.
+FILE_GROUPS = 256
 TABLE_COLUMNS = ["log_file", "line_no", "received_at", *LOG_COLUMNS]
 TABLE_SCHEMA = (
     "log_file string, line_no bigint, received_at timestamp, host string, path string, "
@@ -48,16 +50,20 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
+def _file_group() -> Column:
+    return F.pmod(F.xxhash64("log_file"), F.lit(FILE_GROUPS)).cast("int").alias("file_group")
+
+
 def recorded_keys(batch: DataFrame, keys_path: str, batch_id: int) -> DataFrame | None:
     """Keys that earlier batches recorded for the log files of this one.
 
-    The key table has a partition per log file, so others are not read.
+    Only the groups of these log files are read.
     """
     keys = read_if_written(batch.sparkSession, keys_path)
     if keys is None:
         return None
-    files = [row.log_file for row in batch.select("log_file").distinct().collect()]
-    return keys.where(F.col("log_file").isin(files) & (F.col("batch") < batch_id)).select(*KEY)
+    groups = [row.file_group for row in batch.select(_file_group()).distinct().collect()]
+    return keys.where(F.col("file_group").isin(groups) & (F.col("batch") < batch_id)).select(*KEY)
 
 
 def ingest_writer(table_path: str, quarantine_path: str, keys_path: str):
@@ -70,22 +76,25 @@ def ingest_writer(table_path: str, quarantine_path: str, keys_path: str):
         ).select(*KEY, "_first.received_at", "_first.value")
         seen = recorded_keys(batch, keys_path, batch_id)
         new = first if seen is None else first.join(seen, KEY, "left_anti")
-        new = new.persist()
+        # Each line is parsed once; only the quarantine needs its text.
+        text = F.when(F.col("time").isNull(), F.col("value")).alias("value")
+        parsed = ingest.parse_wide(new).select(*TABLE_COLUMNS, text).persist()
         try:
-            wide = ingest.parse_wide(new)
-            good = ingest.fill_missing_size(wide.where(F.col("time").isNotNull()))
+            good = ingest.fill_missing_size(parsed.where(F.col("time").isNotNull()))
             rows = good.select(*TABLE_COLUMNS).withColumn("date", F.to_date("time")).withColumn(
                 "batch", F.lit(batch_id).cast("long")
             )
             _overwrite_partitions(rows, table_path, "date", "batch")
-            bad = ingest.quarantine_unparsable_lines(new).withColumn(
-                "batch", F.lit(batch_id).cast("long")
+            bad = parsed.where(F.col("time").isNull()).select(
+                *KEY, "received_at", "value", ingest.quarantine_reason().alias("reason"), F.lit(batch_id).cast("long").alias("batch")
             )
             _overwrite_partitions(bad, quarantine_path, "batch")
-            keys = new.select(*KEY).withColumn("batch", F.lit(batch_id).cast("long"))
-            keys.write.mode("append").partitionBy("log_file").parquet(keys_path)
+            keys = parsed.select(*KEY, F.lit(batch_id).cast("long").alias("batch"), _file_group())
+            # One task writes a group, so the number of files doesn't grow with that of tasks or logs.
+            keys = keys.repartition("file_group").sortWithinPartitions("file_group", *KEY)
+            keys.write.mode("append").partitionBy("file_group").parquet(keys_path)
         finally:
-            new.unpersist()
+            parsed.unpersist()
 
     return write
 

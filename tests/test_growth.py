@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import re
 
 from logscope.operators import referrals, requests, timeline, trails
+from logscope.streaming import ingest as stream_ingest
 
 LINES = "log_file string, line_no long, received_at timestamp, value string"
 
@@ -56,3 +58,12 @@ def test_referred_requests_meet_before_they_are_grouped(spark):
 def test_requests_of_hosts_meet_before_they_are_counted(spark):
     found = requests.host_robot_features(made_up_lines(spark, 5))
     assert first_step_that_moves_or_groups(found).startswith("Exchange")
+
+
+def test_the_key_table_has_few_files_for_many_logs(spark, tmp_path):
+    lines, out = made_up_lines(spark, 900), str(tmp_path)
+    write = stream_ingest.ingest_writer(f"{out}/requests", f"{out}/quarantine", f"{out}/keys")
+    for batch in (0, 1):
+        write(lines, batch)
+        assert len(glob.glob(f"{out}/keys/**/*.parquet", recursive=True)) <= stream_ingest.FILE_GROUPS
+    assert stream_ingest.read_request_table(spark, f"{out}/requests").count() == 900
