@@ -1,14 +1,15 @@
 """Streaming search for hosts that fail on an edge server and on a web server.
 
 Both logs are read as streams. Failed requests (403, 404) of a host meet by
-slices of time, so even a busy host's history is never held by one group. A slice
-is remembered until no line received later can belong to it: a row is only kept if
+slices of time, so even a busy host's history is never held by one group. Hosts
+share ``HOST_GROUPS`` groups a slice, as each group costs a call. A slice is remembered until no line received later can belong to it: a row is only kept if
 it arrives at most ``MAX_DELAY`` after its request, and the time of receipt of the
 stream that lags behind decides. Logged times have no say in it.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,9 +26,11 @@ from logscope.streaming.windows import KEPT_ROWS_SQL
 
 #: Failures on both kinds of server this many seconds apart belong together.
 APART_SECONDS = 600
+#: Groups of hosts in each slice of time.
+HOST_GROUPS = 16
 
 MATCHES = "host string, path string, at long"
-_REMEMBERED = "edge array<boolean>, at array<long>, path array<string>"
+_REMEMBERED = "host array<string>, edge array<boolean>, at array<long>, path array<string>"
 
 
 def failed_rows(lines: DataFrame, edge: bool, receipt_disorder: str = "1 hour") -> DataFrame:
@@ -52,23 +55,37 @@ def _partners(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.where(found, np.maximum(own, partner), -1)
 
 
+def _matches(rows: Iterable[tuple[str, bool, int, str]]) -> list[tuple[str, str, int]]:
+    """``host, path, at`` of the failures (``host, edge, at, path``, sorted) that have a partner."""
+    found = []
+    for host, failures in itertools.groupby(rows, key=lambda row: row[0]):
+        _, edge, at, path = zip(*failures)
+        web = edge.count(False)
+        if 0 < web < len(edge):
+            times = np.array(at)
+            partners = np.concatenate([_partners(times[:web], times[web:]), _partners(times[web:], times[:web])])
+            found += [(host, p, t) for p, t in zip(path, partners.tolist()) if t >= 0]
+    return found
+
+
 def _match(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add rows to a host's slice and return the paths that have a partner by now."""
+    """Add rows to a slice of some hosts and return the paths that have a partner by now."""
     if state.hasTimedOut:
         state.remove()
         return
     known = set(zip(*state.get)) if state.exists else set()
-    rows = known.union(*[zip(f["edge"].tolist(), f["at"].tolist(), f["path"].tolist()) for f in frames])
+    rows = known.union(*[zip(*(f[c].tolist() for c in ("host", "edge", "at", "path"))) for f in frames])
     if len(rows) == len(known):
         return
-    edge, at, path = zip(*sorted(rows))
-    state.update((list(edge), list(at), list(path)))
+    ordered = sorted(rows)
+    state.update(tuple(map(list, zip(*ordered))))
     forget = (key[1] + 2) * APART_SECONDS + common.MAX_DELAY.total_seconds()
     state.setTimeoutTimestamp(max(int(forget * 1000), state.getCurrentWatermarkMs()) + 1)
-    times, web = np.array(at), edge.count(False)
-    found = np.concatenate([_partners(times[:web], times[web:]), _partners(times[web:], times[:web])])
-    matches = pd.DataFrame({"host": key[0], "path": path, "at": found})
-    yield matches[matches["at"] >= 0].groupby(["host", "path"], as_index=False).min()
+    # Hosts without a new row have no new matches.
+    changed = {row[0] for row in rows - known}
+    found = _matches(row for row in ordered if row[0] in changed)
+    if found:
+        yield pd.DataFrame(found, columns=["host", "path", "at"]).groupby(["host", "path"], as_index=False).min()
 
 
 def start_matching(web: DataFrame, edge: DataFrame, run_path: str, available_now: bool = True) -> StreamingQuery:
@@ -77,7 +94,8 @@ def start_matching(web: DataFrame, edge: DataFrame, run_path: str, available_now
     ``web`` and ``edge`` are streams of lines. A path can be appended again when
     its slice gets more rows; :func:`cross_server_probes_result` counts it once.
     """
-    groups = failed_rows(web, False).union(failed_rows(edge, True)).groupBy("host", "slice")
+    failed = failed_rows(web, False).union(failed_rows(edge, True))
+    groups = failed.withColumn("hosts", F.pmod(F.xxhash64("host"), F.lit(HOST_GROUPS))).groupBy("hosts", "slice")
     matches = groups.applyInPandasWithState(
         _match, MATCHES, _REMEMBERED, "append", GroupStateTimeout.EventTimeTimeout
     )

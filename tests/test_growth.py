@@ -8,6 +8,7 @@ import re
 
 from logscope.operators import referrals, requests, timeline, trails
 from logscope.streaming import ingest as stream_ingest
+from logscope.streaming import common, probes
 
 LINES = "log_file string, line_no long, received_at timestamp, value string"
 
@@ -67,3 +68,13 @@ def test_the_key_table_has_few_files_for_many_logs(spark, tmp_path):
         write(lines, batch)
         assert len(glob.glob(f"{out}/keys/**/*.parquet", recursive=True)) <= stream_ingest.FILE_GROUPS
     assert stream_ingest.read_request_table(spark, f"{out}/requests").count() == 900
+
+
+def test_hosts_share_groups_of_the_stream(spark, tmp_path):
+    for table in ("access_lines", "edge_lines"):
+        made_up_lines(spark, 500).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    web, edge = (common.read_line_stream(spark, str(tmp_path), 1, table) for table in ("access_lines", "edge_lines"))
+    query = probes.start_matching(web, edge, f"{tmp_path}/run")
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 3 * probes.HOST_GROUPS
+    assert probes.cross_server_probes_result(spark, f"{tmp_path}/run").count() == 500
