@@ -19,7 +19,8 @@ DAY = 1440
 def active_minutes(lines: DataFrame) -> DataFrame:
     """``host, minute``: each minute (since 1970, UTC) in which a host has log rows, once."""
     minute = F.floor(clf.instant_epoch_seconds("time", "offset_seconds") / 60)
-    return ingest.log_rows(lines).select("host", minute.alias("minute")).distinct()
+    # Rows meet before they are made distinct, so no task collects the minutes of its whole input file.
+    return ingest.log_rows(lines).select("host", minute.alias("minute")).repartition("host", "minute").distinct()
 
 
 @F.arrow_udf(T.ArrayType(T.StructType().add("gap", "integer").add("excess", "long")))
@@ -28,18 +29,24 @@ def _excesses(minutes: pa.Array) -> pa.Array:
 
     ``minutes`` are those of one day (0 to 1439) and of the day after. Pairs
     start in the first day. Interval 0 holds the number of its minutes.
+
+    Results stay in arrays: a batch can have thousands of days with 1,440 intervals each.
     """
     gaps = np.arange(DAY + 1)
-    found = []
+    ends, listed, found = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for row in minutes:
-        both = np.array(row.as_py(), np.int32)
+        both = row.values.to_numpy()
         own = both[both < DAY]
         apart = np.subtract.outer(both, own).ravel()
         pairs = np.bincount(apart[(apart >= 0) & (apart <= DAY)], minlength=DAY + 1)
         excess = pairs - pairs[gaps // 2]
         excess[:2] = pairs[0], 0
-        found.append([{"gap": int(gap), "excess": int(excess[gap])} for gap in np.flatnonzero(excess)])
-    return pa.array(found, pa.list_(pa.struct([("gap", pa.int32()), ("excess", pa.int64())])))
+        some = np.flatnonzero(excess)
+        ends.append(ends[-1] + len(some))
+        listed.append(some.astype(np.int32))
+        found.append(excess[some].astype(np.int64))
+    entries = pa.StructArray.from_arrays([np.concatenate(listed), np.concatenate(found)], ["gap", "excess"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)
 
 
 def periodic_clients(minutes: DataFrame, least_minutes: int = 20, least_score: float = 0.5) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import re
+import tracemalloc
 
-from logscope.operators import referrals, requests, timeline, trails
+import pyarrow as pa
+
+from logscope.operators import intervals, referrals, requests, timeline, trails
 from logscope.streaming import ingest as stream_ingest
 from logscope.streaming import common, probes
 
@@ -78,3 +81,12 @@ def test_hosts_share_groups_of_the_stream(spark, tmp_path):
     query.awaitTermination()
     assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 3 * probes.HOST_GROUPS
     assert probes.cross_server_probes_result(spark, f"{tmp_path}/run").count() == 500
+
+
+def test_intervals_of_busy_days_take_little_memory():
+    days = pa.array([list(range(0, 2880, 2))] * 300, pa.list_(pa.int32()))
+    tracemalloc.start()
+    found = intervals._excesses.func(days)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 300 and peak < 60_000_000
