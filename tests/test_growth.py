@@ -8,8 +8,9 @@ import re
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
-from logscope.operators import intervals, referrals, requests, timeline, trails
+from logscope.operators import intervals, navigation, referrals, requests, timeline, trails
 from logscope.streaming import ingest as stream_ingest
 from logscope.streaming import common, probes
 
@@ -29,6 +30,25 @@ def plan_of(frame) -> list[str]:
     return re.findall(r"^[ :+*()0-9-]*(.*)$", frame._jdf.queryExecution().executedPlan().toString(), re.M)
 
 
+def test_the_key_table_has_few_files_for_many_logs(spark, tmp_path):
+    lines, out = made_up_lines(spark, 900), str(tmp_path)
+    write = stream_ingest.ingest_writer(f"{out}/requests", f"{out}/quarantine", f"{out}/keys")
+    for batch in (0, 1):
+        write(lines, batch)
+        assert len(glob.glob(f"{out}/keys/**/*.parquet", recursive=True)) <= stream_ingest.FILE_GROUPS
+    assert stream_ingest.read_request_table(spark, f"{out}/requests").count() == 900
+
+
+def test_hosts_share_groups_of_the_stream(spark, tmp_path):
+    for table in ("access_lines", "edge_lines"):
+        made_up_lines(spark, 500).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    web, edge = (common.read_line_stream(spark, str(tmp_path), 1, table) for table in ("access_lines", "edge_lines"))
+    query = probes.start_matching(web, edge, f"{tmp_path}/run")
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 3 * probes.HOST_GROUPS
+    assert probes.cross_server_probes_result(spark, f"{tmp_path}/run").count() == 500
+
+
 def test_trails_meet_by_short_keys(spark):
     clicked = spark.createDataFrame(
         [("f", 1, "h", "/a", 5, None)], "log_file string, line_no long, host string, path string, instant long, page string"
@@ -49,6 +69,15 @@ def test_the_timeline_is_sorted_where_it_is_numbered(spark):
     assert [r.seq for r in merged.orderBy("at").collect()] == list(range(1, 51))
 
 
+def test_intervals_of_busy_days_take_little_memory():
+    days = pa.array([list(range(0, 2880, 2))] * 300, pa.list_(pa.int32()))
+    tracemalloc.start()
+    found = intervals._excesses.func(days)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 300 and peak < 60_000_000
+
+
 def first_step_that_moves_or_groups(frame) -> str:
     """The first of the steps after the scan that sends rows to other tasks or keeps groups of them."""
     return next(step for step in reversed(plan_of(frame)) if re.match("Exchange|HashAggregate|SortAggregate", step))
@@ -64,29 +93,8 @@ def test_requests_of_hosts_meet_before_they_are_counted(spark):
     assert first_step_that_moves_or_groups(found).startswith("Exchange")
 
 
-def test_the_key_table_has_few_files_for_many_logs(spark, tmp_path):
-    lines, out = made_up_lines(spark, 900), str(tmp_path)
-    write = stream_ingest.ingest_writer(f"{out}/requests", f"{out}/quarantine", f"{out}/keys")
-    for batch in (0, 1):
-        write(lines, batch)
-        assert len(glob.glob(f"{out}/keys/**/*.parquet", recursive=True)) <= stream_ingest.FILE_GROUPS
-    assert stream_ingest.read_request_table(spark, f"{out}/requests").count() == 900
-
-
-def test_hosts_share_groups_of_the_stream(spark, tmp_path):
-    for table in ("access_lines", "edge_lines"):
-        made_up_lines(spark, 500).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
-    web, edge = (common.read_line_stream(spark, str(tmp_path), 1, table) for table in ("access_lines", "edge_lines"))
-    query = probes.start_matching(web, edge, f"{tmp_path}/run")
-    query.awaitTermination()
-    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 3 * probes.HOST_GROUPS
-    assert probes.cross_server_probes_result(spark, f"{tmp_path}/run").count() == 500
-
-
-def test_intervals_of_busy_days_take_little_memory():
-    days = pa.array([list(range(0, 2880, 2))] * 300, pa.list_(pa.int32()))
-    tracemalloc.start()
-    found = intervals._excesses.func(days)
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert len(found) == 300 and peak < 60_000_000
+def test_navigation_steps_hold_no_paths(spark, tmp_path):
+    moves = spark.createDataFrame([("/a", "/b", 2), ("/b", "/a", 1), ("/b", "/c", 1)], "from_path string, to_path string, transitions long")
+    found = navigation.path_navigation_rank(moves, work_path=str(tmp_path))
+    assert {r.path for r in found.collect()} == {"/a", "/b", "/c"}
+    assert "string" not in dict(spark.read.parquet(f"{tmp_path}/step=1").dtypes).values()
