@@ -1,9 +1,10 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
 Every line gets a MinHash signature of its character shingles. Lines that share
-a band of it are candidates; their shingle sets are then compared exactly, band
-by band, and union-find joins the similar ones into groups, of which one line
-stays. Several bands often hold the same lines, which are then compared once.
+a band of it are candidates; their whole shingle sets are then compared, band by
+band, and union-find joins the similar ones into groups, of which one line stays.
+Several bands often hold the same lines, which are then compared once. Shingles
+are compared as hashes of 64 bits.
 
 Signatures and positions are all that is shuffled for most lines. Only lines
 with candidates, sorted out by a Bloom filter, travel with their text.
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,8 @@ SHINGLE, SIMILARITY = 8, 0.8
 BANDS, ROWS = 10, 4
 #: Lines of one band that are compared in one go.
 BLOCK = 1000
+#: Bits of the outline by which most lines that differ are told apart.
+OUTLINE = 2048
 
 _LINE = "key_id long, key_hash long, line_no int, line long, bands array<long>"
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -44,12 +48,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def line_bands(lines: list[str]) -> np.ndarray:
-    """``BANDS`` hashes for each line (of ``SHINGLE`` characters or more).
-
-    Each shingle is hashed once and falls into one of the signature's places,
-    which keeps the smallest. Empty places take the value of the next full one.
-    """
+def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle, and the number of the line that it is from."""
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     hashes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     width = 1
@@ -58,7 +58,16 @@ def line_bands(lines: list[str]) -> np.ndarray:
         width *= 2
     line = np.repeat(np.arange(len(lines)), sizes)
     inside = line[: len(hashes)] == line[SHINGLE - 1 :]
-    hashes, line = _mixed(hashes[inside]), line[: len(hashes)][inside]
+    return _mixed(hashes[inside]), line[: len(hashes)][inside]
+
+
+def line_bands(lines: list[str]) -> np.ndarray:
+    """``BANDS`` hashes for each line (of ``SHINGLE`` characters or more).
+
+    Each shingle is hashed once and falls into one of the signature's places,
+    which keeps the smallest. Empty places take the value of the next full one.
+    """
+    hashes, line = _shingle_hashes(lines)
     places = BANDS * ROWS
     signature = np.full(len(lines) * places, _EMPTY)
     np.minimum.at(signature, line * places + ((hashes >> np.uint64(40)) % np.uint64(places)).astype(np.int64), hashes)
@@ -80,8 +89,8 @@ def _signed(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
                 owners, numbers, hashes, texts = [], [], [], {}
                 for row, text in enumerate(part.column(2)):
                     for number, line in enumerate((text.as_py() or b"").split(b"\n")):
@@ -125,41 +134,69 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return stored(held.join(stored(once, "distinct-bands"), "band"), "line-candidates")
 
 
+class _Line(NamedTuple):
+    """A line's different shingles, sorted, and the bits that they set in its outline."""
+
+    node: int
+    shingles: np.ndarray
+    outline: int
+
+
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between lines that connect all similar ones of each block.
 
     The rows come sorted by block, so only one block is held at a time.
     """
-    rows = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
+    rows = chain.from_iterable(map(_with_shingles, batches))
     links: list[tuple[int, int]] = []
-    for _, block in groupby(rows, key=itemgetter(0, 1, 2)):
-        links += _block_links(dict(row[3:] for row in block))
+    for _, block in groupby(rows, key=itemgetter(0)):
+        links += _block_links([line for _, line in block])
         if len(links) > 10_000:
             yield pd.DataFrame(links, columns=["a", "b"])
             links = []
     yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _block_links(texts: dict[int, str]) -> list[tuple[int, int]]:
-    groups: list[list[tuple[int, frozenset]]] = []
-    for node, text in texts.items():
-        own = (node, frozenset(text[i : i + SHINGLE] for i in range(len(text) - SHINGLE + 1)))
+def _with_shingles(rows: pd.DataFrame) -> Iterator[tuple[tuple, _Line]]:
+    """The block and the shingles of each row."""
+    for at in range(0, len(rows), 100):
+        part = rows.iloc[at : at + 100]
+        hashes, owner = _shingle_hashes(part["text"].tolist())
+        for own in np.split(hashes, np.searchsorted(owner, np.arange(1, len(part)))):
+            own.sort()
+        new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
+        hashes, owner = hashes[new], owner[new]
+        bits = np.zeros((len(part), OUTLINE), bool)
+        bits[owner, (hashes % np.uint64(OUTLINE)).astype(np.int64)] = True
+        outlines = [int.from_bytes(row.tobytes()) for row in np.packbits(bits, axis=1)]
+        shingles = np.split(hashes, np.searchsorted(owner, np.arange(1, len(part))))
+        blocks = zip(part["band"].tolist(), part["low"].tolist(), part["high"].tolist())
+        yield from zip(blocks, map(_Line, part["line"].tolist(), shingles, outlines))
+
+
+def _block_links(lines: list[_Line]) -> list[tuple[int, int]]:
+    groups: list[list[_Line]] = []
+    for own in lines:
         apart, joined = [], [own]
         for group in groups:
-            if any(_same(own[1], other) for _, other in group):
+            if any(_same(own, other) for other in group):
                 joined += group
             else:
                 apart.append(group)
         groups = [*apart, joined]
-    return [(node, group[0][0]) for group in groups for node, _ in group[1:]]
+    return [(line.node, group[0].node) for group in groups for line in group[1:]]
 
 
-def _same(one: frozenset, other: frozenset) -> bool:
-    small, large = sorted((len(one), len(other)))
-    if small < SIMILARITY * large:
+def _same(one: _Line, other: _Line) -> bool:
+    total = len(one.shingles) + len(other.shingles)
+    # Each bit that only one outline has stands for a shingle that only one line has.
+    most = min(len(one.shingles), len(other.shingles), (total - (one.outline ^ other.outline).bit_count()) // 2)
+    if most < SIMILARITY * (total - most):
         return False
-    common = len(one & other)
-    return common >= SIMILARITY * (small + large - common)
+    both = np.concatenate((one.shingles, other.shingles))
+    both.sort()
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common >= SIMILARITY * (total - common)
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -295,6 +296,23 @@ def test_large_groups_of_lines_are_compared_in_blocks(spark, monkeypatch):
     assert kept == [near[0]]
 
 
+def test_comparing_long_lines_takes_less_than_comparing_sets_of_text():
+    texts = [prose(70) for _ in range(100)]
+    texts += [f"{text} again" for text in texts]
+    block = pd.DataFrame({"band": 1, "low": 0, "high": 0, "line": range(200), "text": texts})
+    start = time.process_time()
+    links = pd.concat(lines._similar(iter([block])))
+    spent = time.process_time() - start
+
+    start = time.process_time()
+    shingles = [frozenset(text[i : i + 8] for i in range(len(text) - 7)) for text in texts]
+    common = {(i, j): len(shingles[i] & shingles[j]) for i in range(200) for j in range(i)}
+    pairs = [(i, j) for (i, j), n in common.items() if n >= 0.8 * (len(shingles[i]) + len(shingles[j]) - n)]
+    plain = time.process_time() - start
+    assert {frozenset(link) for link in zip(links["a"], links["b"])} == {frozenset(pair) for pair in pairs}
+    assert len(pairs) == 100 and spent < plain / 3
+
+
 def tokenizer_file(name: str) -> str:
     import os
 
