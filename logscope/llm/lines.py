@@ -243,11 +243,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     dropped = repeated.groupBy("key_id", "key_hash").agg(F.collect_set("line_no").alias("dropped"))
 
     keyed = docs.select(whole_row(docs), *document_key(docs["doc_id"], docs["text"]))
-    text = F.split("row.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), "dropped")
-    left = F.array_join(F.transform(kept, lambda i: F.get(text, i)), "\n")
+    # A column of its own, so that each text is split once and not for every line.
+    split = F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n"))
+    joined = keyed.join(dropped, ["key_id", "key_hash"], "left").withColumn("lines", split)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
     shortened = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(left)
-    return keyed.join(dropped, ["key_id", "key_hash"], "left").select(
+    return joined.select(
         *[shortened.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     )
-
