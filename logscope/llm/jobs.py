@@ -112,10 +112,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's tokens and of the text that they decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    encoded = _table(spark, folder, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("tokens"))
-    return encoded.select(
+    both = byte_pairs.encode_and_decode(F.col("text"), ranks).alias("both")
+    return _table(spark, folder, "documents").select("doc_id", both).select("doc_id", "both.*").select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(F.col("tokens"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

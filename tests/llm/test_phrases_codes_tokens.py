@@ -149,6 +149,25 @@ def test_tokens_are_those_of_the_library_and_decode_to_the_text(spark, ranks, en
     assert table.limit(0).select(byte_pairs.encode(F.col("text"), ranks)).count() == 0
 
 
+def test_ascii_texts_split_like_others(ranks, encoding):
+    letters = [chr(code) for code in range(128)] + list("   \n\nstmdrevl")
+    texts = ["".join(RANDOM.choices(letters, k=40)) for _ in range(5000)]
+    found = byte_pairs.Vocabulary(ranks).encode(texts)
+    assert [np.frombuffer(part, "<u4").tolist() for part in found] == [encoding.encode_ordinary(text) for text in texts]
+
+
+def test_texts_are_encoded_once_to_get_both_tokens_and_text(spark, ranks, encoding):
+    texts = ["some text, süß", "", None]
+    both = byte_pairs.encode_and_decode(F.col("text"), ranks).alias("both")
+    table = spark.createDataFrame([(text,) for text in texts], "text string").select("text", both).select("text", "both.*")
+    digests = table.select("text", "tokens", "decoded", F.sha2("tokens", 256), F.sha2("decoded", 256))
+    steps = [line for line in digests._jdf.queryExecution().executedPlan().toString().splitlines() if "ArrowEvalPython" in line]
+    assert len(steps) == 1 and steps[0].count("both(") == 1
+    for r in digests.collect():
+        assert np.frombuffer(r.tokens, "<u4").tolist() == encoding.encode_ordinary(r.text or "")
+        assert r.decoded == (r.text or "").encode()
+
+
 def test_texts_split_in_one_go_or_in_parts_are_equal(ranks, monkeypatch):
     own = byte_pairs.Vocabulary(ranks)
     texts = [prose(500), "", prose(3)]
@@ -176,6 +195,38 @@ def test_a_new_union_of_lower_rank_merges_first():
     assert list(byte_pairs.merged(words, ranks)) == [plain(word) for word in words]
 
 
+def test_words_merge_side_by_side_as_they_do_together():
+    # Made-up ranks in random order, so that unions often outrank their parts; "d" is only part of tokens.
+    letters = [b"a", b"b", b"c", b"\0"]
+    for _ in range(20):
+        tokens = {b"".join(RANDOM.choices(letters, k=RANDOM.randint(2, 5))) for _ in range(40)} | {b"da", b"dab", *letters}
+        ranks = dict(zip(sorted(tokens), RANDOM.sample(range(1000), len(tokens))))
+        words = [b"".join(RANDOM.choices([*letters, b"da"], k=RANDOM.randint(1, 30))) for _ in range(100)]
+        unions = byte_pairs.Unions(ranks)
+        for word in words:
+            try:
+                expected = [np.array(part, "<u4").tobytes() for part in byte_pairs.merged([word], ranks)]
+            except KeyError:  # a "d" is left over
+                with pytest.raises(KeyError):
+                    unions.merged([word])
+                words = [other for other in words if other != word]
+            else:
+                assert unions.merged([word]) == expected
+        assert unions.merged(words) == [np.array(part, "<u4").tobytes() for part in byte_pairs.merged(words, ranks)]
+
+
+def test_only_long_words_merge_one_union_at_a_time(ranks, encoding, monkeypatch):
+    one_by_one, merged = [], byte_pairs.merged
+    monkeypatch.setattr(byte_pairs, "merged", lambda words, ranks: one_by_one.extend(words) or merged(words, ranks))
+    # Made-up words of many lengths.
+    long = ["".join(RANDOM.choices("abcdefghij", k=size)) for size in (129, 1000)]
+    words = ["".join(RANDOM.choices("aeinorstéж語", k=RANDOM.randint(1, 40))) for _ in range(10_000)]
+    texts = [" ".join(words), "\n".join(["x" * 128, *long])]
+    found = byte_pairs.Vocabulary(ranks).encode(texts)
+    assert [np.frombuffer(part, "<u4").tolist() for part in found] == [encoding.encode_ordinary(text) for text in texts]
+    assert sorted(one_by_one) == sorted(word.encode() for word in long)
+
+
 def test_the_lowest_rank_comes_first_with_its_positions_in_order():
     queue, expected = byte_pairs.RankQueue(), defaultdict(list)
     for _ in range(300):
