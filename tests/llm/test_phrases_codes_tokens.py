@@ -238,3 +238,13 @@ def test_the_lowest_rank_comes_first_with_its_positions_in_order():
         expected[rank].append(position)
     assert [queue.pop() for _ in expected] == [(rank, sorted(expected[rank])) for rank in sorted(expected)]
     assert queue.pop() is None
+
+
+def test_rare_phrases_are_told_by_their_hashes(spark):
+    # Made up: one frequent pair among many words that occur once.
+    rows = [(f"red fish{i} green frog", "a") for i in range(12)] + [(f"w{i} x{i} y{i}", "a") for i in range(300)]
+    table = spark.createDataFrame(rows, "text string, group string").repartition(3)
+    chunks = phrases.chunk_dictionary(table, F.col("group"), 3).cache()
+    words = phrases.frequent_phrases(chunks, 1, 3, 10, None)
+    pairs = phrases.frequent_phrases(chunks, 2, 3, 10, words)
+    assert (np.unpackbits(words).sum(), np.unpackbits(pairs).sum()) == (3, 1)
