@@ -6,8 +6,8 @@ band, and union-find joins the similar ones into groups, of which one line stays
 Several bands often hold the same lines, which are then compared once. Shingles
 are compared as hashes of 64 bits.
 
-Signatures and positions are all that is shuffled for most lines. Only lines
-with candidates, sorted out by a Bloom filter, travel with their text.
+Bands are shuffled in packs, and only lines with candidates, sorted out by a
+Bloom filter, travel with their text.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from logscope.llm.bloom import BlockedBloom
 from logscope.llm.components import connected_components
 from logscope.llm.frames import document_key, stored, whole_row
+from logscope.llm.shares import PACKS, packed, unpacked
 
 #: Characters of a shingle, and the similarity from which lines are the same.
 #: Shorter lines have no shingle to compare, so they are no duplicates.
@@ -70,7 +71,8 @@ def line_bands(lines: list[str]) -> np.ndarray:
     hashes, line = _shingle_hashes(lines)
     places = BANDS * ROWS
     signature = np.full(len(lines) * places, _EMPTY)
-    np.minimum.at(signature, line * places + ((hashes >> np.uint64(40)) % np.uint64(places)).astype(np.int64), hashes)
+    place = (hashes >> np.uint64(40)).astype(np.uint32) % np.uint32(places)  # faster than with 64 bits
+    np.minimum.at(signature, line * places + place, hashes)
     signature = signature.reshape(-1, places)
     full = signature.copy()
     for step in range(1, places):
@@ -93,16 +95,18 @@ def _signed(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 100)
                 owners, numbers, hashes, texts = [], [], [], {}
                 for row, text in enumerate(part.column(2)):
-                    for number, line in enumerate((text.as_py() or b"").split(b"\n")):
-                        if len(line.decode("utf-8", "replace")) >= SHINGLE:
+                    text = text.as_py() or b""
+                    decoded = text.decode("utf-8", "replace").split("\n")
+                    for number, (line, letters) in enumerate(zip(text.split(b"\n"), decoded)):
+                        if len(letters) >= SHINGLE:
                             owners.append(row)
                             numbers.append(number)
                             hashes.append(xxhash.xxh64_intdigest(line, 42))
-                            texts.setdefault(hashes[-1], line)
+                            texts.setdefault(hashes[-1], letters)
                 if not owners:
                     continue
                 place = dict(zip(texts, range(len(texts))))
-                bands = line_bands([line.decode("utf-8", "replace") for line in texts.values()])
+                bands = line_bands(list(texts.values()))
                 bands = bands[[place[value] for value in hashes]]
                 starts = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -120,13 +124,31 @@ def _signed(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(sign, _LINE)
 
 
+def _packed_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bands and their lines, each line once a batch."""
+    for batch in batches:
+        line, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+        bands = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, BANDS)[first].ravel()
+        order = np.argsort(bands)
+        yield packed(bands[order], np.repeat(line, BANDS)[order])
+
+
+def _shared_bands(share: pa.Table) -> pa.Table:
+    """``line, band`` of the bands that several lines have."""
+    band, line = unpacked(share)
+    order = np.lexsort((line, band))
+    band, line = band[order], line[order]
+    new = np.append(True, (band[1:] != band[:-1]) | (line[1:] != line[:-1]))
+    band, line = band[new], line[new]
+    same = band[1:] == band[:-1]
+    several = np.append(same, False) | np.append(False, same)
+    return pa.table({"line": line[several], "band": band[several].view(np.int64)})
+
+
 def _candidates(lines: DataFrame) -> DataFrame:
     """``line, band, members``: lines that share a band with others, and how many they are."""
-    bands = lines.select("line", F.explode("bands").alias("band"))
-    extremes = bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last"))
-    shared = stored(extremes.where("first < last").select("band"), "shared-bands")
-    likely = bands.where(BlockedBloom.of(shared).may_contain(F.col("band")))
-    held = stored(likely.join(shared, "band").select("line", "band").distinct(), "lines-of-bands")
+    bands = lines.select("line", "bands").mapInArrow(_packed_bands, PACKS)
+    held = stored(bands.groupBy("share").applyInArrow(_shared_bands, "line long, band long"), "lines-of-bands")
     sets = held.groupBy("band").agg(
         F.count("*").alias("members"), F.bit_xor(F.xxhash64("line")).alias("mix"), F.min("line").alias("first"), F.max("line").alias("last")
     )

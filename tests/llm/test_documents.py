@@ -10,6 +10,8 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -296,6 +298,26 @@ def test_large_groups_of_lines_are_compared_in_blocks(spark, monkeypatch):
     assert kept == [near[0]]
 
 
+def test_bands_travel_in_packs():
+    texts = [prose(30) for _ in range(300)]
+    bands = lines.line_bands([*texts, texts[0] + "."])
+    numbers = np.append(np.arange(301), 7)  # the last row repeats a line
+    starts = np.arange(0, 302 * lines.BANDS + 1, lines.BANDS, dtype=np.int32)
+    held = pa.ListArray.from_arrays(starts, np.vstack([bands, bands[7:8]]).ravel())
+    batch = pa.RecordBatch.from_arrays([pa.array(numbers), held], names=["line", "bands"])
+    packs = pa.Table.from_batches(lines._packed_bands(iter([batch, batch])))
+    assert packs.num_rows < bands.size
+    found = set()
+    for share in set(packs["share"].to_pylist()):
+        own = lines._shared_bands(packs.filter(pc.equal(packs["share"], share))).to_pydict()
+        found |= set(zip(own["line"], own["band"]))
+    owners = {}
+    for line, own in enumerate(bands.tolist()):
+        for band in own:
+            owners.setdefault(band, set()).add(line)
+    assert found == {(line, band) for band, own in owners.items() if len(own) > 1 for line in own} != set()
+
+
 def test_comparing_long_lines_takes_less_than_comparing_sets_of_text():
     texts = [prose(70) for _ in range(100)]
     texts += [f"{text} again" for text in texts]
